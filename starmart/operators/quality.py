@@ -197,25 +197,52 @@ def source_violations(rows: dict[str, DataFrame], seen: dict[str, DataFrame]) ->
     return out
 
 
-def require_unique(df: DataFrame, key: list[str], what: str) -> None:
-    """Raise if a key of a warehouse table repeats or is NULL."""
-    bad = df.groupBy(*key).count().where((F.col("count") > 1)).limit(3).collect()
-    nulls = df.where(F.greatest(*[F.col(k).isNull().cast("int") for k in key]) == 1).limit(1).collect() if len(key) > 1 else \
-        df.where(F.col(key[0]).isNull()).limit(1).collect()
-    if bad or nulls:
-        raise ValueError(f"{what}: key {key} is not unique and required: {[r.asDict() for r in bad]}")
+def require_unique(tables: dict[str, tuple[DataFrame, list[str]]]) -> None:
+    """Raise if a key of any of the given tables repeats or is NULL (one job for all)."""
+    probes = None
+    for name, (df, key) in tables.items():
+        null_key = F.lit(False)
+        for k in key:
+            null_key = null_key | F.col(k).isNull()
+        bad = (
+            df.groupBy(*key)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .where((F.col("n") > 1) | null_key)
+            .select(F.lit(name).alias("table_name"), F.to_json(F.struct(*key)).alias("key"))
+        )
+        probes = bad if probes is None else probes.unionByName(bad)
+    found = probes.limit(5).collect() if probes is not None else []
+    if found:
+        raise ValueError(f"repeated or missing keys: {[r.asDict() for r in found]}")
+
+
+def require_no_conflicts(tables: dict[str, tuple[DataFrame, list[str]]]) -> None:
+    """Raise if one key holds two different rows in any table, as a merge could not apply both."""
+    probes = None
+    for name, (df, key) in tables.items():
+        bad = duplicate_keys(df, key).select(F.lit(name).alias("table_name"), F.to_json(F.struct(*key)).alias("key"))
+        probes = bad if probes is None else probes.unionByName(bad)
+    found = probes.limit(5).collect() if probes is not None else []
+    if found:
+        raise ValueError(f"different rows share one key in one extract: {[r.asDict() for r in found]}")
+
+
+FACT_DIMENSION_KEYS = [
+    ("date_key", "dim_date"),
+    ("customer_key", "dim_customer"),
+    ("product_key", "dim_product"),
+    ("store_key", "dim_store"),
+    ("payment_method_key", "dim_payment_method"),
+]
 
 
 def require_fact_keys(facts: DataFrame, dims: dict[str, DataFrame]) -> None:
-    """Raise if a fact points at a dimension row that does not exist."""
-    pairs = [
-        ("date_key", "dim_date", "date_key"),
-        ("customer_key", "dim_customer", "customer_key"),
-        ("product_key", "dim_product", "product_key"),
-        ("store_key", "dim_store", "store_key"),
-        ("payment_method_key", "dim_payment_method", "payment_method_key"),
-    ]
-    for column, dim, dim_column in pairs:
-        missing = orphans(facts.select(column), column, dims[dim], dim_column).limit(1).collect()
-        if missing or facts.where(F.col(column).isNull()).limit(1).collect():
-            raise ValueError(f"fact_sales: {column} points outside {dim}")
+    """Raise if a fact holds a NULL key or one missing from its dimension (one job)."""
+    probes = None
+    for column, dim in FACT_DIMENSION_KEYS:
+        missing = facts.select(column).where(F.col(column).isNull()).unionByName(orphans(facts.select(column), column, dims[dim], column))
+        bad = missing.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
+        probes = bad if probes is None else probes.unionByName(bad)
+    found = probes.limit(5).collect()
+    if found:
+        raise ValueError(f"fact_sales: keys point outside the dimensions: {[r.asDict() for r in found]}")

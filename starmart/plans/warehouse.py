@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from starmart.functions import dates, money
 from starmart.operators import quality
 from starmart.operators.keys import assign_keys, load_base
-from starmart.operators.latest import latest_rows, order_lines_once, require_no_conflicts
+from starmart.operators.latest import latest_rows, order_lines_once
 from starmart.operators.scd import insert_missing, lookup_version, scd1, scd2, scd3
 from starmart.schema import CUSTOMER_VERSION_DEFAULTS, PAYMENT_METHOD_DICTIONARY, SOURCES
 from starmart.session import new_work_dir
@@ -61,7 +61,6 @@ def load_calendar(spark: SparkSession, target: DataFrame | None, start, end) ->
 
 def load_stores(target: DataFrame | None, stores: DataFrame, base: int) -> DataFrame:
     """Type-1 store dimension: open stores upserted, closed ones left alone."""
-    require_no_conflicts(stores, ["store_id", "extracted_at"], "stores")
     return scd1(
         target, stores, ["store_id"], STORE_ATTRIBUTES, "extracted_at", "store_key", base,
         applies=F.col("is_open") == 1,
@@ -78,7 +77,6 @@ def usable_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame
 
 def load_products(target: DataFrame | None, products: DataFrame, categories: DataFrame, base: int) -> DataFrame:
     """Type-3 product dimension keeping the previous category name."""
-    require_no_conflicts(products, ["product_id", "extracted_at"], "products")
     return scd3(
         target,
         usable_product_rows(products, categories),
@@ -102,8 +100,6 @@ def customer_version_rows(customers: DataFrame) -> DataFrame:
 
 def load_customers(target: DataFrame | None, customers: DataFrame, base: int, initial_valid_from=INITIAL_VALID_FROM) -> DataFrame:
     """Type-2 customer dimension: a version per change of soul status or loyalty tier."""
-    require_no_conflicts(customers.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("email").isNotNull()),
-                         ["customer_id", "extracted_at"], "customers")
     return scd2(
         target,
         customer_version_rows(customers),
@@ -221,14 +217,6 @@ def fact_candidates(inputs: FactInputs, loaded_items: DataFrame | None = None) -
     return out.withColumn("broken_rules", broken)
 
 
-def split_facts(candidates: DataFrame, base: int) -> tuple[DataFrame, DataFrame]:
-    """Facts that pass every rule (with new sale keys) and the quarantined rest."""
-    good = candidates.where(F.size("broken_rules") == 0).drop("broken_rules")
-    bad = candidates.where(F.size("broken_rules") > 0)
-    good = assign_keys(good, "sale_key", ["item_id", "payment_id"], base)
-    return good.select(*FACT_COLUMNS, *FACT_KEYS), bad
-
-
 # -- refresh -----------------------------------------------------------------
 
 FACT_SCHEMA = T.StructType(
@@ -249,7 +237,11 @@ FACT_SCHEMA = T.StructType(
 
 
 def _window(df: DataFrame, name: str, since, until) -> DataFrame:
-    """Rows of a feed stamped in [since, until); categories have no stamp."""
+    """Rows of a feed stamped in [since, until).
+
+    Categories carry no stamp: the first refresh sees them all as new, later
+    ones see none as new (dimension loads read the whole category table).
+    """
     seen = seen_before(df, name, until)
     spec = SOURCES[name]
     if since is None:
@@ -257,7 +249,18 @@ def _window(df: DataFrame, name: str, since, until) -> DataFrame:
     stamp = F.col(spec.time_column) if spec.time_column else (
         F.col("payment_date").cast("timestamp_ntz") if name == "payments" else None
     )
-    return seen if stamp is None else seen.where(stamp >= F.lit(since).cast("timestamp_ntz"))
+    if stamp is None:
+        return seen.where(F.lit(False))
+    return seen.where(stamp >= F.lit(since).cast("timestamp_ntz"))
+
+
+def extract_conflicts(new: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The extract feeds a dimension merge reads, with the key one extract may hold once."""
+    return {
+        "stores": (new["stores"], ["store_id", "extracted_at"]),
+        "products": (new["products"], ["product_id", "extracted_at"]),
+        "customers": (new["customers"], ["customer_id", "extracted_at"]),
+    }
 
 
 def refresh(
@@ -269,12 +272,16 @@ def refresh(
     calendar_start=dates.CALENDAR_START,
     calendar_end=dates.CALENDAR_END,
 ) -> Commit:
-    """Run one warehouse refresh as of ``as_of`` (``None`` sees every row) and publish it."""
+    """Run one warehouse refresh as of ``as_of`` (``None`` sees every row) and publish it.
+
+    Steps: check the new extracts, load the dimensions and write them as new
+    snapshots, check their keys, record source rule violations, load the
+    facts of lines not loaded yet (facts and quarantined lines in one pass),
+    check the facts' keys against every dimension, and commit.
+    """
     last = warehouse.last_commit()
     as_of_text = None if as_of is None else str(as_of)
-    if last is not None and last.as_of == as_of_text:
-        return last
-    if last is not None and last.as_of is None:
+    if last is not None and (last.as_of == as_of_text or last.as_of is None):
         return last
     run_id = (last.run_id + 1) if last else 1
     since = last.as_of if last else None
@@ -283,47 +290,98 @@ def refresh(
     src = {n: read_source(spark, source_dir, n) for n in SOURCES}
     seen = {n: seen_before(df, n, as_of) for n, df in src.items()}
     new = {n: _window(df, n, since, as_of) for n, df in src.items()}
+    quality.require_no_conflicts(extract_conflicts(new))
+
     tables: dict[str, list[str]] = {}
 
-    def publish_dim(name: str, df: DataFrame, key: list[str]) -> DataFrame:
+    def publish(name: str, df: DataFrame) -> DataFrame:
         path = warehouse.write_piece(name, run_id, df)
-        written = spark.read.parquet(path)
-        quality.require_unique(written, key, name)
         tables[name] = [path]
-        return written
-
-    cal = publish_dim("dim_date", load_calendar(spark, warehouse.read("dim_date"), calendar_start, calendar_end), ["date_key"])
-    pay = publish_dim("dim_payment_method", load_payment_methods(spark, warehouse.read("dim_payment_method"), base), ["method_code"])
-    store = publish_dim("dim_store", load_stores(warehouse.read("dim_store"), new["stores"], base), ["store_id"])
-    product = publish_dim(
-        "dim_product", load_products(warehouse.read("dim_product"), new["products"], src["categories"], base), ["product_id"]
+        return spark.read.schema(df.schema).parquet(path)
+
+    def reuse_or_publish(name: str, build) -> DataFrame:
+        if warehouse.paths(name):
+            tables[name] = warehouse.paths(name)
+            return warehouse.read(name)
+        return publish(name, build())
+
+    cal = reuse_or_publish("dim_date", lambda: load_calendar(spark, None, calendar_start, calendar_end))
+    pay = reuse_or_publish("dim_payment_method", lambda: load_payment_methods(spark, None, base))
+    store = publish("dim_store", load_stores(warehouse.read("dim_store"), new["stores"], base))
+    product = publish("dim_product", load_products(warehouse.read("dim_product"), new["products"], src["categories"], base))
+    customer = publish(
+        "dim_customer", load_customers(warehouse.read("dim_customer"), new["customers"], base, initial_valid_from)
     )
-    customer = publish_dim(
-        "dim_customer",
-        load_customers(warehouse.read("dim_customer"), new["customers"], base, initial_valid_from),
-        ["customer_id", "valid_from"],
+    quality.require_unique(
+        {
+            "dim_date": (cal, ["date_key"]),
+            "dim_payment_method": (pay, ["method_code"]),
+            "dim_store": (store, ["store_id"]),
+            "dim_product": (product, ["product_id"]),
+            "dim_customer": (customer, ["customer_id", "valid_from"]),
+        }
     )
 
-    violations = quality.source_violations({n: new[n] for n in SOURCES}, seen)
+    violations = quality.source_violations(new, seen)
     tables["source_violations"] = warehouse.paths("source_violations") + [
         warehouse.write_piece("source_violations", run_id, violations)
     ]
 
-    existing = warehouse.read("fact_sales", FACT_SCHEMA)
     inputs = FactInputs(
         seen["order_lines"], seen["order_headers"], seen["payments"], seen["products"],
         product, store, customer, pay, dates._as_date(calendar_start), dates._as_date(calendar_end),
     )
-    facts, rejected = split_facts(fact_candidates(inputs, existing.select("item_id")), base)
-    fact_path = warehouse.write_piece("fact_sales", run_id, facts)
-    written = spark.read.parquet(fact_path)
-    quality.require_fact_keys(written, {"dim_date": cal, "dim_customer": customer, "dim_product": product,
-                                        "dim_store": store, "dim_payment_method": pay})
-    tables["fact_sales"] = warehouse.paths("fact_sales") + [fact_path]
-    tables["fact_quarantine"] = warehouse.paths("fact_quarantine") + [warehouse.write_piece("fact_quarantine", run_id, rejected)]
+    loaded = read_facts(warehouse).select("item_id")
+    piece = warehouse.write_piece("fact_load", run_id, load_outcomes(fact_candidates(inputs, loaded), base), partition_by=["outcome"])
+    outcomes = {
+        r.outcome: r.n
+        for r in spark.read.schema(LOAD_SCHEMA).parquet(piece).groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    new_facts = [f"{piece}/outcome=fact"] if outcomes.get("fact") else []
+    new_rejects = [f"{piece}/outcome=quarantine"] if outcomes.get("quarantine") else []
+    quality.require_fact_keys(
+        read_fact_paths(spark, new_facts),
+        {"dim_date": cal, "dim_customer": customer, "dim_product": product, "dim_store": store, "dim_payment_method": pay},
+    )
+    tables["fact_sales"] = warehouse.paths("fact_sales") + new_facts
+    tables["fact_quarantine"] = warehouse.paths("fact_quarantine") + new_rejects
     return warehouse.commit(run_id, as_of_text, tables)
 
 
+def load_outcomes(candidates: DataFrame, base: int) -> DataFrame:
+    """Candidates with a sale key and ``outcome`` 'fact' or 'quarantine' (by broken fact rules).
+
+    Both outcomes are written in one pass; facts are read back without the
+    (empty) ``broken_rules`` column, since each outcome folder has its own schema.
+    """
+    keyed = assign_keys(candidates, "sale_key", ["item_id", "payment_id"], base)
+    return keyed.select(
+        *FACT_COLUMNS, *FACT_KEYS, "broken_rules",
+        F.when(F.size("broken_rules") == 0, F.lit("fact")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+
+
+QUARANTINE_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("broken_rules", T.ArrayType(T.StringType()))])
+LOAD_SCHEMA = T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("outcome", T.StringType())])
+
+
+def read_fact_paths(spark: SparkSession, paths: list[str], quarantine: bool = False) -> DataFrame:
+    schema = QUARANTINE_SCHEMA if quarantine else FACT_SCHEMA
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_facts(wh: Warehouse) -> DataFrame:
+    """The committed fact table."""
+    return read_fact_paths(wh.spark, wh.paths("fact_sales"))
+
+
+def read_quarantine(wh: Warehouse) -> DataFrame:
+    """Lines of every load that broke a fact rule, with the rules they broke."""
+    return read_fact_paths(wh.spark, wh.paths("fact_quarantine"), quarantine=True)
+
+
 def build_warehouse(spark: SparkSession, source_dir: str, as_of=None, root: str | None = None, **kw) -> Warehouse:
     """Build a warehouse from empty with one refresh and return it."""
     wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
@@ -345,4 +403,71 @@ def shared_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def facts(wh: Warehouse) -> DataFrame:
-    return wh.read("fact_sales", FACT_SCHEMA)
+    return read_facts(wh)
+
+
+# -- jobs --------------------------------------------------------------------
+
+def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales facts loaded from empty over every feed row."""
+    return facts(build_warehouse(spark, source_dir)).select(*FACT_COLUMNS)
+
+
+def raw_to_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From the raw feeds to revenue and profit by year, building the warehouse on the way."""
+    from starmart.plans.reports import sales_by_year
+
+    return sales_by_year(build_warehouse(spark, source_dir))
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str, first_as_of="2022-01-01 00:00:00") -> DataFrame:
+    """Two refreshes, on an early cut and then on everything; the fact table after both."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    refresh(spark, source_dir, wh, as_of=first_as_of)
+    refresh(spark, source_dir, wh, as_of=None)
+    return facts(wh).select(*FACT_COLUMNS)
+
+
+def month_starts(first: str, last: str) -> list[str]:
+    """First days of each month from ``first`` to ``last`` (yyyy-mm-dd), as timestamps."""
+    y, m = int(first[:4]), int(first[5:7])
+    ly, lm = int(last[:4]), int(last[5:7])
+    out = []
+    while (y, m) <= (ly, lm):
+        out.append(f"{y:04d}-{m:02d}-01 00:00:00")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def replay(spark: SparkSession, source_dir: str, warehouse: Warehouse, as_ofs: list, **kw) -> Commit:
+    """Run refreshes in order, resuming after the last one the warehouse already published."""
+    done = warehouse.last_commit()
+    if done is not None and done.as_of is None:
+        return done
+    start = 0
+    if done is not None and done.as_of in as_ofs:
+        start = as_ofs.index(done.as_of) + 1
+    commit = done
+    for as_of in as_ofs[start:]:
+        commit = refresh(spark, source_dir, warehouse, as_of=as_of, **kw)
+    return commit
+
+
+def monthly_incremental_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Monthly refreshes from 2018-02 to 2027-07, then one over everything; the final facts."""
+    wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
+    replay(spark, source_dir, wh, [*month_starts("2018-02-01", "2027-07-01"), None])
+    return facts(wh).select(
+        "item_id", "payment_id", "order_id", "date_key", "customer_id", "customer_valid_from", "product_id",
+        "store_id", "method_code", "quantity", "revenue", "cost", "profit", "soul_equivalent_usd", "sale_key",
+    )
+
+
+def partitioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The facts written split into yearly ranges by sale year, read back."""
+    from starmart.sources.partitioned import SALE_YEAR_BOUNDS, with_range_label, write_range_partitioned
+
+    path = new_work_dir(spark, "fact_sales_by_year")
+    f = facts(shared_warehouse(spark, source_dir)).withColumn("sale_year", (F.col("date_key") / 10000).cast("int"))
+    write_range_partitioned(f, path, "sale_year", SALE_YEAR_BOUNDS)
+    return spark.read.parquet(path).select("item_id", "payment_id", "sale_year", "range_label", "revenue", "profit")

@@ -68,7 +68,7 @@ class Warehouse:
         record = self.spark.createDataFrame(
             [(run_id, as_of, json.dumps(tables, sort_keys=True))], _COMMIT_SCHEMA
         )
-        record.coalesce(1).write.json(f"{self._commit_dir()}/run={run_id:06d}-{uuid.uuid4().hex[:8]}")
+        record.coalesce(1).write.json(f"{self._commit_dir()}/run-{run_id:06d}-{uuid.uuid4().hex[:8]}")
         self._last = Commit(run_id, as_of, dict(tables))
         self._loaded = True
         return self._last
@@ -100,7 +100,7 @@ class Warehouse:
         return reader.parquet(*paths)
 
     def new_piece(self, table: str, run_id: int) -> str:
-        return f"{self.root}/{table}/run={run_id:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{table}/run-{run_id:06d}-{uuid.uuid4().hex[:8]}"
 
     def write_piece(self, table: str, run_id: int, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` to a fresh folder of ``table``; not visible until committed."""
