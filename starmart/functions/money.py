@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.schema import MONEY, SOUL_PRICE_USD
 
-_HUNDRED = F.lit(Decimal("100"))
-_CENT = F.lit(Decimal("0.01"))
+_HUNDRED = Decimal("100")
+_CENT = Decimal("0.01")
 
 
 def discount_or_zero(discount: Column) -> Column:
@@ -27,7 +27,7 @@ def fraction_or_zero(fraction: Column) -> Column:
 
 def gross_revenue(quantity: Column, unit_price: Column, discount: Column) -> Column:
     """Unrounded discounted line value."""
-    return quantity * unit_price * (_HUNDRED - discount_or_zero(discount)) * _CENT
+    return quantity * unit_price * (F.lit(_HUNDRED) - discount_or_zero(discount)) * F.lit(_CENT)
 
 
 def gross_cost(quantity: Column, unit_cost: Column) -> Column:

@@ -9,6 +9,7 @@ is stated once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -53,11 +54,18 @@ RISK_LEVELS = ["low", "medium", "high", "eternal"]
 
 @dataclass(frozen=True)
 class Rule:
-    """A named value rule; a row breaks it when ``check`` is false (NULL passes)."""
+    """A named value rule; a row breaks it when its condition is false (NULL passes).
+
+    The condition is built on demand, so specs can be declared without a session.
+    """
 
     name: str
     column: str
-    check: Column
+    build: Callable[[], Column]
+
+    @property
+    def check(self) -> Column:
+        return self.build()
 
 
 @dataclass(frozen=True)
@@ -111,7 +119,7 @@ CATEGORIES = TableSpec(
     required=["category_id", "name"],
     sizes={"name": 100},
     defaults={"danger_level": 1},
-    rules=[Rule("chk_danger", "danger_level", _between("danger_level", 1, 5))],
+    rules=[Rule("chk_danger", "danger_level", lambda: _between("danger_level", 1, 5))],
     key=["category_id"],
 )
 
@@ -134,12 +142,12 @@ PRODUCTS = TableSpec(
     sizes={"name": 150, "currency": 10, "origin_realm": 50},
     defaults={"currency": "SMOCZE", "is_cursed": 0, "is_active": 1, "requires_ritual": 0},
     rules=[
-        Rule("chk_price", "unit_price", F.col("unit_price") >= 0),
-        Rule("chk_cost", "unit_cost", F.col("unit_cost") >= 0),
-        Rule("chk_curr", "currency", _in("currency", CURRENCIES)),
-        Rule("chk_curs", "is_cursed", _flag("is_cursed")),
-        Rule("chk_activ", "is_active", _flag("is_active")),
-        Rule("chk_ritu", "requires_ritual", _flag("requires_ritual")),
+        Rule("chk_price", "unit_price", lambda: F.col("unit_price") >= 0),
+        Rule("chk_cost", "unit_cost", lambda: F.col("unit_cost") >= 0),
+        Rule("chk_curr", "currency", lambda: _in("currency", CURRENCIES)),
+        Rule("chk_curs", "is_cursed", lambda: _flag("is_cursed")),
+        Rule("chk_activ", "is_active", lambda: _flag("is_active")),
+        Rule("chk_ritu", "requires_ritual", lambda: _flag("requires_ritual")),
     ],
     key=["product_id", "extracted_at"],
     time_column="extracted_at",
@@ -176,9 +184,9 @@ CUSTOMERS = TableSpec(
     },
     defaults={"country": "Polska", "how_found_us": "forbidden_grimoire", "is_banned": 0},
     rules=[
-        Rule("chk_soul", "soul_status", _in("soul_status", SOUL_STATUSES)),
-        Rule("chk_loy", "loyalty_tier", _in("loyalty_tier", LOYALTY_TIERS)),
-        Rule("chk_ban", "is_banned", _flag("is_banned")),
+        Rule("chk_soul", "soul_status", lambda: _in("soul_status", SOUL_STATUSES)),
+        Rule("chk_loy", "loyalty_tier", lambda: _in("loyalty_tier", LOYALTY_TIERS)),
+        Rule("chk_ban", "is_banned", lambda: _flag("is_banned")),
     ],
     key=["customer_id", "extracted_at"],
     time_column="extracted_at",
@@ -209,9 +217,9 @@ STORES = TableSpec(
     },
     defaults={"danger_rating": 2, "manager_species": "Unknown Entity", "is_open": 1},
     rules=[
-        Rule("chk_stype", "store_type", _in("store_type", STORE_TYPES)),
-        Rule("chk_sdang", "danger_rating", _between("danger_rating", 1, 5)),
-        Rule("chk_open", "is_open", _flag("is_open")),
+        Rule("chk_stype", "store_type", lambda: _in("store_type", STORE_TYPES)),
+        Rule("chk_sdang", "danger_rating", lambda: _between("danger_rating", 1, 5)),
+        Rule("chk_open", "is_open", lambda: _flag("is_open")),
     ],
     key=["store_id", "extracted_at"],
     time_column="extracted_at",
@@ -230,7 +238,7 @@ ORDER_HEADERS = TableSpec(
     required=["order_id", "customer_id", "store_id", "order_date"],
     sizes={"status": 20},
     defaults={"status": "completed"},
-    rules=[Rule("chk_ost", "status", _in("status", ORDER_STATUSES))],
+    rules=[Rule("chk_ost", "status", lambda: _in("status", ORDER_STATUSES))],
     key=["order_id", "updated_at"],
     time_column="updated_at",
 )
@@ -251,9 +259,9 @@ ORDER_LINES = TableSpec(
     sizes={},
     defaults={"discount_pct": 0, "soul_fraction": 0},
     rules=[
-        Rule("chk_qty", "quantity", F.col("quantity") > 0),
-        Rule("chk_up", "unit_price", F.col("unit_price") >= 0),
-        Rule("chk_dsc", "discount_pct", _between("discount_pct", 0, 100)),
+        Rule("chk_qty", "quantity", lambda: F.col("quantity") > 0),
+        Rule("chk_up", "unit_price", lambda: F.col("unit_price") >= 0),
+        Rule("chk_dsc", "discount_pct", lambda: _between("discount_pct", 0, 100)),
     ],
     key=["item_id", "loaded_at"],
     time_column="loaded_at",
@@ -273,8 +281,8 @@ PAYMENTS = TableSpec(
     sizes={"currency": 10, "method": 30},
     defaults={"currency": "SMOCZE", "method": "soul_transfer"},
     rules=[
-        Rule("chk_pcurr", "currency", _in("currency", CURRENCIES)),
-        Rule("chk_meth", "method", _in("method", PAYMENT_METHODS)),
+        Rule("chk_pcurr", "currency", lambda: _in("currency", CURRENCIES)),
+        Rule("chk_meth", "method", lambda: _in("method", PAYMENT_METHODS)),
     ],
     key=["payment_id"],
 )
