@@ -12,6 +12,7 @@ nothing visible, so a restart simply runs it again, and a refresh whose
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -254,13 +255,46 @@ def _window(df: DataFrame, name: str, since, until) -> DataFrame:
     return seen.where(stamp >= F.lit(since).cast("timestamp_ntz"))
 
 
-def extract_conflicts(new: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, list[str]]]:
-    """The extract feeds a dimension merge reads, with the key one extract may hold once."""
-    return {
-        "stores": (new["stores"], ["store_id", "extracted_at"]),
-        "products": (new["products"], ["product_id", "extracted_at"]),
-        "customers": (new["customers"], ["customer_id", "extracted_at"]),
-    }
+def extract_changes(new: dict[str, DataFrame]) -> dict[str, int]:
+    """New rows per extract feed, in one job; raises if one extract holds two different rows for a key.
+
+    A merge cannot apply two different rows for one key at one time, so such
+    an extract stops the load before anything is written.
+    """
+    keys = {"stores": "store_id", "products": "product_id", "customers": "customer_id"}
+    probes = None
+    for name, key in keys.items():
+        df = new[name]
+        per_key = df.distinct().groupBy(key, "extracted_at").agg(F.count(F.lit(1)).alias("n"))
+        probe = per_key.groupBy().agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count_if(F.col("n") > 1).alias("conflicts")
+        ).select(F.lit(name).alias("feed"), "rows", "conflicts")
+        probes = probe if probes is None else probes.unionByName(probe)
+    found = {r.feed: r for r in probes.collect()}
+    bad = {k: v.conflicts for k, v in found.items() if v.conflicts}
+    if bad:
+        raise ValueError(f"different rows share one key in one extract: {bad}")
+    return {k: int(v.rows) for k, v in found.items()}
+
+
+def check_fact_piece(spark: SparkSession, piece: str, dims: dict[str, DataFrame]) -> dict[str, int]:
+    """Rows per outcome of one fact load, after checking every fact key against its dimension (one job)."""
+    loaded = spark.read.schema(LOAD_SCHEMA).parquet(piece)
+    facts_only = loaded.where(F.col("outcome") == "fact")
+    probes = loaded.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("rows").alias("kind"), F.col("outcome").alias("name"), "n"
+    )
+    for column, dim in quality.FACT_DIMENSION_KEYS:
+        keys = facts_only.select(column)
+        bad = keys.where(F.col(column).isNull()).unionByName(quality.orphans(keys, column, dims[dim], column))
+        probes = probes.unionByName(
+            bad.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit("orphans").alias("kind"), F.lit(column).alias("name"), "n")
+        )
+    result = probes.collect()
+    orphaned = {r.name: r.n for r in result if r.kind == "orphans" and r.n}
+    if orphaned:
+        raise ValueError(f"fact_sales: keys point outside the dimensions: {orphaned}")
+    return {r.name: int(r.n) for r in result if r.kind == "rows"}
 
 
 def refresh(
@@ -274,10 +308,11 @@ def refresh(
 ) -> Commit:
     """Run one warehouse refresh as of ``as_of`` (``None`` sees every row) and publish it.
 
-    Steps: check the new extracts, load the dimensions and write them as new
-    snapshots, check their keys, record source rule violations, load the
-    facts of lines not loaded yet (facts and quarantined lines in one pass),
-    check the facts' keys against every dimension, and commit.
+    Steps: check the new extracts; load the dimensions that have new rows and
+    write them as new snapshots (in parallel); check their keys; record source
+    rule violations while loading the facts of lines not loaded yet (facts and
+    quarantined lines in one pass); check the facts' keys against every
+    dimension; commit.  Nothing is visible before the commit.
     """
     last = warehouse.last_commit()
     as_of_text = None if as_of is None else str(as_of)
@@ -290,62 +325,66 @@ def refresh(
     src = {n: read_source(spark, source_dir, n) for n in SOURCES}
     seen = {n: seen_before(df, n, as_of) for n, df in src.items()}
     new = {n: _window(df, n, since, as_of) for n, df in src.items()}
-    quality.require_no_conflicts(extract_conflicts(new))
+    changed = extract_changes(new)
 
     tables: dict[str, list[str]] = {}
+    schemas: dict[str, T.StructType] = {}
+    first = last is None
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         path = warehouse.write_piece(name, run_id, df)
         tables[name] = [path]
+        schemas[name] = df.schema
         return spark.read.schema(df.schema).parquet(path)
 
-    def reuse_or_publish(name: str, build) -> DataFrame:
-        if warehouse.paths(name):
-            tables[name] = warehouse.paths(name)
-            return warehouse.read(name)
-        return publish(name, build())
-
-    cal = reuse_or_publish("dim_date", lambda: load_calendar(spark, None, calendar_start, calendar_end))
-    pay = reuse_or_publish("dim_payment_method", lambda: load_payment_methods(spark, None, base))
-    store = publish("dim_store", load_stores(warehouse.read("dim_store"), new["stores"], base))
-    product = publish("dim_product", load_products(warehouse.read("dim_product"), new["products"], src["categories"], base))
-    customer = publish(
-        "dim_customer", load_customers(warehouse.read("dim_customer"), new["customers"], base, initial_valid_from)
-    )
-    quality.require_unique(
-        {
-            "dim_date": (cal, ["date_key"]),
-            "dim_payment_method": (pay, ["method_code"]),
-            "dim_store": (store, ["store_id"]),
-            "dim_product": (product, ["product_id"]),
-            "dim_customer": (customer, ["customer_id", "valid_from"]),
-        }
-    )
-
-    violations = quality.source_violations(new, seen)
-    tables["source_violations"] = warehouse.paths("source_violations") + [
-        warehouse.write_piece("source_violations", run_id, violations)
-    ]
+    def keep(name: str) -> DataFrame:
+        tables[name] = warehouse.paths(name)
+        return warehouse.read(name)
+
+    builders = {
+        "dim_date": (first, lambda: load_calendar(spark, None, calendar_start, calendar_end)),
+        "dim_payment_method": (first, lambda: load_payment_methods(spark, None, base)),
+        "dim_store": (first or changed["stores"] > 0, lambda: load_stores(warehouse.read("dim_store"), new["stores"], base)),
+        "dim_product": (
+            first or changed["products"] > 0,
+            lambda: load_products(warehouse.read("dim_product"), new["products"], src["categories"], base),
+        ),
+        "dim_customer": (
+            first or changed["customers"] > 0,
+            lambda: load_customers(warehouse.read("dim_customer"), new["customers"], base, initial_valid_from),
+        ),
+    }
+    dims: dict[str, DataFrame] = {}
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(publish, name, build()) for name, (rebuild, build) in builders.items() if rebuild}
+        for name, (rebuild, _) in builders.items():
+            dims[name] = futures[name].result() if rebuild else keep(name)
+    dim_keys = {
+        "dim_date": ["date_key"], "dim_payment_method": ["method_code"], "dim_store": ["store_id"],
+        "dim_product": ["product_id"], "dim_customer": ["customer_id", "valid_from"],
+    }
+    rebuilt = {n: (dims[n], dim_keys[n]) for n, (rebuild, _) in builders.items() if rebuild}
+    if rebuilt:
+        quality.require_unique(rebuilt)
 
     inputs = FactInputs(
         seen["order_lines"], seen["order_headers"], seen["payments"], seen["products"],
-        product, store, customer, pay, dates._as_date(calendar_start), dates._as_date(calendar_end),
+        dims["dim_product"], dims["dim_store"], dims["dim_customer"], dims["dim_payment_method"],
+        dates._as_date(calendar_start), dates._as_date(calendar_end),
     )
     loaded = read_facts(warehouse).select("item_id")
-    piece = warehouse.write_piece("fact_load", run_id, load_outcomes(fact_candidates(inputs, loaded), base), partition_by=["outcome"])
-    outcomes = {
-        r.outcome: r.n
-        for r in spark.read.schema(LOAD_SCHEMA).parquet(piece).groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    new_facts = [f"{piece}/outcome=fact"] if outcomes.get("fact") else []
-    new_rejects = [f"{piece}/outcome=quarantine"] if outcomes.get("quarantine") else []
-    quality.require_fact_keys(
-        read_fact_paths(spark, new_facts),
-        {"dim_date": cal, "dim_customer": customer, "dim_product": product, "dim_store": store, "dim_payment_method": pay},
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        violations = pool.submit(warehouse.write_piece, "source_violations", run_id, quality.source_violations(new, seen))
+        piece = warehouse.write_piece(
+            "fact_load", run_id, load_outcomes(fact_candidates(inputs, loaded), base), partition_by=["outcome"]
+        )
+        outcomes = check_fact_piece(spark, piece, dims)
+        tables["source_violations"] = warehouse.paths("source_violations") + [violations.result()]
+    tables["fact_sales"] = warehouse.paths("fact_sales") + ([f"{piece}/outcome=fact"] if outcomes.get("fact") else [])
+    tables["fact_quarantine"] = warehouse.paths("fact_quarantine") + (
+        [f"{piece}/outcome=quarantine"] if outcomes.get("quarantine") else []
     )
-    tables["fact_sales"] = warehouse.paths("fact_sales") + new_facts
-    tables["fact_quarantine"] = warehouse.paths("fact_quarantine") + new_rejects
-    return warehouse.commit(run_id, as_of_text, tables)
+    return warehouse.commit(run_id, as_of_text, tables, schemas)
 
 
 def load_outcomes(candidates: DataFrame, base: int) -> DataFrame:

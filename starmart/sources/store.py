@@ -27,6 +27,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("run_id", T.LongType()),
         T.StructField("as_of", T.StringType()),
         T.StructField("tables", T.StringType()),
+        T.StructField("schemas", T.StringType()),
     ]
 )
 
@@ -36,6 +37,11 @@ class Commit:
     run_id: int
     as_of: str | None
     tables: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
+
+
+def _commit_of(row) -> Commit:
+    return Commit(row.run_id, row.as_of, json.loads(row.tables), json.loads(row.schemas or "{}"))
 
 
 class Warehouse:
@@ -58,18 +64,20 @@ class Warehouse:
             except AnalysisException:
                 rows = []
             if rows:
-                best = max(rows, key=lambda r: r.run_id)
-                self._last = Commit(best.run_id, best.as_of, json.loads(best.tables))
+                self._last = _commit_of(max(rows, key=lambda r: r.run_id))
             self._loaded = True
         return self._last
 
-    def commit(self, run_id: int, as_of: str | None, tables: dict[str, list[str]]) -> Commit:
-        """Publish a load: after this, readers see ``tables``."""
+    def commit(self, run_id: int, as_of: str | None, tables: dict[str, list[str]], schemas: dict[str, T.StructType] | None = None) -> Commit:
+        """Publish a load: after this, readers see ``tables`` (with their schemas, if given)."""
+        known = dict(self._last.schemas) if self._last else {}
+        known.update({k: v.json() for k, v in (schemas or {}).items()})
+        known = {k: v for k, v in known.items() if k in tables}
         record = self.spark.createDataFrame(
-            [(run_id, as_of, json.dumps(tables, sort_keys=True))], _COMMIT_SCHEMA
+            [(run_id, as_of, json.dumps(tables, sort_keys=True), json.dumps(known, sort_keys=True))], _COMMIT_SCHEMA
         )
         record.coalesce(1).write.json(f"{self._commit_dir()}/run-{run_id:06d}-{uuid.uuid4().hex[:8]}")
-        self._last = Commit(run_id, as_of, dict(tables))
+        self._last = Commit(run_id, as_of, dict(tables), known)
         self._loaded = True
         return self._last
 
@@ -78,9 +86,7 @@ class Warehouse:
             rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_dir()).collect()
         except AnalysisException:
             return []
-        return sorted(
-            (Commit(r.run_id, r.as_of, json.loads(r.tables)) for r in rows), key=lambda c: c.run_id
-        )
+        return sorted((_commit_of(r) for r in rows), key=lambda c: c.run_id)
 
     # -- tables -----------------------------------------------------------
     def paths(self, table: str) -> list[str]:
@@ -95,6 +101,9 @@ class Warehouse:
                 return None
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
+        stored = self.last_commit().schemas.get(table)
+        if schema is None and stored:
+            schema = T.StructType.fromJson(json.loads(stored))
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
