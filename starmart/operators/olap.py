@@ -23,6 +23,16 @@ def percent(part: Column, whole: Column, scale: int = 2) -> Column:
     return F.round(F.try_divide(part * F.lit(100), F.nullif(whole, F.lit(0))), scale)
 
 
+def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row.
+
+    The one row is broadcast and joined on a constant key, so the plan is a
+    broadcast hash join, never a cartesian product.
+    """
+    key = "_one"
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(totals.withColumn(key, F.lit(1))), on=key, how="inner").drop(key)
+
+
 def summarize(df: DataFrame, by: list[str], measures: dict[str, Column]) -> DataFrame:
     return df.groupBy(*by).agg(*[m.alias(n) for n, m in measures.items()])
 
@@ -86,7 +96,7 @@ def shares(df: DataFrame, group: list[str], measure: str) -> DataFrame:
     total = df.agg(F.sum(measure).alias("_grand"))
     w = Window.partitionBy(*group)
     return (
-        df.crossJoin(F.broadcast(total))
+        with_totals(df, total)
         .withColumn("global_pct", percent(F.col(measure), F.col("_grand")))
         .withColumn("group_pct", percent(F.col(measure), F.sum(measure).over(w)))
         .drop("_grand")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import reports
+from starmart.plans import analytics, reports
 from starmart.plans.warehouse import shared_warehouse
 from starmart.session import new_work_dir
 
@@ -97,3 +97,23 @@ def sales_by_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """All eleven reports, each written as its own table in a new report folder."""
     return reports.report_suite(_wh(spark, source_dir), new_work_dir(spark, "reports"))
+
+
+def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_monthly_buyers(_wh(spark, source_dir))
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_line_revenue_quantiles(_wh(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products(_wh(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_segments(_wh(spark, source_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.monthly_revenue_forecast(_wh(spark, source_dir))
