@@ -60,7 +60,7 @@ class Warehouse:
     def last_commit(self) -> Commit | None:
         if not self._loaded:
             try:
-                rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_dir()).collect()
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self._commit_dir()).collect()
             except AnalysisException:
                 rows = []
             if rows:
@@ -83,7 +83,7 @@ class Warehouse:
 
     def runs(self) -> list[Commit]:
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commit_dir()).collect()
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self._commit_dir()).collect()
         except AnalysisException:
             return []
         return sorted((_commit_of(r) for r in rows), key=lambda c: c.run_id)
