@@ -243,3 +243,96 @@ FROM (
     FROM monthly
 )
 ORDER BY z_score DESC NULLS LAST, year, month_num""")
+
+# The payment method dictionary as (code, risk level, soul-based flag).
+_METHODS = """methods(method_code, risk_level, is_soul_based) AS (VALUES
+    ('soul_transfer', 'eternal', 1), ('golden_coins', 'medium', 0), ('karma_points', 'high', 0),
+    ('blood_oath', 'eternal', 1), ('blik', 'low', 0), ('dark_card', 'high', 0), ('wish_token', 'eternal', 0)
+)"""
+
+SALES_BY_PAYMENT_METHOD = f"WITH RECURSIVE {SALES_FACTS_CTES},\n{_METHODS}\n" + """
+SELECT f.method_code, m.risk_level, CAST(m.is_soul_based AS INTEGER) AS is_soul_based,
+       CAST(sum(f.revenue) AS DECIMAL(24, 2)) AS revenue, CAST(sum(f.soul_equivalent_usd) AS DECIMAL(24, 2)) AS soul_equivalent_usd,
+       CAST(count(*) AS BIGINT) AS transactions, CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders
+FROM facts f JOIN methods m ON m.method_code = f.method_code
+GROUP BY f.method_code, m.risk_level, m.is_soul_based
+ORDER BY f.method_code"""
+
+REVENUE_BY_CURRENCY = _with("""
+SELECT f.year, p.currency, CAST(sum(f.revenue) AS DECIMAL(24, 2)) AS revenue, CAST(count(*) AS BIGINT) AS transactions
+FROM fact_periods f JOIN product_dim p ON p.product_id = f.product_id
+GROUP BY f.year, p.currency
+ORDER BY f.year, p.currency NULLS LAST""")
+
+STORE_RANKING = _with(f"""
+SELECT year, store_id, name, revenue,
+       CAST(rank() OVER (PARTITION BY year ORDER BY revenue DESC) AS INTEGER) AS rnk,
+       CAST({_percent("revenue", "year_total")} AS DECIMAL(10, 2)) AS share_pct
+FROM (
+    SELECT f.year, f.store_id, s.name, CAST(sum(f.revenue) AS DECIMAL(24, 2)) AS revenue,
+           sum(sum(f.revenue)) OVER (PARTITION BY f.year) AS year_total
+    FROM fact_periods f LEFT JOIN store_dim s ON s.store_id = f.store_id
+    GROUP BY f.year, f.store_id, s.name
+)
+ORDER BY year, rnk, store_id""")
+
+CUSTOMER_LIFETIME_REVENUE = _with("""
+SELECT customer_id,
+       CAST(strptime(CAST(min(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS first_order_date,
+       CAST(strptime(CAST(max(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS last_order_date,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(sum(revenue) AS DECIMAL(24, 2)) AS revenue, CAST(sum(profit) AS DECIMAL(24, 2)) AS profit,
+       CAST(count(DISTINCT customer_valid_from) AS BIGINT) AS versions
+FROM facts GROUP BY customer_id ORDER BY customer_id""")
+
+_CALENDAR = """calendar AS (
+    SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
+           CASE WHEN dayofweek(d) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+           CASE WHEN (CAST(d AS DATE) - DATE '2018-01-02') % 29 < 1 THEN 1 ELSE 0 END AS is_full_moon,
+           CASE WHEN dayofweek(d) = 5 AND day(d) = 13 THEN 1 ELSE 0 END AS is_cursed_day
+    FROM generate_series(DATE '2018-01-01', DATE '2025-12-31', INTERVAL 1 DAY) g(d)
+)"""
+
+_PER_DAY_CENTS = _round_div("CAST(revenue * 100 AS HUGEINT)", "CAST(calendar_days AS HUGEINT)")
+
+SALES_BY_CALENDAR_FLAGS = f"WITH RECURSIVE {SALES_FACTS_CTES},\n{_CALENDAR}\n" + f"""
+SELECT s.is_weekend, s.is_full_moon, s.is_cursed_day, s.revenue, s.transactions, s.sale_days, c.calendar_days,
+       CAST(CAST({_PER_DAY_CENTS} AS DECIMAL(36, 0)) * CAST(0.01 AS DECIMAL(2, 2)) AS DECIMAL(24, 2)) AS revenue_per_day
+FROM (
+    SELECT c.is_weekend, c.is_full_moon, c.is_cursed_day, CAST(sum(f.revenue) AS DECIMAL(24, 2)) AS revenue,
+           CAST(count(*) AS BIGINT) AS transactions, CAST(count(DISTINCT f.date_key) AS BIGINT) AS sale_days
+    FROM facts f JOIN calendar c ON c.date_key = f.date_key
+    GROUP BY c.is_weekend, c.is_full_moon, c.is_cursed_day
+) s
+JOIN (
+    SELECT is_weekend, is_full_moon, is_cursed_day, CAST(count(*) AS BIGINT) AS calendar_days
+    FROM calendar GROUP BY is_weekend, is_full_moon, is_cursed_day
+) c USING (is_weekend, is_full_moon, is_cursed_day)
+ORDER BY 1, 2, 3"""
+
+STORE_MONTH_ANOMALIES = _with("""
+SELECT store_id, year, month_num, revenue, round(mean, 2) AS mean, round(std, 2) AS std,
+       round(CASE WHEN std = 0 THEN NULL ELSE abs(revenue - mean) / std END, 2) AS z_score,
+       CASE WHEN abs(revenue - mean) > 2 * std THEN 'ANOMALIA!' ELSE 'OK' END AS status
+FROM (
+    SELECT store_id, year, month_num, revenue,
+           avg(CAST(revenue AS DOUBLE)) OVER (PARTITION BY store_id) AS mean,
+           coalesce(stddev_samp(CAST(revenue AS DOUBLE)) OVER (PARTITION BY store_id), 0) AS std
+    FROM (SELECT store_id, year, month_num, CAST(sum(revenue) AS DECIMAL(24, 2)) AS revenue
+          FROM fact_periods GROUP BY store_id, year, month_num)
+)
+ORDER BY store_id, year, month_num""")
+
+TIER_TRANSITIONS = _with("""
+SELECT from_tier, to_tier, CAST(count(*) AS BIGINT) AS transitions, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM (
+    SELECT customer_id, lag(loyalty_tier) OVER (PARTITION BY customer_id ORDER BY valid_from) AS from_tier,
+           loyalty_tier AS to_tier, lag(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS prev
+    FROM customer_versions
+)
+WHERE prev IS NOT NULL
+GROUP BY from_tier, to_tier""")
+
+SCD2_EXPIRE = _with("""
+SELECT customer_id, valid_from, valid_to, soul_status, loyalty_tier, 0 AS is_current
+FROM customer_versions WHERE valid_to < TIMESTAMP '9999-12-31 00:00:00'""")

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from starmart.plans import report_jobs, sales_sql, warehouse
+from starmart.plans import dimensions, report_jobs, sales_sql, warehouse
 
 TABLES = ["categories", "stores", "products", "customers", "order_headers", "order_lines", "payments"]
 
@@ -60,3 +60,24 @@ def test_sale_keys_unique(spark, folder):
     f = warehouse.fact_sales(spark, folder)
     assert f.select("sale_key").distinct().count() == f.count()
     assert f.select("item_id", "payment_id").distinct().count() == f.count()
+
+
+MORE_CASES = {
+    "sales_by_payment_method": (report_jobs.sales_by_payment_method, sales_sql.SALES_BY_PAYMENT_METHOD),
+    "revenue_by_currency": (report_jobs.revenue_by_currency, sales_sql.REVENUE_BY_CURRENCY),
+    "store_ranking": (report_jobs.store_ranking, sales_sql.STORE_RANKING),
+    "customer_lifetime_revenue": (report_jobs.customer_lifetime_revenue, sales_sql.CUSTOMER_LIFETIME_REVENUE),
+    "sales_by_calendar_flags": (report_jobs.sales_by_calendar_flags, sales_sql.SALES_BY_CALENDAR_FLAGS),
+    "store_month_anomalies": (report_jobs.store_month_anomalies, sales_sql.STORE_MONTH_ANOMALIES),
+    "tier_transitions": (dimensions.tier_transitions, sales_sql.TIER_TRANSITIONS),
+    "scd2_expire": (dimensions.scd2_expire, sales_sql.SCD2_EXPIRE),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_match_reference(spark, folder, name):
+    job, sql = MORE_CASES[name]
+    got = _sorted(job(spark, folder).collect())
+    want = _sorted(_duck(folder).execute(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want
