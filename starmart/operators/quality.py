@@ -197,6 +197,15 @@ def source_violations(rows: dict[str, DataFrame], seen: dict[str, DataFrame]) ->
     return out
 
 
+def bad_key_count(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row with ``n``: the number of key values that repeat or hold a NULL."""
+    null_key = F.lit(False)
+    for k in key:
+        null_key = null_key | F.col(k).isNull()
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.agg(F.count_if((F.col("_n") > 1) | null_key).alias("n"))
+
+
 def require_unique(tables: dict[str, tuple[DataFrame, list[str]]]) -> None:
     """Raise if a key of any of the given tables repeats or is NULL (one job for all)."""
     probes = None

@@ -255,6 +255,11 @@ def _window(df: DataFrame, name: str, since, until) -> DataFrame:
     return seen.where(stamp >= F.lit(since).cast("timestamp_ntz"))
 
 
+def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The seven raw feeds with their declared types."""
+    return {n: read_source(spark, source_dir, n) for n in SOURCES}
+
+
 def extract_changes(new: dict[str, DataFrame]) -> dict[str, int]:
     """New rows per extract feed, in one job; raises if one extract holds two different rows for a key.
 
@@ -277,8 +282,11 @@ def extract_changes(new: dict[str, DataFrame]) -> dict[str, int]:
     return {k: int(v.rows) for k, v in found.items()}
 
 
-def check_fact_piece(spark: SparkSession, piece: str, dims: dict[str, DataFrame]) -> dict[str, int]:
-    """Rows per outcome of one fact load, after checking every fact key against its dimension (one job)."""
+def check_fact_piece(
+    spark: SparkSession, piece: str, dims: dict[str, DataFrame], unique: dict[str, tuple[DataFrame, list[str]]] | None = None
+) -> dict[str, int]:
+    """Rows per outcome of one fact load, in one job that also checks every fact key against its
+    dimension and that the keys of the ``unique`` tables (new dimension snapshots) neither repeat nor are NULL."""
     loaded = spark.read.schema(LOAD_SCHEMA).parquet(piece)
     facts_only = loaded.where(F.col("outcome") == "fact")
     probes = loaded.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).select(
@@ -290,10 +298,15 @@ def check_fact_piece(spark: SparkSession, piece: str, dims: dict[str, DataFrame]
         probes = probes.unionByName(
             bad.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit("orphans").alias("kind"), F.lit(column).alias("name"), "n")
         )
+    for name, (df, key) in (unique or {}).items():
+        probes = probes.unionByName(quality.bad_key_count(df, key).select(F.lit("bad_keys").alias("kind"), F.lit(name).alias("name"), "n"))
     result = probes.collect()
     orphaned = {r.name: r.n for r in result if r.kind == "orphans" and r.n}
     if orphaned:
         raise ValueError(f"fact_sales: keys point outside the dimensions: {orphaned}")
+    repeated = {r.name: r.n for r in result if r.kind == "bad_keys" and r.n}
+    if repeated:
+        raise ValueError(f"repeated or missing dimension keys: {repeated}")
     return {r.name: int(r.n) for r in result if r.kind == "rows"}
 
 
@@ -305,9 +318,13 @@ def refresh(
     initial_valid_from=INITIAL_VALID_FROM,
     calendar_start=dates.CALENDAR_START,
     calendar_end=dates.CALENDAR_END,
+    sources: dict[str, DataFrame] | None = None,
 ) -> Commit:
     """Run one warehouse refresh as of ``as_of`` (``None`` sees every row) and publish it.
 
+    ``sources`` may hold the typed feeds already read (see :func:`read_feeds`),
+    so a series of refreshes plans the reads once.
+
     Steps: check the new extracts; load the dimensions that have new rows and
     write them as new snapshots (in parallel); check their keys; record source
     rule violations while loading the facts of lines not loaded yet (facts and
@@ -322,7 +339,7 @@ def refresh(
     since = last.as_of if last else None
     base = load_base(run_id)
 
-    src = {n: read_source(spark, source_dir, n) for n in SOURCES}
+    src = sources or read_feeds(spark, source_dir)
     seen = {n: seen_before(df, n, as_of) for n, df in src.items()}
     new = {n: _window(df, n, since, as_of) for n, df in src.items()}
     changed = extract_changes(new)
@@ -354,31 +371,33 @@ def refresh(
             lambda: load_customers(warehouse.read("dim_customer"), new["customers"], base, initial_valid_from),
         ),
     }
-    dims: dict[str, DataFrame] = {}
-    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(publish, name, build()) for name, (rebuild, build) in builders.items() if rebuild}
-        for name, (rebuild, _) in builders.items():
-            dims[name] = futures[name].result() if rebuild else keep(name)
     dim_keys = {
         "dim_date": ["date_key"], "dim_payment_method": ["method_code"], "dim_store": ["store_id"],
         "dim_product": ["product_id"], "dim_customer": ["customer_id", "valid_from"],
     }
-    rebuilt = {n: (dims[n], dim_keys[n]) for n, (rebuild, _) in builders.items() if rebuild}
-    if rebuilt:
-        quality.require_unique(rebuilt)
-
-    inputs = FactInputs(
-        seen["order_lines"], seen["order_headers"], seen["payments"], seen["products"],
-        dims["dim_product"], dims["dim_store"], dims["dim_customer"], dims["dim_payment_method"],
-        dates._as_date(calendar_start), dates._as_date(calendar_end),
-    )
-    loaded = read_facts(warehouse).select("item_id")
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        violations = pool.submit(warehouse.write_piece, "source_violations", run_id, quality.source_violations(new, seen))
+    dims: dict[str, DataFrame] = {}
+    # Plans are built and written in worker threads: Spark runs the small jobs
+    # side by side, and source validation overlaps the dimension and fact loads.
+    with ThreadPoolExecutor(max_workers=len(builders) + 1) as pool:
+        violations = pool.submit(
+            lambda: warehouse.write_piece("source_violations", run_id, quality.source_violations(new, seen))
+        )
+        futures = {
+            name: pool.submit(lambda n=name, b=build: publish(n, b())) for name, (rebuild, build) in builders.items() if rebuild
+        }
+        for name, (rebuild, _) in builders.items():
+            dims[name] = futures[name].result() if rebuild else keep(name)
+        inputs = FactInputs(
+            seen["order_lines"], seen["order_headers"], seen["payments"], seen["products"],
+            dims["dim_product"], dims["dim_store"], dims["dim_customer"], dims["dim_payment_method"],
+            dates._as_date(calendar_start), dates._as_date(calendar_end),
+        )
+        loaded = read_facts(warehouse).select("item_id")
         piece = warehouse.write_piece(
             "fact_load", run_id, load_outcomes(fact_candidates(inputs, loaded), base), partition_by=["outcome"]
         )
-        outcomes = check_fact_piece(spark, piece, dims)
+        rebuilt = {n: (dims[n], dim_keys[n]) for n in futures}
+        outcomes = check_fact_piece(spark, piece, dims, rebuilt)
         tables["source_violations"] = warehouse.paths("source_violations") + [violations.result()]
     tables["fact_sales"] = warehouse.paths("fact_sales") + ([f"{piece}/outcome=fact"] if outcomes.get("fact") else [])
     tables["fact_quarantine"] = warehouse.paths("fact_quarantine") + (
@@ -487,8 +506,9 @@ def replay(spark: SparkSession, source_dir: str, warehouse: Warehouse, as_ofs: l
     if done is not None and done.as_of in as_ofs:
         start = as_ofs.index(done.as_of) + 1
     commit = done
+    feeds = read_feeds(spark, source_dir)
     for as_of in as_ofs[start:]:
-        commit = refresh(spark, source_dir, warehouse, as_of=as_of, **kw)
+        commit = refresh(spark, source_dir, warehouse, as_of=as_of, sources=feeds, **kw)
     return commit
 
 
