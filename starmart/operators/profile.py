@@ -4,8 +4,9 @@ One aggregation pass per table computes every column's statistics; the
 minimum and maximum are taken in the column's own type (numbers numerically,
 dates and times chronologically, text by code point) and only then written as
 text.  Exact distinct counts use ``count_distinct``; the estimated profile uses
-HyperLogLog++ (``approx_count_distinct``) and recounts exactly the columns whose
-estimate is small, where an estimate is cheapest to replace.
+HyperLogLog sketches (``hll_sketch_agg``, one compact sketch object per column,
+merged across tasks) and recounts exactly the columns whose estimate is small,
+where an estimate is cheapest to replace.
 """
 
 from __future__ import annotations
@@ -16,8 +17,15 @@ from pyspark.sql import types as T
 
 # Estimates at or below this are recounted exactly.
 EXACT_BELOW = 200
-# Relative standard deviation asked of HyperLogLog++.
-HLL_RSD = 0.01
+# log2 of the HyperLogLog sketch size: 2**14 buckets, about 0.8% standard error.
+HLL_LG_K = 14
+
+
+def distinct_sketch(c: Column, dtype: T.DataType) -> Column:
+    """A DataSketches HLL sketch of the non-NULL values (types it cannot take are hashed as text)."""
+    if not isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        c = c.cast("string")
+    return F.hll_sketch_agg(c, HLL_LG_K)
 
 
 def as_text(c: Column, dtype: T.DataType) -> Column:
@@ -32,7 +40,7 @@ def _profile_one(name: str, df: DataFrame, exact: bool) -> DataFrame:
         c = F.col(f.name)
         aggs += [
             F.count(c).alias(f"_n{i}"),
-            (F.count_distinct(c) if exact else F.approx_count_distinct(c, HLL_RSD)).alias(f"_d{i}"),
+            (F.count_distinct(c) if exact else F.hll_sketch_estimate(distinct_sketch(c, f.dataType))).alias(f"_d{i}"),
             F.min(c).alias(f"_lo{i}"),
             F.max(c).alias(f"_hi{i}"),
         ]

@@ -46,7 +46,7 @@ def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As :func:`table_profile`, with distinct counts estimated by HyperLogLog++."""
+    """As :func:`table_profile`, with distinct counts estimated by HyperLogLog sketches."""
     return profile.profile_tables(sources(spark, source_dir), exact=False)
 
 

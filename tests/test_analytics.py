@@ -87,3 +87,30 @@ def test_risk_model_learns_held_out_signal(spark):
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     assert auc > 0.8
+
+
+def test_estimated_profile_against_exact(spark, data_dir):
+    from starmart.plans import checks
+
+    folder = f"{data_dir}/odd"
+    approx = {(r.table_name, r.column_name): r for r in checks.approx_table_profile(spark, folder).collect()}
+    exact = {(r.table_name, r.column_name): r for r in checks.table_profile(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for k, e in exact.items():
+        a = approx[k]
+        assert (a.row_count, a.null_count, a.min_value, a.max_value) == (e.row_count, e.null_count, e.min_value, e.max_value)
+        if e.distinct_count <= 100:
+            assert a.distinct_estimate == e.distinct_count, k
+        else:
+            assert abs(a.distinct_estimate - e.distinct_count) <= 0.05 * e.distinct_count, k
+
+
+def test_profile_text_formats(spark, data_dir):
+    from starmart.plans import checks
+
+    rows = {(r.table_name, r.column_name): r for r in checks.table_profile(spark, f"{data_dir}/sf0.01").collect()}
+    price = rows[("order_lines", "unit_price")]
+    assert price.min_value.count(".") == 1 and len(price.min_value.split(".")[1]) == 2
+    when = rows[("order_lines", "loaded_at")].min_value
+    assert len(when) >= 19 and when[10] == " " and not when.endswith("0") or len(when) == 19
+    assert len(rows[("order_headers", "order_date")].max_value) == 10
