@@ -11,6 +11,24 @@ are exact.
 
 PAYMENT_CODES = "'soul_transfer', 'golden_coins', 'karma_points', 'blood_oath', 'blik', 'dark_card', 'wish_token'"
 
+# Months between a timestamp ``at`` and a date ``born``: whole months when the days of month match
+# or both are month ends, else the day and time difference over 31 days.
+MONTHS_BETWEEN = """(CASE WHEN day({at}) = day({born})
+           OR (day({at}) = day(last_day(CAST({at} AS DATE))) AND day({born}) = day(last_day({born})))
+      THEN CAST((year({at}) - year({born})) * 12 + month({at}) - month({born}) AS DOUBLE)
+      ELSE (year({at}) - year({born})) * 12 + month({at}) - month({born})
+           + CAST((day({at}) - day({born})) * 86400 + (epoch(CAST({at} AS TIMESTAMP)) - epoch(date_trunc('day', CAST({at} AS TIMESTAMP))))
+                  AS DOUBLE) / 2678400.0 END)"""
+
+AGE_YEARS = "(" + MONTHS_BETWEEN + " / 12.0)"
+
+AGE_GROUP = """(CASE WHEN {born} IS NULL THEN 'Nieznany'
+      WHEN """ + AGE_YEARS + """ < 26 THEN '18-25'
+      WHEN """ + AGE_YEARS + """ < 36 THEN '26-35'
+      WHEN """ + AGE_YEARS + """ < 51 THEN '36-50'
+      WHEN """ + AGE_YEARS + """ < 66 THEN '51-65'
+      ELSE '66+' END)"""
+
 # Common table expressions: dimensions and facts loaded from empty over every row.
 SALES_FACTS_CTES = f"""
 lines AS (
@@ -38,13 +56,16 @@ product_cost AS (
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY extracted_at DESC) = 1
 ),
 customer_rows AS (
-    SELECT customer_id, extracted_at AS t, soul_status AS ss, loyalty_tier AS lt,
+    SELECT customer_id, extracted_at AS t, soul_status AS ss, loyalty_tier AS lt, first_name, last_name, email, city, region,
+           how_found_us, birth_date,
            row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at) AS rn
     FROM (SELECT DISTINCT * FROM customers
           WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND email IS NOT NULL AND is_banned = 0)
 ),
 customer_walk AS (
-    SELECT customer_id, rn, t, COALESCE(ss, 'intact') AS cur_ss, COALESCE(lt, 'cursed_newcomer') AS cur_lt, TRUE AS opens
+    SELECT customer_id, rn, t, COALESCE(ss, 'intact') AS cur_ss, COALESCE(lt, 'cursed_newcomer') AS cur_lt, TRUE AS opens,
+           first_name, last_name, email, city, region, COALESCE(how_found_us, 'forbidden_grimoire') AS how_found_us,
+           birth_date, t AS opened_at
     FROM customer_rows WHERE rn = 1
     UNION ALL
     SELECT n.customer_id, n.rn, n.t,
@@ -52,7 +73,23 @@ customer_walk AS (
                 THEN COALESCE(n.ss, 'intact') ELSE w.cur_ss END,
            CASE WHEN (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
                 THEN COALESCE(n.lt, 'cursed_newcomer') ELSE w.cur_lt END,
-           (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
+           (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt),
+           CASE WHEN (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
+                THEN n.first_name ELSE w.first_name END,
+           CASE WHEN (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
+                THEN n.last_name ELSE w.last_name END,
+           CASE WHEN (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
+                THEN n.email ELSE w.email END,
+           CASE WHEN (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
+                THEN n.city ELSE w.city END,
+           CASE WHEN (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
+                THEN n.region ELSE w.region END,
+           CASE WHEN (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
+                THEN COALESCE(n.how_found_us, 'forbidden_grimoire') ELSE w.how_found_us END,
+           CASE WHEN (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
+                THEN n.birth_date ELSE w.birth_date END,
+           CASE WHEN (n.ss IS NOT NULL AND n.ss <> w.cur_ss) OR (n.lt IS NOT NULL AND n.lt <> w.cur_lt)
+                THEN n.t ELSE w.opened_at END
     FROM customer_walk w JOIN customer_rows n ON n.customer_id = w.customer_id AND n.rn = w.rn + 1
 ),
 customer_versions AS (
@@ -60,7 +97,9 @@ customer_versions AS (
            CASE WHEN rn = 1 THEN TIMESTAMP '1900-01-01 00:00:00' ELSE t END AS valid_from,
            COALESCE(lead(t) OVER (PARTITION BY customer_id ORDER BY rn) - INTERVAL 1 DAY,
                     TIMESTAMP '9999-12-31 00:00:00') AS valid_to,
-           cur_ss AS soul_status, cur_lt AS loyalty_tier
+           CASE WHEN lead(t) OVER (PARTITION BY customer_id ORDER BY rn) IS NULL THEN 1 ELSE 0 END AS is_current,
+           cur_ss AS soul_status, cur_lt AS loyalty_tier, first_name, last_name, email, city, region, how_found_us,
+           {AGE_GROUP.format(at="t", born="birth_date")} AS age_group
     FROM customer_walk WHERE opens
 ),
 candidates AS (
@@ -333,6 +372,54 @@ FROM (
 WHERE prev IS NOT NULL
 GROUP BY from_tier, to_tier""")
 
+CUSTOMER_DIMENSION = _with("""
+SELECT customer_id, first_name, last_name, email, city, region, age_group, soul_status, loyalty_tier, how_found_us,
+       valid_from, valid_to, is_current
+FROM customer_versions""")
+
+STORE_DIMENSION = _with("""
+SELECT store_id, name, dimension, access_method, store_type, danger_rating, manager_name, manager_species FROM store_dim""")
+
+PRODUCT_DIMENSION = _with("""
+SELECT p.product_id, p.name, p.category_name, c.prev_category_name, c.category_changed_at, p.origin_realm, p.currency,
+       p.is_cursed, p.danger_level, p.is_active
+FROM (
+    SELECT pr.*, c.name AS category_name, c.danger_level
+    FROM products pr JOIN categories c ON pr.category_id = c.category_id
+    QUALIFY row_number() OVER (PARTITION BY pr.product_id ORDER BY pr.extracted_at DESC) = 1
+) p
+LEFT JOIN (
+    SELECT product_id, prev AS prev_category_name, extracted_at AS category_changed_at
+    FROM (
+        SELECT product_id, extracted_at, category_name, lag(category_name) OVER (PARTITION BY product_id ORDER BY extracted_at) AS prev
+        FROM (SELECT DISTINCT pr.product_id, pr.extracted_at, c.name AS category_name
+              FROM products pr JOIN categories c ON pr.category_id = c.category_id)
+    )
+    WHERE prev IS NOT NULL AND prev <> category_name
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY extracted_at DESC) = 1
+) c ON c.product_id = p.product_id""")
+
+POINT_IN_TIME_JOIN = _with("""
+SELECT o.order_id, o.customer_id, o.order_date, v.valid_from, v.soul_status, v.loyalty_tier, v.age_group
+FROM orders o JOIN customer_versions v ON v.customer_id = o.customer_id
+     AND CAST(o.order_date AS TIMESTAMP) BETWEEN v.valid_from AND v.valid_to""")
+
+DIM_CUSTOMER_AS_OF = _with("""
+SELECT customer_id, valid_from, valid_to, soul_status, loyalty_tier, age_group, is_current AS is_current_now
+FROM customer_versions WHERE TIMESTAMP '2023-06-30 00:00:00' BETWEEN valid_from AND valid_to""")
+
+AGE_BANDS = """
+SELECT customer_id, birth_date, """ + AGE_YEARS.format(at="TIMESTAMP '2026-01-01 00:00:00'", born="birth_date") + """ AS age_years,
+       """ + AGE_GROUP.format(at="TIMESTAMP '2026-01-01 00:00:00'", born="birth_date") + """ AS age_group
+FROM customers
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC) = 1"""
+
+SALES_BY_AGE_GROUP = _with("""
+SELECT v.age_group, CAST(sum(f.revenue) AS DECIMAL(24, 2)) AS revenue, CAST(sum(f.profit) AS DECIMAL(24, 2)) AS profit,
+       CAST(count(*) AS BIGINT) AS transactions, CAST(count(DISTINCT f.customer_id) AS BIGINT) AS buyers
+FROM facts f JOIN customer_versions v ON v.customer_id = f.customer_id AND v.valid_from = f.customer_valid_from
+GROUP BY v.age_group ORDER BY v.age_group""")
+
 SCD2_EXPIRE = _with("""
 SELECT customer_id, valid_from, valid_to, soul_status, loyalty_tier, 0 AS is_current
 FROM customer_versions WHERE valid_to < TIMESTAMP '9999-12-31 00:00:00'""")

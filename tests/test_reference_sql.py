@@ -81,3 +81,27 @@ def test_more_match_reference(spark, folder, name):
     want = _sorted(_duck(folder).execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+def _without(df, *cols):
+    return df.drop(*cols)
+
+
+DIMENSION_CASES = {
+    "scd2_merge": (lambda s, f: dimensions.scd2_merge(s, f).drop("customer_key"), sales_sql.CUSTOMER_DIMENSION),
+    "scd1_merge": (lambda s, f: dimensions.scd1_merge(s, f).drop("store_key"), sales_sql.STORE_DIMENSION),
+    "scd3_merge": (lambda s, f: dimensions.scd3_merge(s, f).drop("product_key"), sales_sql.PRODUCT_DIMENSION),
+    "point_in_time_join": (dimensions.point_in_time_join, sales_sql.POINT_IN_TIME_JOIN),
+    "dim_customer_as_of": (dimensions.dim_customer_as_of, sales_sql.DIM_CUSTOMER_AS_OF),
+    "age_bands": (dimensions.age_bands, sales_sql.AGE_BANDS),
+    "sales_by_age_group": (report_jobs.sales_by_age_group, sales_sql.SALES_BY_AGE_GROUP),
+}
+
+
+@pytest.mark.parametrize("name", sorted(DIMENSION_CASES))
+def test_dimension_matches_reference(spark, folder, name):
+    job, sql = DIMENSION_CASES[name]
+    got = _sorted(job(spark, folder).collect())
+    want = _sorted(_duck(folder).execute(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want
