@@ -55,40 +55,76 @@ def flagged_sources(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: quality.flag_rows(df, SOURCES[name], quality.parent_ids(tables, name)) for name, df in tables.items()}
 
 
+# Parents before children, so references are checked against rows that were published.
+GATE_ORDER = ["categories", "stores", "customers", "products", "order_headers", "order_lines", "payments"]
+
+
+def gate_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Split every table into published and quarantined rows, written under ``root/staged``.
+
+    A row is quarantined when it breaks a row rule or refers to an id that no
+    row of the target table holds, where a table already gated counts only
+    its *published* rows.  So the published tables check clean again.  Tables
+    are gated parents first; the category tree refers to itself and is gated
+    again until no further category loses its parent.  Returns the staged
+    folder of each table, partitioned by ``outcome``.
+    """
+    published: dict[str, DataFrame] = {}
+    paths: dict[str, str] = {}
+    for name in GATE_ORDER:
+        if name not in tables:
+            continue
+        spec = SOURCES[name]
+        targets = {**tables, **published}
+        passes, previous = 0, -1
+        while True:
+            flagged = quality.flag_rows(tables[name], spec, quality.parent_ids(targets, name))
+            outcome = F.when(F.size("broken_rules") > 0, F.lit("quarantined")).otherwise(F.lit("published"))
+            path = f"{root}/staged/{name}/pass-{passes}"
+            flagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+            good = spark.read.parquet(path).where(F.col("outcome") == "published").drop("outcome", "broken_rules")
+            if name != "categories":
+                break
+            kept = good.count()
+            if kept == previous:
+                break
+            previous, passes = kept, passes + 1
+            targets = {**targets, "categories": good}
+        published[name] = good
+        paths[name] = path
+    return paths
+
+
 def quality_gate(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every row that breaks a rule, publish the rest, and count both per table.
 
-    Every table is checked and written to a staging folder first; the
-    published folders are only listed in the report after all checks ran.
-    Uniqueness violations are reported alongside but quarantine nothing.
+    Every table is checked and written to a staging folder (see
+    :func:`gate_tables`); the report of counts and the list of staged folders
+    are written last, after all checks ran.  Uniqueness violations are
+    reported alongside but quarantine nothing.
     """
     root = out_dir or new_work_dir(spark, "quality-gate")
     tables = sources(spark, source_dir)
-    flagged = flagged_sources(tables)
-    counts = []
-    for name, df in flagged.items():
-        path = f"{root}/staged/{name}"
-        df.withColumn("_bad", F.size("broken_rules") > 0).write.mode("errorifexists").partitionBy("_bad").parquet(path)
-        staged = spark.read.parquet(path)
-        counts.append(
-            staged.groupBy().agg(
-                F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("_bad")).alias("rows_quarantined")
-            ).select(F.lit(name).alias("table_name"), "rows_in", "rows_quarantined")
-        )
+    paths = gate_tables(spark, tables, root)
     quality.check_unique(tables).write.mode("errorifexists").parquet(f"{root}/unique_violations")
-    report = counts[0]
-    for c in counts[1:]:
-        report = report.unionByName(c)
+    report = None
+    for name, path in paths.items():
+        c = spark.read.parquet(path).groupBy().agg(
+            F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("outcome") == "quarantined").alias("rows_quarantined")
+        ).select(F.lit(name).alias("table_name"), "rows_in", "rows_quarantined")
+        report = c if report is None else report.unionByName(c)
     report = report.withColumn("rows_published", F.col("rows_in") - F.col("rows_quarantined"))
     report.write.mode("errorifexists").parquet(f"{root}/report")
+    spark.createDataFrame(list(paths.items()), "table_name string, path string").write.mode("errorifexists").parquet(f"{root}/staged_paths")
     return spark.read.parquet(f"{root}/report")
 
 
 def gate_outputs(spark: SparkSession, root: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Published rows (unchanged) and quarantined rows (with rule names) of one gated table."""
-    staged = spark.read.parquet(f"{root}/staged/{name}")
-    published = staged.where(~F.col("_bad")).drop("_bad", "broken_rules")
-    quarantined = staged.where(F.col("_bad")).drop("_bad")
+    path = spark.read.parquet(f"{root}/staged_paths").where(F.col("table_name") == name).first().path
+    staged = spark.read.parquet(path)
+    published = staged.where(F.col("outcome") == "published").drop("outcome", "broken_rules")
+    quarantined = staged.where(F.col("outcome") == "quarantined").drop("outcome")
     return published, quarantined
 
 
@@ -103,15 +139,16 @@ def current_state(name: str, df: DataFrame) -> DataFrame:
 def source_snapshot_load(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Conform, validate and publish the current state of every raw feed.
 
-    Rows are read with their declared types (empty text as NULL), rows breaking
-    a rule are left out, and each table is reduced to one row per id.
+    Rows are read with their declared types (empty text as NULL), rows the
+    quality gate quarantines are left out, and each table is reduced to one
+    row per id.
     """
     root = out_dir or new_work_dir(spark, "source-snapshot")
     tables = {n: typed_load(spark, source_dir, n) for n in TABLE_ORDER}
-    flagged = flagged_sources(tables)
+    staged = gate_tables(spark, tables, f"{root}/gate")
     rows = []
     for name in TABLE_ORDER:
-        valid = flagged[name].where(F.size("broken_rules") == 0).drop("broken_rules")
+        valid = spark.read.parquet(staged[name]).where(F.col("outcome") == "published").drop("outcome", "broken_rules")
         path = f"{root}/{name}"
         current_state(name, valid).write.mode("errorifexists").parquet(path)
         rows.append(
@@ -123,8 +160,9 @@ def source_snapshot_load(spark: SparkSession, source_dir: str, out_dir: str | No
     for r in rows[1:]:
         out = out.unionByName(r)
     ins = None
-    for name, df in flagged.items():
-        c = df.groupBy().agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(F.size("broken_rules") > 0).alias("rows_rejected"))
+    for name in TABLE_ORDER:
+        df = spark.read.parquet(staged[name])
+        c = df.groupBy().agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("outcome") == "quarantined").alias("rows_rejected"))
         c = c.select(F.lit(name).alias("table_name"), "rows_in", "rows_rejected")
         ins = c if ins is None else ins.unionByName(c)
     return ins.join(out, on="table_name", how="inner")
