@@ -2,7 +2,7 @@
 views, audits and constraint checks.  The seven raw tables are registered as
 views under their own names; tests compare each query with its Spark job."""
 
-from starmart.plans.sales_sql import PAYMENT_CODES
+from starmart.plans.sales_sql import CATEGORY_WALK_CTES, PAYMENT_CODES
 
 TYPED_CUSTOMERS = """
 SELECT customer_id, NULLIF(first_name, '') AS first_name, NULLIF(last_name, '') AS last_name, NULLIF(email, '') AS email,
@@ -201,3 +201,31 @@ SELECT store_id, CAST(count(*) AS BIGINT) AS extracts,
        CAST(count(*) FILTER (WHERE p_open = 1 AND is_open = 0) AS BIGINT) AS closings,
        CAST(max(CASE WHEN is_open = 1 THEN 1 ELSE 0 END) AS INTEGER) AS ever_open
 FROM rows GROUP BY store_id"""
+
+# (table, key columns) of every source table's primary key.
+_KEYS = [
+    ("categories", ["category_id"]), ("payments", ["payment_id"]), ("stores", ["store_id", "extracted_at"]),
+    ("products", ["product_id", "extracted_at"]), ("customers", ["customer_id", "extracted_at"]),
+    ("order_headers", ["order_id", "updated_at"]), ("order_lines", ["item_id", "loaded_at"]),
+]
+
+CHECK_UNIQUE = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'primary_key' AS key_name, {k[0]} AS key_id, "
+    f"{('CAST(' + k[1] + ' AS TIMESTAMP)') if len(k) > 1 else 'CAST(NULL AS TIMESTAMP)'} AS key_time, "
+    f"CAST(NULL AS VARCHAR) AS key_text, count(*) AS distinct_rows "
+    f"FROM (SELECT DISTINCT * FROM {t}) GROUP BY {', '.join(k)} HAVING count(*) > 1"
+    for t, k in _KEYS
+) + f"""
+UNION ALL
+SELECT 'customers', 'email', NULL, NULL, email, count(DISTINCT customer_id)
+FROM ({LATEST_CUSTOMERS}) WHERE email IS NOT NULL
+GROUP BY email HAVING count(DISTINCT customer_id) > 1"""
+
+CATEGORY_WALK = f"""
+WITH RECURSIVE {CATEGORY_WALK_CTES}
+SELECT node_id, cur AS root_id, depth, labels, visited, broken FROM walk WHERE done"""
+
+CATEGORY_PATHS = f"""
+SELECT node_id AS category_id, root_id, CAST(depth AS INTEGER) AS depth, array_to_string(labels, ' > ') AS path,
+       CAST(broken AS INTEGER) AS broken
+FROM ({CATEGORY_WALK})"""

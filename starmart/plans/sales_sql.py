@@ -380,7 +380,7 @@ FROM customer_versions""")
 STORE_DIMENSION = _with("""
 SELECT store_id, name, dimension, access_method, store_type, danger_rating, manager_name, manager_species FROM store_dim""")
 
-PRODUCT_DIMENSION = _with("""
+_PRODUCT_DIMENSION_BODY = """
 SELECT p.product_id, p.name, p.category_name, c.prev_category_name, c.category_changed_at, p.origin_realm, p.currency,
        p.is_cursed, p.danger_level, p.is_active
 FROM (
@@ -397,7 +397,9 @@ LEFT JOIN (
     )
     WHERE prev IS NOT NULL AND prev <> category_name
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY extracted_at DESC) = 1
-) c ON c.product_id = p.product_id""")
+) c ON c.product_id = p.product_id"""
+
+PRODUCT_DIMENSION = _with(_PRODUCT_DIMENSION_BODY)
 
 POINT_IN_TIME_JOIN = _with("""
 SELECT o.order_id, o.customer_id, o.order_date, v.valid_from, v.soul_status, v.loyalty_tier, v.age_group
@@ -423,3 +425,71 @@ GROUP BY v.age_group ORDER BY v.age_group""")
 SCD2_EXPIRE = _with("""
 SELECT customer_id, valid_from, valid_to, soul_status, loyalty_tier, 0 AS is_current
 FROM customer_versions WHERE valid_to < TIMESTAMP '9999-12-31 00:00:00'""")
+
+# The category walk: from every category follow parent_id until a root, a missing parent or a
+# category already visited; ``walk`` rows with ``done`` are the finished walks.
+CATEGORY_WALK_CTES = """cats AS (SELECT category_id, name, parent_id FROM categories),
+walk AS (
+    SELECT category_id AS node_id, category_id AS cur, parent_id AS nxt, 0 AS depth, [name] AS labels,
+           [category_id] AS visited, 0 AS broken, parent_id IS NULL AS done
+    FROM cats
+    UNION ALL
+    SELECT w.node_id,
+           CASE WHEN p.category_id IS NULL OR list_contains(w.visited, w.nxt) THEN w.cur ELSE p.category_id END,
+           CASE WHEN p.category_id IS NULL OR list_contains(w.visited, w.nxt) THEN w.nxt ELSE p.parent_id END,
+           CASE WHEN p.category_id IS NULL OR list_contains(w.visited, w.nxt) THEN w.depth ELSE w.depth + 1 END,
+           CASE WHEN p.category_id IS NULL OR list_contains(w.visited, w.nxt) THEN w.labels ELSE list_prepend(p.name, w.labels) END,
+           CASE WHEN p.category_id IS NULL OR list_contains(w.visited, w.nxt) THEN w.visited
+                ELSE list_append(w.visited, p.category_id) END,
+           CASE WHEN p.category_id IS NULL OR list_contains(w.visited, w.nxt) THEN 1 ELSE 0 END,
+           p.category_id IS NULL OR list_contains(w.visited, w.nxt) OR p.parent_id IS NULL
+    FROM walk w LEFT JOIN cats p ON p.category_id = w.nxt
+    WHERE NOT w.done
+)"""
+
+
+DROPPED_ORDER_LINES = f"WITH RECURSIVE {SALES_FACTS_CTES}\n" + f"""
+SELECT l.item_id, l.order_id,
+       CASE WHEN o.order_id IS NULL THEN 'unknown_order'
+            WHEN o.status IS NULL OR o.status = 'cancelled' THEN 'bad_status'
+            WHEN NOT EXISTS (SELECT 1 FROM usable_payments p WHERE p.order_id = l.order_id) THEN 'no_payment'
+            WHEN NOT EXISTS (SELECT 1 FROM product_cost c WHERE c.product_id = l.product_id)
+              OR NOT EXISTS (SELECT 1 FROM product_dim d WHERE d.product_id = l.product_id) THEN 'unknown_product'
+            WHEN NOT EXISTS (SELECT 1 FROM store_dim s WHERE s.store_id = o.store_id) THEN 'unknown_store'
+            WHEN NOT EXISTS (SELECT 1 FROM customer_versions v WHERE v.customer_id = o.customer_id
+                             AND CAST(o.order_date AS TIMESTAMP) BETWEEN v.valid_from AND v.valid_to) THEN 'no_customer_version'
+            ELSE 'quarantined' END AS reason
+FROM lines l LEFT JOIN orders o ON o.order_id = l.order_id
+WHERE l.item_id NOT IN (SELECT item_id FROM facts)"""
+
+CATEGORY_MOVE_REVENUE = f"WITH RECURSIVE {SALES_FACTS_CTES},\nmoved AS ({_PRODUCT_DIMENSION_BODY})\n" + """
+SELECT m.product_id, m.category_name, m.prev_category_name, m.category_changed_at,
+       CAST(COALESCE(sum(f.revenue) FILTER (WHERE f.date_key < CAST(strftime(m.category_changed_at, '%Y%m%d') AS INTEGER)), 0)
+            AS DECIMAL(24, 2)) AS revenue_before,
+       CAST(COALESCE(sum(f.revenue) FILTER (WHERE f.date_key >= CAST(strftime(m.category_changed_at, '%Y%m%d') AS INTEGER)), 0)
+            AS DECIMAL(24, 2)) AS revenue_after
+FROM moved m LEFT JOIN facts f ON f.product_id = m.product_id
+WHERE m.prev_category_name IS NOT NULL
+GROUP BY m.product_id, m.category_name, m.prev_category_name, m.category_changed_at
+ORDER BY m.product_id"""
+
+CATEGORY_ROOT_ROLLUP = f"WITH RECURSIVE {SALES_FACTS_CTES},\n" + f"""
+product_category AS (
+    SELECT p.product_id, p.category_id FROM products p JOIN categories c ON p.category_id = c.category_id
+    QUALIFY row_number() OVER (PARTITION BY p.product_id ORDER BY p.extracted_at DESC) = 1
+),
+own AS (
+    SELECT pc.category_id, sum(f.revenue) AS own_revenue
+    FROM facts f JOIN product_category pc ON pc.product_id = f.product_id GROUP BY pc.category_id
+),
+{CATEGORY_WALK_CTES},
+walks AS (SELECT node_id, visited FROM walk WHERE done),
+subtree AS (
+    SELECT a.ancestor AS category_id, sum(o.own_revenue) AS subtree_revenue
+    FROM (SELECT node_id, unnest(visited) AS ancestor FROM walks) a JOIN own o ON o.category_id = a.node_id
+    GROUP BY a.ancestor
+)
+SELECT c.category_id, CAST(COALESCE(o.own_revenue, 0) AS DECIMAL(24, 2)) AS own_revenue,
+       CAST(COALESCE(s.subtree_revenue, 0) AS DECIMAL(24, 2)) AS subtree_revenue
+FROM (SELECT DISTINCT category_id FROM categories) c
+LEFT JOIN own o ON o.category_id = c.category_id LEFT JOIN subtree s ON s.category_id = c.category_id"""

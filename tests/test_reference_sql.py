@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from starmart.plans import dimensions, report_jobs, sales_sql, warehouse
+from starmart.plans import audits, checks, dimensions, feed_sql, report_jobs, sales_sql, warehouse
 
 TABLES = ["categories", "stores", "products", "customers", "order_headers", "order_lines", "payments"]
 
@@ -105,3 +105,21 @@ def test_dimension_matches_reference(spark, folder, name):
     want = _sorted(_duck(folder).execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+TREE_AND_AUDIT_CASES = {
+    "dropped_order_lines": (audits.dropped_order_lines, sales_sql.DROPPED_ORDER_LINES),
+    "category_move_revenue": (report_jobs.category_move_revenue, sales_sql.CATEGORY_MOVE_REVENUE),
+    "category_root_rollup": (dimensions.category_root_rollup, sales_sql.CATEGORY_ROOT_ROLLUP),
+    "category_paths": (dimensions.category_paths, feed_sql.CATEGORY_PATHS),
+    "check_unique": (checks.check_unique, feed_sql.CHECK_UNIQUE),
+}
+
+
+@pytest.mark.parametrize("name", sorted(TREE_AND_AUDIT_CASES))
+def test_tree_and_audit_match_reference(spark, folder, name):
+    job, sql = TREE_AND_AUDIT_CASES[name]
+    got = _sorted(job(spark, folder).collect())
+    want = _sorted(_duck(folder).execute(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want
