@@ -155,3 +155,38 @@ def test_year_ranges(spark):
     assert labels_for(2020, 2021) == ["p2020", "p2021"]
     assert labels_for(None, 2017) == ["p2018"]
     assert labels_for(2030, None) == ["p_future"]
+
+
+def test_unique_keys_and_shared_emails(spark):
+    from starmart.operators import quality
+
+    # Made-up extracts: customer 1 sends two different rows at one time, customer 2 a harmless copy,
+    # customers 3 and 4 share one exact email, customer 5 the same email in upper case.
+    at = dt.datetime(2020, 1, 1)
+    rows = [
+        (1, "regular_damned", "intact", 0, "A", at), (1, "gold_apostate", "intact", 0, "A", at),
+        (2, "regular_damned", "intact", 0, "A", at), (2, "regular_damned", "intact", 0, "A", at),
+    ]
+    df = customers(spark, rows)
+    shared = spark.createDataFrame(
+        [(c, "N", "S", e, None, "C", "R", None, None, None, None, 0, at)
+         for c, e in [(3, "x@example.test"), (4, "x@example.test"), (5, "X@example.test")]],
+        CUSTOMERS.schema,
+    )
+    out = {(r.key_name, r.key_id, r.key_text): r.distinct_rows for r in quality.check_unique({"customers": df.unionByName(shared)}).collect()}
+    assert out == {("primary_key", 1, None): 2, ("email", None, "x@example.test"): 2}
+
+
+def test_rules_pass_on_null_and_flag_bad_values(spark):
+    from starmart.operators import quality
+    from starmart.schema import ORDER_LINES
+
+    lines = spark.createDataFrame(
+        [(1, 1, 1, D("0"), D("1.00"), None, None, T0), (2, 1, 1, D("1"), None, D("150"), None, T0),
+         (3, 1, 1, D("2"), D("3.00"), D("10"), None, T0)],
+        ORDER_LINES.schema,
+    )
+    got = sorted((r.row_id, r.rule) for r in quality.check_rules({"order_lines": lines}).collect())
+    assert got == [(1, "chk_qty"), (2, "chk_dsc")]
+    req = sorted((r.row_id, r.column_name, r.rule) for r in quality.check_required({"order_lines": lines}).collect())
+    assert req == [(2, "unit_price", "not_null")]
