@@ -32,3 +32,13 @@ def assign_keys(df: DataFrame, key_column: str, order_by: list, base: int, parti
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
     return ordered.withColumn(key_column, F.lit(base).cast("bigint") + F.monotonically_increasing_id() + F.lit(1))
+
+
+def unique_keys(df: DataFrame, key_column: str, base: int) -> DataFrame:
+    """Add ``key_column`` = ``base`` + a positive id unique within ``df``, without any shuffle.
+
+    ``monotonically_increasing_id`` puts the partition number in the high bits,
+    so ids never collide across tasks, and a retried task rewrites its whole
+    partition with ids of its own.  Use it where keys need no order.
+    """
+    return df.withColumn(key_column, F.lit(base).cast("bigint") + F.monotonically_increasing_id() + F.lit(1))

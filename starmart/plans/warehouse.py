@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from starmart.functions import dates, money
 from starmart.operators import quality
-from starmart.operators.keys import assign_keys, load_base
+from starmart.operators.keys import load_base, unique_keys
 from starmart.operators.latest import latest_rows, order_lines_once
 from starmart.operators.scd import insert_missing, lookup_version, scd1, scd2, scd3
 from starmart.schema import CUSTOMER_VERSION_DEFAULTS, PAYMENT_METHOD_DICTIONARY, SOURCES
@@ -412,7 +412,7 @@ def load_outcomes(candidates: DataFrame, base: int) -> DataFrame:
     Both outcomes are written in one pass; facts are read back without the
     (empty) ``broken_rules`` column, since each outcome folder has its own schema.
     """
-    keyed = assign_keys(candidates, "sale_key", ["item_id", "payment_id"], base)
+    keyed = unique_keys(candidates, "sale_key", base)
     return keyed.select(
         *FACT_COLUMNS, *FACT_KEYS, "broken_rules",
         F.when(F.size("broken_rules") == 0, F.lit("fact")).otherwise(F.lit("quarantine")).alias("outcome"),
