@@ -319,11 +319,13 @@ def refresh(
     calendar_start=dates.CALENDAR_START,
     calendar_end=dates.CALENDAR_END,
     sources: dict[str, DataFrame] | None = None,
+    validate_sources: bool = True,
 ) -> Commit:
     """Run one warehouse refresh as of ``as_of`` (``None`` sees every row) and publish it.
 
     ``sources`` may hold the typed feeds already read (see :func:`read_feeds`),
-    so a series of refreshes plans the reads once.
+    so a series of refreshes plans the reads once.  ``validate_sources=False``
+    skips the report of source rule violations (fact rules still quarantine).
 
     Steps: check the new extracts; load the dimensions that have new rows and
     write them as new snapshots (in parallel); check their keys; record source
@@ -381,7 +383,7 @@ def refresh(
     with ThreadPoolExecutor(max_workers=len(builders) + 1) as pool:
         violations = pool.submit(
             lambda: warehouse.write_piece("source_violations", run_id, quality.source_violations(new, seen))
-        )
+        ) if validate_sources else None
         futures = {
             name: pool.submit(lambda n=name, b=build: publish(n, b())) for name, (rebuild, build) in builders.items() if rebuild
         }
@@ -398,7 +400,7 @@ def refresh(
         )
         rebuilt = {n: (dims[n], dim_keys[n]) for n in futures}
         outcomes = check_fact_piece(spark, piece, dims, rebuilt)
-        tables["source_violations"] = warehouse.paths("source_violations") + [violations.result()]
+        tables["source_violations"] = warehouse.paths("source_violations") + ([violations.result()] if violations else [])
     tables["fact_sales"] = warehouse.paths("fact_sales") + ([f"{piece}/outcome=fact"] if outcomes.get("fact") else [])
     tables["fact_quarantine"] = warehouse.paths("fact_quarantine") + (
         [f"{piece}/outcome=quarantine"] if outcomes.get("quarantine") else []
@@ -515,7 +517,7 @@ def replay(spark: SparkSession, source_dir: str, warehouse: Warehouse, as_ofs: l
 def monthly_incremental_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Monthly refreshes from 2018-02 to 2027-07, then one over everything; the final facts."""
     wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
-    replay(spark, source_dir, wh, [*month_starts("2018-02-01", "2027-07-01"), None])
+    replay(spark, source_dir, wh, [*month_starts("2018-02-01", "2027-07-01"), None], validate_sources=False)
     return facts(wh).select(
         "item_id", "payment_id", "order_id", "date_key", "customer_id", "customer_valid_from", "product_id",
         "store_id", "method_code", "quantity", "revenue", "cost", "profit", "soul_equivalent_usd", "sale_key",
