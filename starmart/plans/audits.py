@@ -45,7 +45,7 @@ def dropped_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
         dropped.join(order_flags, on="order_id", how="left")
         .join(paid, on="order_id", how="left")
         .join(known_products, on="product_id", how="left")
-        .join(F.broadcast(stores), on="store_id", how="left")
+        .join(stores, on="store_id", how="left")
         .join(with_version, on="order_id", how="left")
     )
     reason = (

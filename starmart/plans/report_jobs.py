@@ -94,6 +94,18 @@ def sales_by_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_payment_method(_wh(spark, source_dir))
 
 
+def product_margin_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_margin_ranking(_wh(spark, source_dir))
+
+
+def store_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_type_mix(_wh(spark, source_dir))
+
+
+def customer_version_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_version_revenue(_wh(spark, source_dir))
+
+
 def report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """All eleven reports, each written as its own table in a new report folder."""
     return reports.report_suite(_wh(spark, source_dir), new_work_dir(spark, "reports"))

@@ -96,7 +96,7 @@ def _year_category_location(wh: Warehouse) -> DataFrame:
     sums = fact_periods(wh).groupBy("year", "product_key", "store_key").agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("transactions")
     )
-    stores = F.broadcast(_dim(wh, "dim_store").select("store_key", "dimension"))
+    stores = _dim(wh, "dim_store").select("store_key", "dimension")
     products = _dim(wh, "dim_product").select("product_key", "category_name")
     joined = sums.join(products, on="product_key", how="inner").join(stores, on="store_key", how="inner")
     return joined.groupBy("year", "category_name", "dimension").agg(
@@ -206,6 +206,7 @@ def sales_by_age_group(wh: Warehouse) -> DataFrame:
 def sales_by_calendar_flags(wh: Warehouse) -> DataFrame:
     """Sales on weekends, full-moon days and Fridays the 13th against other days."""
     flags = ["is_weekend", "is_full_moon", "is_cursed_day"]
+    # The calendar is bounded by its fixed date range (2,922 days), so it is broadcast.
     cal = F.broadcast(_dim(wh, "dim_date").select("date_key", *flags))
     per_day = facts(wh).groupBy("date_key").agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
     sold = per_day.join(cal, on="date_key", how="inner").groupBy(*flags).agg(
@@ -240,7 +241,7 @@ def category_move_revenue(wh: Warehouse) -> DataFrame:
 def store_ranking(wh: Warehouse) -> DataFrame:
     """Stores ranked by revenue within each year, with their share of the year."""
     per = fact_periods(wh).groupBy("year", "store_id").agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
-    per = per.join(F.broadcast(_dim(wh, "dim_store").select("store_id", "name")), on="store_id", how="left")
+    per = per.join(_dim(wh, "dim_store").select("store_id", "name"), on="store_id", how="left")
     ranked = olap.rank_within(per, ["year"], "revenue", "store_id")
     year_total = F.sum("revenue").over(Window.partitionBy("year"))
     return ranked.select(
@@ -287,12 +288,63 @@ def sales_by_payment_method(wh: Warehouse) -> DataFrame:
         F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("soul_equivalent_usd").cast(REVENUE).alias("soul_equivalent_usd"),
         F.count(F.lit(1)).alias("transactions"), F.count_distinct("order_id").alias("orders"),
     )
+    # The payment-method dictionary is a fixed list of seven codes.
     methods = F.broadcast(_dim(wh, "dim_payment_method").select("method_code", "risk_level", "is_soul_based"))
     return per.join(methods, on="method_code", how="inner").select(
         "method_code", "risk_level", "is_soul_based", "revenue", "soul_equivalent_usd", "transactions", "orders"
     ).orderBy("method_code")
 
 
+def product_margin_ranking(wh: Warehouse) -> DataFrame:
+    """Products ranked by profit margin (profit / revenue, in percent) within each category and year,
+    so products that sell a lot but earn little stand out."""
+    per = _by_product(wh, ["year"], {"revenue": F.sum("revenue"), "profit": F.sum("profit")}).groupBy(
+        "year", "category_name", F.col("name").alias("product")
+    ).agg(F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("profit").cast(REVENUE).alias("profit"))
+    per = per.withColumn("margin_pct", olap.percent(F.col("profit"), F.col("revenue")).cast("decimal(10,2)"))
+    ranked = olap.rank_within(per, ["year", "category_name"], "margin_pct", "product")
+    return ranked.select(
+        "year", "category_name", "product", "revenue", "profit", "margin_pct", "rnk", "dense_rnk", "row_num"
+    ).orderBy("year", F.col("category_name").asc_nulls_last(), "row_num")
+
+
+def store_type_mix(wh: Warehouse) -> DataFrame:
+    """Revenue, lines and selling stores per store type and year, with the type's share of the year.
+
+    Facts are summed per store and year first, so the join with the type-1
+    store dimension sees one row per store and year.
+    """
+    per_store = fact_periods(wh).groupBy("year", "store_key").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    typed = per_store.join(_dim(wh, "dim_store").select("store_key", "store_type"), on="store_key", how="inner")
+    per_type = typed.groupBy("year", "store_type").agg(
+        F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("lines").cast("bigint").alias("lines"),
+        F.count(F.lit(1)).alias("stores"),
+    )
+    year_total = F.sum("revenue").over(Window.partitionBy("year"))
+    return per_type.select(
+        "year", "store_type", "revenue", "lines", "stores",
+        olap.percent(F.col("revenue"), year_total).cast("decimal(10,2)").alias("share_pct"),
+    ).orderBy("year", F.col("store_type").asc_nulls_last())
+
+
+def customer_version_revenue(wh: Warehouse) -> DataFrame:
+    """Orders, lines, revenue and profit per customer version (the soul status and loyalty tier a
+    customer held at the time of sale), to compare a customer before and after a change."""
+    per_version = facts(wh).groupBy("customer_key").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("profit").cast(REVENUE).alias("profit"),
+    )
+    versions = _dim(wh, "dim_customer").select(
+        "customer_key", "customer_id", "valid_from", "valid_to", "is_current", "soul_status", "loyalty_tier"
+    )
+    return per_version.join(versions, on="customer_key", how="inner").select(
+        "customer_id", "valid_from", "valid_to", "is_current", "soul_status", "loyalty_tier",
+        "orders", "lines", "revenue", "profit",
+    ).orderBy("customer_id", "valid_from")
+
+
 REPORTS = {
     "sales_by_year": sales_by_year,
     "rollup_time": rollup_time,

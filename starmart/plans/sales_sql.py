@@ -315,6 +315,42 @@ FROM (
 )
 ORDER BY year, rnk, store_id""")
 
+PRODUCT_MARGIN_RANKING = _with(f"""
+SELECT year, category_name, product, revenue, profit, margin_pct,
+       CAST(rank() OVER (PARTITION BY year, category_name ORDER BY margin_pct DESC NULLS LAST) AS INTEGER) AS rnk,
+       CAST(dense_rank() OVER (PARTITION BY year, category_name ORDER BY margin_pct DESC NULLS LAST) AS INTEGER) AS dense_rnk,
+       CAST(row_number() OVER (PARTITION BY year, category_name ORDER BY margin_pct DESC NULLS LAST, product NULLS LAST)
+            AS INTEGER) AS row_num
+FROM (
+    SELECT year, category_name, product, revenue, profit, CAST({_percent("profit", "revenue")} AS DECIMAL(10, 2)) AS margin_pct
+    FROM (
+        SELECT f.year, p.category_name, p.name AS product,
+               CAST(sum(f.revenue) AS DECIMAL(24, 2)) AS revenue, CAST(sum(f.profit) AS DECIMAL(24, 2)) AS profit
+        FROM fact_periods f JOIN product_dim p ON p.product_id = f.product_id
+        GROUP BY f.year, p.category_name, p.name
+    )
+)
+ORDER BY year, category_name NULLS LAST, row_num""")
+
+STORE_TYPE_MIX = _with(f"""
+SELECT year, store_type, revenue, lines, stores, CAST({_percent("revenue", "year_total")} AS DECIMAL(10, 2)) AS share_pct
+FROM (
+    SELECT f.year, s.store_type, CAST(sum(f.revenue) AS DECIMAL(24, 2)) AS revenue, CAST(count(*) AS BIGINT) AS lines,
+           CAST(count(DISTINCT f.store_id) AS BIGINT) AS stores,
+           sum(sum(f.revenue)) OVER (PARTITION BY f.year) AS year_total
+    FROM fact_periods f JOIN store_dim s ON s.store_id = f.store_id
+    GROUP BY f.year, s.store_type
+)
+ORDER BY year, store_type NULLS LAST""")
+
+CUSTOMER_VERSION_REVENUE = _with("""
+SELECT v.customer_id, v.valid_from, v.valid_to, v.is_current, v.soul_status, v.loyalty_tier,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines,
+       CAST(sum(f.revenue) AS DECIMAL(24, 2)) AS revenue, CAST(sum(f.profit) AS DECIMAL(24, 2)) AS profit
+FROM facts f JOIN customer_versions v ON v.customer_id = f.customer_id AND v.valid_from = f.customer_valid_from
+GROUP BY v.customer_id, v.valid_from, v.valid_to, v.is_current, v.soul_status, v.loyalty_tier
+ORDER BY v.customer_id, v.valid_from""")
+
 CUSTOMER_LIFETIME_REVENUE = _with("""
 SELECT customer_id,
        CAST(strptime(CAST(min(date_key) AS VARCHAR), '%Y%m%d') AS DATE) AS first_order_date,

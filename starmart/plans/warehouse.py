@@ -70,9 +70,10 @@ def load_stores(target: DataFrame | None, stores: DataFrame, base: int) -> DataF
 
 def usable_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product extracts whose category exists, with the category's name and danger level."""
-    cats = F.broadcast(
-        categories.select("category_id", F.col("name").alias("category_name"), "danger_level").dropDuplicates(["category_id"])
-    )
+    # No broadcast hint: the category table grows with the shop, so adaptive
+    # execution broadcasts it only when its measured size is under the
+    # threshold and keeps a shuffle join otherwise.
+    cats = categories.select("category_id", F.col("name").alias("category_name"), "danger_level").dropDuplicates(["category_id"])
     return products.join(cats, on="category_id", how="inner")
 
 
@@ -129,6 +130,7 @@ def sellable(orders: DataFrame) -> DataFrame:
 
 def usable_payments(payments: DataFrame, dim_payment_method: DataFrame) -> DataFrame:
     """Payments whose method is exactly a dictionary code, with the method's key."""
+    # The payment-method dictionary is a fixed list of seven codes.
     methods = F.broadcast(dim_payment_method.select("payment_method_key", F.col("method_code")))
     return payments.join(methods, payments["method"] == methods["method_code"], "inner").select(
         "payment_id", "order_id", "method_code", "payment_method_key"
@@ -164,7 +166,8 @@ def resolved_orders(inputs: FactInputs) -> DataFrame:
     order lines multiply the rows.
     """
     orders = sellable(current_orders(inputs.order_headers)).select("order_id", "customer_id", "store_id", "order_date")
-    stores = F.broadcast(inputs.dim_store.select("store_id", "store_key"))
+    # Stores are not hinted: adaptive execution broadcasts them when measured small.
+    stores = inputs.dim_store.select("store_id", "store_key")
     orders = orders.join(stores, on="store_id", how="inner")
     versions = inputs.dim_customer.select("customer_id", "customer_key", "valid_from", "valid_to")
     with_version = lookup_version(orders, versions, "customer_id", F.col("_row.order_date").cast("timestamp_ntz")).select(

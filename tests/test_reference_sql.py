@@ -71,6 +71,9 @@ MORE_CASES = {
     "store_month_anomalies": (report_jobs.store_month_anomalies, sales_sql.STORE_MONTH_ANOMALIES),
     "tier_transitions": (dimensions.tier_transitions, sales_sql.TIER_TRANSITIONS),
     "scd2_expire": (dimensions.scd2_expire, sales_sql.SCD2_EXPIRE),
+    "product_margin_ranking": (report_jobs.product_margin_ranking, sales_sql.PRODUCT_MARGIN_RANKING),
+    "store_type_mix": (report_jobs.store_type_mix, sales_sql.STORE_TYPE_MIX),
+    "customer_version_revenue": (report_jobs.customer_version_revenue, sales_sql.CUSTOMER_VERSION_REVENUE),
 }
 
 
