@@ -50,19 +50,24 @@ def key_to_date(key_col: Column) -> Column:
     return F.to_date(key_col.cast("string"), "yyyyMMdd")
 
 
-def with_day_flags(df: DataFrame, date_column: str = "full_date", anchor=MOON_ANCHOR, period: int = MOON_PERIOD) -> DataFrame:
+def with_day_flags(
+    df: DataFrame, date_column: str = "full_date", anchor=MOON_ANCHOR, period: int = MOON_PERIOD, extend_back: bool = False
+) -> DataFrame:
     """Add is_weekend, is_full_moon and is_cursed_day (Friday the 13th).
 
     The moon flag keeps the sign of the remainder, so days before the anchor
-    are all flagged; pass an anchor on or before the first day to avoid that.
+    are all flagged; pass an anchor on or before the first day to avoid that,
+    or ``extend_back=True`` to run the cycle backwards from the anchor (as if
+    it were moved back by whole periods), for dates whose range is not known.
     """
     d = F.col(date_column)
     dow = F.dayofweek(d)
     offset = F.datediff(d, F.lit(_as_date(anchor)))
+    phase = F.pmod(offset, F.lit(period)) if extend_back else offset % F.lit(period)
     return df.withColumns(
         {
             "is_weekend": dow.isin(1, 7).cast("int"),
-            "is_full_moon": (offset % F.lit(period) < 1).cast("int"),
+            "is_full_moon": (phase < 1).cast("int"),
             "is_cursed_day": ((dow == 6) & (F.dayofmonth(d) == 13)).cast("int"),
         }
     )
@@ -79,9 +84,28 @@ def calendar(
     """One row per day from ``start`` to ``end``, both included."""
     start_d, end_d = _as_date(start), _as_date(end)
     days = (end_d - start_d).days + 1
-    d = F.col("full_date")
     base = spark.range(0, days, 1, 1).select(F.date_add(F.lit(start_d), F.col("id").cast("int")).alias("full_date"))
-    out = base.select(
+    return with_day_flags(day_attributes(base, locale), "full_date", anchor, period)
+
+
+def days_spanning_years(df: DataFrame, date_column: str) -> DataFrame:
+    """One row (``full_date``) per day from January 1 of the earliest year in
+    ``date_column`` to December 31 of the latest; none when the column is all NULL.
+
+    The span is found by one aggregate and the days are generated from it, so
+    the output grows with the years covered, not with the rows of ``df``.
+    """
+    span = df.agg(F.min(date_column).alias("_lo"), F.max(date_column).alias("_hi"))
+    first = F.make_date(F.year("_lo"), F.lit(1), F.lit(1))
+    last = F.make_date(F.year("_hi"), F.lit(12), F.lit(31))
+    return span.select(F.explode(F.sequence(first, last)).alias("full_date"))
+
+
+def day_attributes(days: DataFrame, locale: str = "pl") -> DataFrame:
+    """Calendar attributes of each ``full_date``: key, day of month, day name and
+    number (Sunday is 1), ISO week, month number and name, quarter and year."""
+    d = F.col("full_date")
+    return days.select(
         date_key(d).alias("date_key"),
         d,
         F.dayofmonth(d).alias("day_of_month"),
@@ -93,7 +117,6 @@ def calendar(
         F.quarter(d).alias("quarter"),
         F.year(d).alias("year"),
     )
-    return with_day_flags(out, "full_date", anchor, period)
 
 
 def age_years(birth_date: Column, as_of: Column) -> Column:

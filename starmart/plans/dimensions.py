@@ -15,7 +15,7 @@ from starmart.functions import dates
 from starmart.operators import quality
 from starmart.operators.keys import load_base
 from starmart.operators.latest import latest_customers, latest_orders, order_lines_once
-from starmart.operators.scd import closed_versions, lookup_version
+from starmart.operators.scd import closed_versions, insert_missing, lookup_version
 from starmart.operators.tree import walk_to_root
 from starmart.plans import warehouse as W
 from starmart.session import new_work_dir
@@ -184,6 +184,43 @@ def store_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def dim_date(spark: SparkSession, source_dir: str, locale: str = "pl") -> DataFrame:
+    """The calendar dimension for every year that has orders: one row per day from
+    January 1 of the first order year to December 31 of the last."""
+    headers = read_source(spark, source_dir, "order_headers")
+    return dates.day_attributes(dates.days_spanning_years(headers, "order_date"), locale)
+
+
+def calendar_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order date with its weekend, full-moon and Friday-the-13th flags and the
+    number of orders placed on it (by each order's current header).
+
+    Orders are counted per day before the flags are computed, so the flag
+    expressions run once per day; the moon cycle runs backwards from its anchor
+    for days before it.
+    """
+    orders = W.current_orders(read_source(spark, source_dir, "order_headers")).where(F.col("order_date").isNotNull())
+    per_day = orders.groupBy(F.col("order_date").alias("full_date")).agg(F.count(F.lit(1)).alias("orders"))
+    flagged = dates.with_day_flags(per_day, "full_date", extend_back=True)
+    return flagged.select(
+        F.col("full_date").alias("order_date"), dates.date_key(F.col("full_date")).alias("date_key"),
+        "is_weekend", "is_full_moon", "is_cursed_day", "orders",
+    )
+
+
+def insert_missing_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warehouse calendar (2018-2025) extended with every order date it lacks.
+
+    Days are inserted by date key and never rewritten, so the calendar's own
+    days keep their attributes; inserted days carry the same attributes, with
+    the moon cycle run backwards for days before its anchor.
+    """
+    headers = read_source(spark, source_dir, "order_headers").where(F.col("order_date").isNotNull())
+    order_days = headers.select(F.col("order_date").alias("full_date")).distinct()
+    described = dates.with_day_flags(dates.day_attributes(order_days), "full_date", extend_back=True)
+    return insert_missing(dates.calendar(spark), described, ["date_key"])
+
+
 def category_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Root, depth and name path of every category, flagging broken walks."""
     cats = read_source(spark, source_dir, "categories")

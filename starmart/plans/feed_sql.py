@@ -2,6 +2,7 @@
 views, audits and constraint checks.  The seven raw tables are registered as
 views under their own names; tests compare each query with its Spark job."""
 
+from starmart.functions.dates import DAY_NAMES, MONTH_NAMES
 from starmart.plans.sales_sql import CATEGORY_WALK_CTES, PAYMENT_CODES
 
 TYPED_CUSTOMERS = """
@@ -229,3 +230,58 @@ CATEGORY_PATHS = f"""
 SELECT node_id AS category_id, root_id, CAST(depth AS INTEGER) AS depth, array_to_string(labels, ' > ') AS path,
        CAST(broken AS INTEGER) AS broken
 FROM ({CATEGORY_WALK})"""
+
+
+def _names(values: list[str]) -> str:
+    return "[" + ", ".join(f"'{v}'" for v in values) + "]"
+
+
+# Calendar attributes of a DATE column full_date (DuckDB's dayofweek counts Sunday as 0).
+_DAY_COLUMNS = f"""CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       CAST(day(full_date) AS INTEGER) AS day_of_month,
+       {_names(DAY_NAMES["pl"])}[dayofweek(full_date) + 1] AS day_name,
+       CAST(dayofweek(full_date) + 1 AS INTEGER) AS day_of_week, CAST(weekofyear(full_date) AS INTEGER) AS week_of_year,
+       CAST(month(full_date) AS INTEGER) AS month_num, {_names(MONTH_NAMES["pl"])}[month(full_date)] AS month_name,
+       CAST(quarter(full_date) AS INTEGER) AS quarter, CAST(year(full_date) AS INTEGER) AS year"""
+
+_MOON_OFFSET = "(full_date - DATE '2018-01-02')"
+
+
+def _day_flags(backwards: bool) -> str:
+    """Weekend, full-moon (every 29th day from 2018-01-02) and Friday-the-13th flags of full_date.
+    Without ``backwards`` the remainder keeps its sign, so days before the anchor are flagged."""
+    phase = f"(({_MOON_OFFSET} % 29) + 29) % 29" if backwards else f"{_MOON_OFFSET} % 29"
+    return f"""CASE WHEN dayofweek(full_date) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+       CASE WHEN {phase} < 1 THEN 1 ELSE 0 END AS is_full_moon,
+       CASE WHEN dayofweek(full_date) = 5 AND day(full_date) = 13 THEN 1 ELSE 0 END AS is_cursed_day"""
+
+
+def _days(first: str, last: str, source: str = "") -> str:
+    return (
+        f"SELECT CAST(d AS DATE) AS full_date FROM (SELECT unnest(generate_series("
+        f"CAST({first} AS TIMESTAMP), CAST({last} AS TIMESTAMP), INTERVAL 1 DAY)) AS d {source})"
+    )
+
+
+DIM_DATE = f"""
+WITH days AS (
+    {_days("make_date(year(lo), 1, 1)", "make_date(year(hi), 12, 31)",
+           "FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM order_headers)")}
+)
+SELECT {_DAY_COLUMNS} FROM days"""
+
+CALENDAR_FLAGS = f"""
+WITH current_orders AS ({LATEST_ORDERS}),
+per_day AS (
+    SELECT order_date AS full_date, CAST(count(*) AS BIGINT) AS orders
+    FROM current_orders WHERE order_date IS NOT NULL GROUP BY order_date
+)
+SELECT full_date AS order_date, CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, {_day_flags(True)}, orders
+FROM per_day"""
+
+CALENDAR_WITH_ORDER_DAYS = f"""
+WITH cal AS ({_days("DATE '2018-01-01'", "DATE '2025-12-31'")}),
+order_days AS (SELECT DISTINCT order_date AS full_date FROM order_headers WHERE order_date IS NOT NULL)
+SELECT {_DAY_COLUMNS}, {_day_flags(False)} FROM cal
+UNION ALL
+SELECT {_DAY_COLUMNS}, {_day_flags(True)} FROM order_days WHERE full_date NOT IN (SELECT full_date FROM cal)"""

@@ -190,3 +190,25 @@ def test_rules_pass_on_null_and_flag_bad_values(spark):
     assert got == [(1, "chk_qty"), (2, "chk_dsc")]
     req = sorted((r.row_id, r.column_name, r.rule) for r in quality.check_required({"order_lines": lines}).collect())
     assert req == [(2, "unit_price", "not_null")]
+
+
+def test_moon_cycle_runs_backwards_only_when_asked(spark):
+    from starmart.functions import dates
+
+    # Anchor 2018-01-02 with a 29-day cycle: 2017-12-04 is one whole cycle before it.
+    days = [dt.date(2017, 12, 4), dt.date(2017, 12, 5), dt.date(2018, 1, 1), dt.date(2018, 1, 2), dt.date(2018, 1, 31)]
+    df = spark.createDataFrame([(d,) for d in days], "full_date date")
+    signed = {r.full_date: r.is_full_moon for r in dates.with_day_flags(df).collect()}
+    back = {r.full_date: r.is_full_moon for r in dates.with_day_flags(df, extend_back=True).collect()}
+    assert [signed[d] for d in days] == [1, 1, 1, 1, 1]
+    assert [back[d] for d in days] == [1, 0, 0, 1, 1]
+
+
+def test_days_spanning_years_covers_whole_years(spark):
+    from starmart.functions import dates
+
+    df = spark.createDataFrame([(dt.date(2019, 6, 5),), (None,), (dt.date(2020, 2, 1),)], "d date")
+    days = [r.full_date for r in dates.days_spanning_years(df, "d").orderBy("full_date").collect()]
+    assert days[0] == dt.date(2019, 1, 1) and days[-1] == dt.date(2020, 12, 31) and len(days) == 365 + 366
+    empty = spark.createDataFrame([(None,)], "d date")
+    assert dates.days_spanning_years(empty, "d").count() == 0
