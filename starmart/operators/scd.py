@@ -205,7 +205,9 @@ def scd2(
         )
 
     rows = source.select(key, F.col(order_by).alias("_t"), *values).distinct()
-    histories = rows.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_t", *values))).alias("_rows"))
+    histories = _change_rows(rows, key, tracked).groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("_t", *values))).alias("_rows")
+    )
 
     empty = F.array().cast(
         "array<struct<{}:bigint,valid_from:timestamp_ntz,valid_to:timestamp_ntz,is_current:int,created_at:timestamp_ntz,{}>>".format(
@@ -236,6 +238,27 @@ def scd2(
     return _key_new_rows(merged, key_column, ["created_at", key], base, columns)
 
 
+def _change_rows(rows: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """The rows of a type-2 source that can open a version.
+
+    A row whose tracked values equal (NULLs included) those of the key's
+    previous row cannot open one: every non-NULL value it holds already
+    matches the open version.  Dropping such rows before the per-key fold
+    keeps each key's gathered rows to its first row and its changes, so a key
+    resent in every extract does not pile its unchanged rows into one task.
+    Rows that share a time with a neighbour are kept, since the fold orders
+    them by their values and the previous row would then be ambiguous.
+    """
+    w = Window.partitionBy(key).orderBy("_t")
+    same = F.lit(True)
+    for t in tracked:
+        same = same & F.col(t).eqNullSafe(F.lag(t).over(w))
+    prev_t = F.lag("_t").over(w)
+    tie = (prev_t == F.col("_t")) | (prev_t == F.lag("_t", 2).over(w)) | (F.lead("_t").over(w) == F.col("_t"))
+    keep = prev_t.isNull() | F.coalesce(tie, F.lit(False)) | ~same
+    return rows.withColumn("_keep", keep).where("_keep").drop("_keep")
+
+
 def closed_versions(dim: DataFrame) -> DataFrame:
     """Versions a type-2 load has closed."""
     return dim.where(F.col("is_current") == 0)

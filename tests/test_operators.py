@@ -212,3 +212,30 @@ def test_days_spanning_years_covers_whole_years(spark):
     assert days[0] == dt.date(2019, 1, 1) and days[-1] == dt.date(2020, 12, 31) and len(days) == 365 + 366
     empty = spark.createDataFrame([(None,)], "d date")
     assert dates.days_spanning_years(empty, "d").count() == 0
+
+
+def test_scd2_prefilter_changes_nothing(spark, monkeypatch):
+    import random
+
+    from starmart.operators import scd
+
+    # Made-up extracts: few values, many repeats, NULLs and rows sharing a time.
+    rng = random.Random(7)
+    rows = []
+    for cid in range(1, 30):
+        for _ in range(rng.randint(1, 12)):
+            t = dt.datetime(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 15))
+            rows.append((cid, t, rng.choice([None, "a", "b"]), rng.choice([None, "x", "y"]), rng.choice([None, "p", "q"])))
+    source = spark.createDataFrame(rows, "cid long, at timestamp_ntz, status string, tier string, city string")
+
+    def load():
+        first = scd.scd2(None, source.where("cid <= 20"), "cid", ["status", "tier"], ["city"], "at", "vkey", 0,
+                         {"status": "a0", "tier": "x0"})
+        first = spark.createDataFrame(first.collect(), first.schema)
+        later = scd.scd2(first, source.where("cid > 10"), "cid", ["status", "tier"], ["city"], "at", "vkey", 1000,
+                         {"status": "a0", "tier": "x0"})
+        return sorted((tuple(r) for r in later.drop("vkey").collect()), key=repr)
+
+    with_filter = load()
+    monkeypatch.setattr(scd, "_change_rows", lambda rows, key, tracked: rows)
+    assert load() == with_filter
