@@ -131,7 +131,3 @@ def age_band(birth_date: Column, as_of: Column) -> Column:
     for bound, label in AGE_BANDS:
         expr = expr.when(years < bound, F.lit(label))
     return expr.otherwise(F.lit(AGE_OLDEST))
-
-
-def timestamp_lit(value) -> Column:
-    return F.lit(value).cast("timestamp_ntz")

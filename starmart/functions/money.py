@@ -35,8 +35,8 @@ def gross_cost(quantity: Column, unit_cost: Column) -> Column:
 
 
 def to_money(x: Column) -> Column:
-    """Round to cents, half away from zero, as money."""
-    return F.round(x, 2).cast(MONEY)
+    """Round to cents, half away from zero, as money; NULL for an amount too large to be money."""
+    return F.round(x, 2).try_cast(MONEY)
 
 
 def line_revenue(quantity: Column, unit_price: Column, discount: Column) -> Column:

@@ -5,9 +5,9 @@ new rows are range-partitioned on the ordering columns and numbered with
 ``monotonically_increasing_id``: partition ``p`` holds only rows ordered after
 those of partition ``p - 1``, and its ids start at ``p << 33``, so ids grow with
 the ordering across the whole table without any single-task step.  Ids have
-gaps, which surrogate keys allow.  Each load adds ``load_base(run)`` so keys of
-a later load are larger than every key given before, and a key, once written,
-is never recomputed.
+gaps, which surrogate keys allow.  Each load starts above ``base``, the largest
+key given so far, so neither the number of tasks nor the number of loads can
+make a key repeat, and a key, once written, is never recomputed.
 """
 
 from __future__ import annotations
@@ -15,22 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Room for one load's ids: 2**14 partitions of up to 2**33 rows each.
-_LOAD_SHIFT = 47
 
+def largest_key(df: DataFrame, key_column: str) -> int:
+    """The largest key of a table, the base of its next load; 0 for an empty one."""
+    return df.agg(F.max(key_column)).first()[0] or 0
 
-def load_base(run_id: int) -> int:
-    """Smallest key a load with this run number can give, minus one."""
-    if not 0 <= run_id < (1 << (63 - _LOAD_SHIFT)):
-        raise ValueError(f"run number out of range: {run_id}")
-    return run_id << _LOAD_SHIFT
 
-
-def assign_keys(df: DataFrame, key_column: str, order_by: list, base: int, partitions: int | None = None) -> DataFrame:
+def assign_keys(df: DataFrame, key_column: str, order_by: list, base: int) -> DataFrame:
     """Add ``key_column`` = ``base`` + a positive id increasing with ``order_by``."""
     cols: list[Column] = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    # Without a partition count adaptive execution merges neighbouring small ranges, which keeps their order.
+    ordered = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
     return ordered.withColumn(key_column, F.lit(base).cast("bigint") + F.monotonically_increasing_id() + F.lit(1))
 
 

@@ -9,6 +9,9 @@ aggregates whose size does not grow with the data (one row per month).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,16 +93,18 @@ def growth(df: DataFrame, order: list[str], measure: str, partition: list[str] |
 def shares(df: DataFrame, group: list[str], measure: str) -> DataFrame:
     """Percent of the grand total (``global_pct``) and of the group total (``group_pct``).
 
-    The grand total is a one-row aggregate joined back by broadcast; group
-    totals are a partitioned window.
+    The grand total is a one-row aggregate joined back by broadcast.  Group totals
+    are summed before they are joined back, so no task holds a whole group.
     """
     total = df.agg(F.sum(measure).alias("_grand"))
-    w = Window.partitionBy(*group)
+    names = [f"_group{i}" for i in range(len(group))]
+    sums = df.groupBy(*group).agg(F.sum(measure).alias("_in_group")).toDF(*names, "_in_group")
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(n)) for g, n in zip(group, names)])
     return (
-        with_totals(df, total)
+        with_totals(df.join(sums, same).drop(*names), total)
         .withColumn("global_pct", percent(F.col(measure), F.col("_grand")))
-        .withColumn("group_pct", percent(F.col(measure), F.sum(measure).over(w)))
-        .drop("_grand")
+        .withColumn("group_pct", percent(F.col(measure), F.col("_in_group")))
+        .drop("_grand", "_in_group")
     )
 
 

@@ -138,10 +138,10 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     for child, column, parent, parent_column in FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
+        # Counting per id first leaves a row per id to shuffle and join, not one per child row.
+        references = tables[child].groupBy(column).agg(F.count(F.lit(1)).alias("referencing_rows"))
         missing = (
-            orphans(tables[child], column, tables[parent], parent_column)
-            .groupBy(column)
-            .agg(F.count(F.lit(1)).alias("referencing_rows"))
+            orphans(references, column, tables[parent], parent_column)
             .select(
                 F.lit(child).alias("table_name"),
                 F.lit(column).alias("column_name"),
@@ -206,25 +206,6 @@ def bad_key_count(df: DataFrame, key: list[str]) -> DataFrame:
     return per_key.agg(F.count_if((F.col("_n") > 1) | null_key).alias("n"))
 
 
-def require_unique(tables: dict[str, tuple[DataFrame, list[str]]]) -> None:
-    """Raise if a key of any of the given tables repeats or is NULL (one job for all)."""
-    probes = None
-    for name, (df, key) in tables.items():
-        null_key = F.lit(False)
-        for k in key:
-            null_key = null_key | F.col(k).isNull()
-        bad = (
-            df.groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where((F.col("n") > 1) | null_key)
-            .select(F.lit(name).alias("table_name"), F.to_json(F.struct(*key)).alias("key"))
-        )
-        probes = bad if probes is None else probes.unionByName(bad)
-    found = probes.limit(5).collect() if probes is not None else []
-    if found:
-        raise ValueError(f"repeated or missing keys: {[r.asDict() for r in found]}")
-
-
 def require_no_conflicts(tables: dict[str, tuple[DataFrame, list[str]]]) -> None:
     """Raise if one key holds two different rows in any table, as a merge could not apply both."""
     probes = None
@@ -243,15 +224,3 @@ FACT_DIMENSION_KEYS = [
     ("store_key", "dim_store"),
     ("payment_method_key", "dim_payment_method"),
 ]
-
-
-def require_fact_keys(facts: DataFrame, dims: dict[str, DataFrame]) -> None:
-    """Raise if a fact holds a NULL key or one missing from its dimension (one job)."""
-    probes = None
-    for column, dim in FACT_DIMENSION_KEYS:
-        missing = facts.select(column).where(F.col(column).isNull()).unionByName(orphans(facts.select(column), column, dims[dim], column))
-        bad = missing.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
-        probes = bad if probes is None else probes.unionByName(bad)
-    found = probes.limit(5).collect()
-    if found:
-        raise ValueError(f"fact_sales: keys point outside the dimensions: {[r.asDict() for r in found]}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, label_col: str, max_depth: int = 10_000) -> DataFrame:
+def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, label_col: str) -> DataFrame:
     """For every node: ``root_id``, ``depth``, ``labels`` (root first), ``visited`` ids and ``broken``.
 
     ``visited`` lists the ids the walk reached, starting node first, each once.
@@ -31,7 +31,7 @@ def walk_to_root(nodes: DataFrame, id_col: str, parent_col: str, label_col: str,
         F.col(parent_col).isNull().alias("done"),
     ).dropDuplicates(["node_id"])
     finished = None
-    for _ in range(max_depth):
+    while True:
         active = state.where(~F.col("done"))
         stopped = state.where(F.col("done"))
         finished = stopped if finished is None else finished.unionByName(stopped)

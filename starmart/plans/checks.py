@@ -55,43 +55,19 @@ def flagged_sources(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: quality.flag_rows(df, SOURCES[name], quality.parent_ids(tables, name)) for name, df in tables.items()}
 
 
-# Parents before children, so references are checked against rows that were published.
-GATE_ORDER = ["categories", "stores", "customers", "products", "order_headers", "order_lines", "payments"]
-
-
 def gate_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, str]:
     """Split every table into published and quarantined rows, written under ``root/staged``.
 
-    A row is quarantined when it breaks a row rule or refers to an id that no
-    row of the target table holds, where a table already gated counts only
-    its *published* rows.  So the published tables check clean again.  Tables
-    are gated parents first; the category tree refers to itself and is gated
-    again until no further category loses its parent.  Returns the staged
-    folder of each table, partitioned by ``outcome``.
+    A row is quarantined when it breaks a row rule or refers to an id that no row
+    of the target table holds, quarantined rows of the target included: one bad
+    parent doesn't condemn its children.  Returns the staged folder of each
+    table, partitioned by ``outcome``.
     """
-    published: dict[str, DataFrame] = {}
     paths: dict[str, str] = {}
-    for name in GATE_ORDER:
-        if name not in tables:
-            continue
-        spec = SOURCES[name]
-        targets = {**tables, **published}
-        passes, previous = 0, -1
-        while True:
-            flagged = quality.flag_rows(tables[name], spec, quality.parent_ids(targets, name))
-            outcome = F.when(F.size("broken_rules") > 0, F.lit("quarantined")).otherwise(F.lit("published"))
-            path = f"{root}/staged/{name}/pass-{passes}"
-            flagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
-            good = spark.read.parquet(path).where(F.col("outcome") == "published").drop("outcome", "broken_rules")
-            if name != "categories":
-                break
-            kept = good.count()
-            if kept == previous:
-                break
-            previous, passes = kept, passes + 1
-            targets = {**targets, "categories": good}
-        published[name] = good
-        paths[name] = path
+    for name, flagged in flagged_sources(tables).items():
+        outcome = F.when(F.size("broken_rules") > 0, F.lit("quarantined")).otherwise(F.lit("published"))
+        paths[name] = f"{root}/staged/{name}"
+        flagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(paths[name])
     return paths
 
 

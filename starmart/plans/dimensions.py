@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import dates
 from starmart.operators import quality
-from starmart.operators.keys import load_base
+from starmart.operators.keys import largest_key
 from starmart.operators.latest import latest_customers, latest_orders, order_lines_once
 from starmart.operators.scd import closed_versions, insert_missing, lookup_version
 from starmart.operators.tree import walk_to_root
@@ -32,20 +32,20 @@ def _snapshot(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def store_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     stores = read_source(spark, source_dir, "stores")
     quality.require_no_conflicts({"stores": (stores, ["store_id", "extracted_at"])})
-    return _snapshot(spark, "dim_store", W.load_stores(None, stores, load_base(1)))
+    return _snapshot(spark, "dim_store", W.load_stores(None, stores, 0))
 
 
 def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     products = read_source(spark, source_dir, "products")
     quality.require_no_conflicts({"products": (products, ["product_id", "extracted_at"])})
     categories = read_source(spark, source_dir, "categories")
-    return _snapshot(spark, "dim_product", W.load_products(None, products, categories, load_base(1)))
+    return _snapshot(spark, "dim_product", W.load_products(None, products, categories, 0))
 
 
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     customers = read_source(spark, source_dir, "customers")
     quality.require_no_conflicts({"customers": (customers, ["customer_id", "extracted_at"])})
-    return _snapshot(spark, "dim_customer", W.load_customers(None, customers, load_base(1)))
+    return _snapshot(spark, "dim_customer", W.load_customers(None, customers, 0))
 
 
 def scd1_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,9 +87,9 @@ def surrogate_keys(spark: SparkSession, source_dir: str, first_load_before="2022
     """
     customers = read_source(spark, source_dir, "customers")
     quality.require_no_conflicts({"customers": (customers, ["customer_id", "extracted_at"])})
-    first = _snapshot(spark, "dim_customer", W.load_customers(None, seen_before(customers, "customers", first_load_before), load_base(1)))
+    first = _snapshot(spark, "dim_customer", W.load_customers(None, seen_before(customers, "customers", first_load_before), 0))
     later = customers.where(F.col("extracted_at") >= F.lit(first_load_before).cast("timestamp_ntz"))
-    second = _snapshot(spark, "dim_customer", W.load_customers(first, later, load_base(2)))
+    second = _snapshot(spark, "dim_customer", W.load_customers(first, later, largest_key(first, "customer_key")))
     return second.select("customer_id", "valid_from", "customer_key")
 
 
@@ -255,7 +255,3 @@ def category_root_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce(F.col("own_revenue"), zero).cast("decimal(24,2)").alias("own_revenue"),
         F.coalesce(F.col("subtree_revenue"), zero).cast("decimal(24,2)").alias("subtree_revenue"),
     )
-
-
-def warehouse_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
-    return {name: wh.read(name) for name in W.DIMENSIONS}

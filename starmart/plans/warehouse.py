@@ -14,14 +14,15 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import dates, money
 from starmart.operators import quality
-from starmart.operators.keys import load_base, unique_keys
+from starmart.operators.keys import unique_keys
 from starmart.operators.latest import latest_rows, order_lines_once
 from starmart.operators.scd import insert_missing, lookup_version, scd1, scd2, scd3
 from starmart.schema import CUSTOMER_VERSION_DEFAULTS, PAYMENT_METHOD_DICTIONARY, SOURCES
@@ -240,22 +241,35 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def _window(df: DataFrame, name: str, since, until) -> DataFrame:
-    """Rows of a feed stamped in [since, until).
+def _stamp(name: str) -> Column:
+    """When a row of a feed arrived; NULL for categories, which carry no time."""
+    if name == "payments":
+        return F.col("payment_date").cast("timestamp_ntz")
+    column = SOURCES[name].time_column
+    return F.col(column) if column else F.lit(None).cast("timestamp_ntz")
+
+
+def _arrived(seen: DataFrame, name: str, last: Commit | None) -> DataFrame:
+    """Rows that the last refresh did not see: stamped at or after its cut, or later than anything it saw.
 
     Categories carry no stamp: the first refresh sees them all as new, later
     ones see none as new (dimension loads read the whole category table).
     """
-    seen = seen_before(df, name, until)
-    spec = SOURCES[name]
-    if since is None:
+    if last is None:
         return seen
-    stamp = F.col(spec.time_column) if spec.time_column else (
-        F.col("payment_date").cast("timestamp_ntz") if name == "payments" else None
-    )
-    if stamp is None:
-        return seen.where(F.lit(False))
-    return seen.where(stamp >= F.lit(since).cast("timestamp_ntz"))
+    if last.as_of is not None:
+        return seen.where(_stamp(name) >= F.lit(last.as_of).cast("timestamp_ntz"))
+    newest = last.seen.get(name, [0, None])[1]
+    return seen if newest is None and name != "categories" else seen.where(_stamp(name) > F.lit(newest).cast("timestamp_ntz"))
+
+
+def feed_extent(feeds: dict[str, DataFrame]) -> dict[str, list]:
+    """Rows and newest stamp of every feed, in one job: tells whether anything arrived since."""
+    parts = [
+        df.agg(F.count("*").alias("rows"), F.max(_stamp(name)).cast("string").alias("newest")).select(F.lit(name).alias("feed"), "*")
+        for name, df in feeds.items()
+    ]
+    return {r.feed: [r.rows, r.newest] for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
 def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -288,7 +302,7 @@ def extract_changes(new: dict[str, DataFrame]) -> dict[str, int]:
 def check_fact_piece(
     spark: SparkSession, piece: str, dims: dict[str, DataFrame], unique: dict[str, tuple[DataFrame, list[str]]] | None = None
 ) -> dict[str, int]:
-    """Rows per outcome of one fact load, in one job that also checks every fact key against its
+    """Rows per outcome of one fact load and its largest key (``last_key``), in one job that also checks every fact key against its
     dimension and that the keys of the ``unique`` tables (new dimension snapshots) neither repeat nor are NULL."""
     loaded = spark.read.schema(LOAD_SCHEMA).parquet(piece)
     facts_only = loaded.where(F.col("outcome") == "fact")
@@ -301,6 +315,13 @@ def check_fact_piece(
         probes = probes.unionByName(
             bad.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit("orphans").alias("kind"), F.lit(column).alias("name"), "n")
         )
+    largest = loaded.agg(F.max("sale_key").alias("n"))
+    for df, _ in (unique or {}).values():
+        for column in {"customer_key", "product_key", "store_key", "payment_method_key"} & set(df.columns):
+            largest = largest.unionByName(df.agg(F.max(column).alias("n")))
+    probes = probes.unionByName(
+        largest.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n")).select(F.lit("keys").alias("kind"), F.lit("last_key").alias("name"), "n")
+    )
     for name, (df, key) in (unique or {}).items():
         probes = probes.unionByName(quality.bad_key_count(df, key).select(F.lit("bad_keys").alias("kind"), F.lit(name).alias("name"), "n"))
     result = probes.collect()
@@ -310,7 +331,7 @@ def check_fact_piece(
     repeated = {r.name: r.n for r in result if r.kind == "bad_keys" and r.n}
     if repeated:
         raise ValueError(f"repeated or missing dimension keys: {repeated}")
-    return {r.name: int(r.n) for r in result if r.kind == "rows"}
+    return {r.name: int(r.n) for r in result if r.kind in ("rows", "keys")}
 
 
 def refresh(
@@ -338,15 +359,18 @@ def refresh(
     """
     last = warehouse.last_commit()
     as_of_text = None if as_of is None else str(as_of)
-    if last is not None and (last.as_of == as_of_text or last.as_of is None):
+    if last is not None and last.as_of == as_of_text and as_of is not None:
+        return last
+    src = sources or read_feeds(spark, source_dir)
+    extent = feed_extent(src) if as_of is None else {}
+    if last is not None and last.as_of is None and (extent == last.seen or as_of is not None):
+        # Everything there was has been seen; an earlier cut has nothing to add.
         return last
     run_id = (last.run_id + 1) if last else 1
-    since = last.as_of if last else None
-    base = load_base(run_id)
+    base = warehouse.last_key()
 
-    src = sources or read_feeds(spark, source_dir)
     seen = {n: seen_before(df, n, as_of) for n, df in src.items()}
-    new = {n: _window(df, n, since, as_of) for n, df in src.items()}
+    new = {n: _arrived(df, n, last) for n, df in seen.items()}
     changed = extract_changes(new)
 
     tables: dict[str, list[str]] = {}
@@ -405,10 +429,9 @@ def refresh(
         outcomes = check_fact_piece(spark, piece, dims, rebuilt)
         tables["source_violations"] = warehouse.paths("source_violations") + ([violations.result()] if violations else [])
     tables["fact_sales"] = warehouse.paths("fact_sales") + ([f"{piece}/outcome=fact"] if outcomes.get("fact") else [])
-    tables["fact_quarantine"] = warehouse.paths("fact_quarantine") + (
-        [f"{piece}/outcome=quarantine"] if outcomes.get("quarantine") else []
-    )
-    return warehouse.commit(run_id, as_of_text, tables, schemas)
+    # Every run judges all lines not loaded yet, so its own quarantine is the complete one.
+    tables["fact_quarantine"] = [f"{piece}/outcome=quarantine"] if outcomes.get("quarantine") else []
+    return warehouse.commit(run_id, as_of_text, tables, schemas, extent, outcomes["last_key"])
 
 
 def load_outcomes(candidates: DataFrame, base: int) -> DataFrame:
@@ -441,7 +464,7 @@ def read_facts(wh: Warehouse) -> DataFrame:
 
 
 def read_quarantine(wh: Warehouse) -> DataFrame:
-    """Lines of every load that broke a fact rule, with the rules they broke."""
+    """Lines not loaded so far because they break a fact rule, with the rules they break."""
     return read_fact_paths(wh.spark, wh.paths("fact_quarantine"), quarantine=True)
 
 
@@ -452,17 +475,20 @@ def build_warehouse(spark: SparkSession, source_dir: str, as_of=None, root: str
     return wh
 
 
-_BUILT: dict[tuple[int, str], Warehouse] = {}
+_BUILT: dict[tuple[str, str], Warehouse] = {}
 
 
 def shared_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """A warehouse built once per session and source folder, for reports that share it."""
-    key = (id(spark), source_dir.rstrip("/"))
-    wh = _BUILT.get(key)
-    if wh is None or wh.last_commit() is None:
-        wh = build_warehouse(spark, source_dir)
-        _BUILT[key] = wh
-    return wh
+    """A warehouse built once per application and source folder, for reports that share it.
+
+    Later calls load what arrived meanwhile, which is nothing but a row count when nothing did.
+    """
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    if key not in _BUILT:
+        _BUILT[key] = build_warehouse(spark, source_dir)
+    else:
+        refresh(spark, source_dir, _BUILT[key])
+    return _BUILT[key]
 
 
 def facts(wh: Warehouse) -> DataFrame:
@@ -505,11 +531,10 @@ def month_starts(first: str, last: str) -> list[str]:
 def replay(spark: SparkSession, source_dir: str, warehouse: Warehouse, as_ofs: list, **kw) -> Commit:
     """Run refreshes in order, resuming after the last one the warehouse already published."""
     done = warehouse.last_commit()
-    if done is not None and done.as_of is None:
-        return done
     start = 0
     if done is not None and done.as_of in as_ofs:
-        start = as_ofs.index(done.as_of) + 1
+        # A run over everything is tried again: it loads what arrived since, if anything.
+        start = as_ofs.index(done.as_of) + (done.as_of is not None)
     commit = done
     feeds = read_feeds(spark, source_dir)
     for as_of in as_ofs[start:]:

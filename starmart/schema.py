@@ -49,7 +49,6 @@ PAYMENT_METHODS = [
     "dark_card",
     "wish_token",
 ]
-RISK_LEVELS = ["low", "medium", "high", "eternal"]
 
 
 @dataclass(frozen=True)

@@ -62,10 +62,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str, empty_as_null:
     return conform(spark.read.parquet(table_path(source_dir, name)), spec, empty_as_null=empty_as_null)
 
 
-def read_sources(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
-    return {n: read_source(spark, source_dir, n) for n in (names or SOURCES)}
-
-
 def typed_load(spark: SparkSession, source_dir: str, name: str = "customers") -> DataFrame:
     """A raw feed conformed to its declared schema, empty strings as NULL."""
     return read_source(spark, source_dir, name, empty_as_null=True)

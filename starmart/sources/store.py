@@ -19,6 +19,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -28,6 +29,8 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("as_of", T.StringType()),
         T.StructField("tables", T.StringType()),
         T.StructField("schemas", T.StringType()),
+        T.StructField("seen", T.StringType()),
+        T.StructField("last_key", T.LongType()),
     ]
 )
 
@@ -38,10 +41,12 @@ class Commit:
     as_of: str | None
     tables: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
+    seen: dict[str, list] = field(default_factory=dict)  # per feed, rows and newest stamp of a load that saw every row
+    last_key: int = 0  # largest surrogate key given so far
 
 
 def _commit_of(row) -> Commit:
-    return Commit(row.run_id, row.as_of, json.loads(row.tables), json.loads(row.schemas or "{}"))
+    return Commit(row.run_id, row.as_of, json.loads(row.tables), json.loads(row.schemas or "{}"), json.loads(row.seen or "{}"), row.last_key or 0)
 
 
 class Warehouse:
@@ -60,33 +65,42 @@ class Warehouse:
     def last_commit(self) -> Commit | None:
         if not self._loaded:
             try:
-                rows = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self._commit_dir()).collect()
+                log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self._commit_dir())
+                rows = log.orderBy(F.desc("run_id")).limit(1).collect()
             except AnalysisException:
                 rows = []
             if rows:
-                self._last = _commit_of(max(rows, key=lambda r: r.run_id))
+                self._last = _commit_of(rows[0])
             self._loaded = True
         return self._last
 
-    def commit(self, run_id: int, as_of: str | None, tables: dict[str, list[str]], schemas: dict[str, T.StructType] | None = None) -> Commit:
+    def commit(
+        self,
+        run_id: int,
+        as_of: str | None,
+        tables: dict[str, list[str]],
+        schemas: dict[str, T.StructType] | None = None,
+        seen: dict[str, list] | None = None,
+        last_key: int = 0,
+    ) -> Commit:
         """Publish a load: after this, readers see ``tables`` (with their schemas, if given)."""
+        last_key = max(last_key, self.last_key())
         known = dict(self._last.schemas) if self._last else {}
         known.update({k: v.json() for k, v in (schemas or {}).items()})
         known = {k: v for k, v in known.items() if k in tables}
         record = self.spark.createDataFrame(
-            [(run_id, as_of, json.dumps(tables, sort_keys=True), json.dumps(known, sort_keys=True))], _COMMIT_SCHEMA
+            [(run_id, as_of, json.dumps(tables, sort_keys=True), json.dumps(known, sort_keys=True), json.dumps(seen or {}), last_key)],
+            _COMMIT_SCHEMA,
         )
         record.coalesce(1).write.json(f"{self._commit_dir()}/run-{run_id:06d}-{uuid.uuid4().hex[:8]}")
-        self._last = Commit(run_id, as_of, dict(tables), known)
+        self._last = Commit(run_id, as_of, dict(tables), known, seen or {}, last_key)
         self._loaded = True
         return self._last
 
-    def runs(self) -> list[Commit]:
-        try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self._commit_dir()).collect()
-        except AnalysisException:
-            return []
-        return sorted((_commit_of(r) for r in rows), key=lambda c: c.run_id)
+    def last_key(self) -> int:
+        """The largest surrogate key given so far; the next load's keys start above it."""
+        last = self.last_commit()
+        return last.last_key if last else 0
 
     # -- tables -----------------------------------------------------------
     def paths(self, table: str) -> list[str]:

@@ -30,11 +30,6 @@ LINE_SCHEMA = ORDER_LINES.schema
 HEADER_SCHEMA = ORDER_HEADERS.schema
 
 
-def read_feed(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int = 4) -> DataFrame:
-    """A streaming DataFrame over a landing folder, oldest files first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-
-
 class BatchSink:
     """Applies micro-batches to tables kept in a :class:`Warehouse`, exactly once per batch id."""
 
@@ -47,8 +42,8 @@ class BatchSink:
         done = self.store.last_commit()
         if done is not None and done.run_id >= run:
             return
-        tables, schemas = self.apply(self.store, batch, run)
-        self.store.commit(run, None, tables, schemas)
+        tables, schemas, *last_key = self.apply(self.store, batch, run)
+        self.store.commit(run, None, tables, schemas, last_key=max(last_key, default=0))
 
 
 def run_stream(stream: DataFrame, sink: BatchSink, checkpoint: str) -> None:
@@ -198,7 +193,7 @@ def append_facts(spark: SparkSession, lines: DataFrame, source_dir: str, dims: W
     def apply(store: Warehouse, batch: DataFrame, run: int):
         tables, schemas = {}, {}
         new = first_arrivals(store, batch)
-        piece = store.write_piece("fact_load", run, W.load_outcomes(W.fact_candidates(inputs(new)), W.load_base(run)),
+        piece = store.write_piece("fact_load", run, W.load_outcomes(W.fact_candidates(inputs(new)), store.last_key()),
                                   partition_by=["outcome"])
         outcomes = W.check_fact_piece(spark, piece, {n: dims.read(n) for n in W.DIMENSIONS})
         tables["fact_sales"] = store.paths("fact_sales") + ([f"{piece}/outcome=fact"] if outcomes.get("fact") else [])
@@ -211,7 +206,7 @@ def append_facts(spark: SparkSession, lines: DataFrame, source_dir: str, dims: W
         path = store.write_piece("monthly_revenue", run, monthly)
         tables["monthly_revenue"] = [path]
         schemas["monthly_revenue"] = MONTHLY_SCHEMA
-        return tables, schemas
+        return tables, schemas, outcomes["last_key"]
 
     sink = BatchSink(spark, f"{root}/tables", apply)
     run_stream(lines, sink, f"{root}/checkpoint")

@@ -1,7 +1,8 @@
-"""A tiny shop written as raw feed tables, with hand-derived expected results.
+"""A small stationery and lamp shop as raw feed tables, for results worked out by hand.
 
-Everything here is made up for the tests: names, emails, places and
-timestamps are invented; only the numbers matter.
+Everything here is made up for the tests.  The shop has an order that is
+cancelled after it completed, one that completes by an update, and one that is
+paid in two parts.
 """
 
 from __future__ import annotations
@@ -13,77 +14,73 @@ from pyspark.sql import SparkSession
 
 from starmart.schema import SOURCES
 
-EXTRACT = dt.datetime(2025, 6, 30, 0, 0)
-AS_OF = "2025-07-01 00:00:00"
-
-CATEGORIES = [
-    (1, "Amulets", None, 4), (2, "Elixirs", None, 3), (3, "Relics", None, 3), (4, "Curses", None, 4),
-    (5, "Artifacts", None, 5), (6, "Charm Amulets", 1, 4), (7, "Love Elixirs", 2, 5), (8, "Minor Curses", 4, 4),
-]
-
-PRODUCTS = [
-    # product_id, name, category, unit_price, unit_cost, currency
-    (1, "Moon Charm", 6, D("9999.99"), D("1000.00"), "SMOCZE"),
-    (2, "Heart Potion", 7, D("99999.99"), D("50000.00"), "GOLD"),
-    (3, "Blush Drops", 7, D("1299.99"), D("15.00"), "USD"),
-    (4, "Old Crown", 3, D("250000.00"), D("0.00"), "TALARY"),
-    (5, "Small Hex", 8, D("1999.00"), D("150.00"), "KARMA"),
-    (6, "Sky Engine", 5, D("500000.00"), D("0.00"), "TALARY"),
-    (7, "Unsold Lamp", 5, D("19999.99"), D("18000.00"), "USD"),
-]
-
-CUSTOMERS = [
-    # customer_id, birth_date, soul_status, loyalty_tier
-    (1, dt.date(1985, 6, 13), "partially_sold", "silver_sinner"),
-    (2, dt.date(1968, 11, 1), "sold", "platinum_heretic"),
-    (3, dt.date(2001, 8, 8), "on_layaway", "gold_apostate"),
-    (4, dt.date(1978, 2, 14), "intact", "regular_damned"),
-]
-
-STORES = [(1, "North Gate", "Upper Realm"), (2, "Mist Hall", "Dream Realm"), (3, "Ash Stall", "Void Realm")]
-
-ORDERS = [
-    # order_id, customer, store, date, amount, method
-    (1, 1, 1, dt.date(2022, 3, 13), D("1999.00"), "blood_oath"),
-    (2, 2, 3, dt.date(2023, 1, 1), D("9999.99"), "soul_transfer"),
-    (3, 3, 1, dt.date(2023, 6, 21), D("252599.98"), "wish_token"),
-    (4, 4, 2, dt.date(2024, 5, 1), D("99999.99"), "soul_transfer"),
-    (5, 1, 2, dt.date(2024, 10, 13), D("1799.10"), "blik"),
-    (6, 3, 3, dt.date(2025, 1, 13), D("500000.00"), "wish_token"),
-]
-
-LINES = [
-    # item_id, order_id, product_id, quantity, discount, fraction
-    (1, 1, 5, D("1"), D("0"), D("0.10")),
-    (2, 2, 1, D("1"), D("0"), D("1.00")),
-    (3, 3, 4, D("1"), D("0"), D("0.50")),
-    (4, 3, 3, D("2"), D("5"), D("0.00")),
-    (5, 4, 2, D("1"), D("0"), D("1.00")),
-    (6, 5, 5, D("1"), D("10"), D("0.10")),
-    (7, 6, 6, D("1"), D("0"), D("1.00")),
-]
+EXTRACT = dt.datetime(2024, 1, 10, 2, 0)
+AS_OF = "2024-02-01 00:00:00"
 
 
-def write_seed(spark: SparkSession, folder: str) -> str:
-    """Write the seven feeds as Parquet files under ``folder``."""
-    price = {p[0]: p[3] for p in PRODUCTS}
-    order_date = {o[0]: o[3] for o in ORDERS}
-    rows = {
-        "categories": CATEGORIES,
-        "products": [(p, n, c, up, uc, cur, 0, 1, "Far Realm", 0, EXTRACT) for p, n, c, up, uc, cur in PRODUCTS],
-        "customers": [
-            (c, f"Name{c}", f"Surname{c}", f"c{c}@example.test", b, "Town", "Region", "Polska", s, t, "tarot_card", 0, EXTRACT)
-            for c, b, s, t in CUSTOMERS
-        ],
-        "stores": [(s, n, d, "portal", "dreamscape", 2, "Keeper", "Imp", 1, EXTRACT) for s, n, d in STORES],
-        "order_headers": [
-            (o, c, s, d, "completed", dt.datetime.combine(d, dt.time(12))) for o, c, s, d, _, _ in ORDERS
-        ],
-        "order_lines": [
-            (i, o, p, q, price[p], dsc, f, dt.datetime.combine(order_date[o], dt.time(13))) for i, o, p, q, dsc, f in LINES
-        ],
-        "payments": [(100 + o, o, d, a, "SMOCZE", m) for o, _, _, d, a, m in ORDERS],
-    }
+def at(day: str, hour: int = 9) -> dt.datetime:
+    return dt.datetime.fromisoformat(day) + dt.timedelta(hours=hour)
+
+
+def product(product_id: int, name: str, category_id: int, price: str, cost: str, when: dt.datetime = EXTRACT) -> tuple:
+    return (product_id, name, category_id, D(price), D(cost), "USD", 0, 1, "Workshop", 0, when)
+
+
+def customer(customer_id: int, born: dt.date, tier: str, when: dt.datetime = EXTRACT) -> tuple:
+    mail = f"reader{customer_id}@example.test"
+    return (customer_id, "Ada", f"Reader {customer_id}", mail, born, "Port", "Coast", "Polska", "intact", tier, "tarot_card", 0, when)
+
+
+def store(store_id: int, name: str, place: str) -> tuple:
+    return (store_id, name, place, "portal", "dreamscape", 2, "Keeper", "Imp", 1, EXTRACT)
+
+
+def line(item_id: int, order_id: int, product_id: int, quantity: str, price: str, discount: str, fraction: str, day: str) -> tuple:
+    return (item_id, order_id, product_id, D(quantity), D(price), D(discount), D(fraction), at(day, 12))
+
+
+FEEDS = {
+    "categories": [(10, "Lamps", None, 1), (20, "Writing", None, 2), (21, "Inks", 20, 3)],
+    "products": [
+        product(501, "Brass Lamp", 10, "40.00", "25.00"),
+        product(502, "Blue Ink", 21, "12.50", "5.00"),
+        product(503, "Black Ink", 21, "8.00", "3.00"),
+    ],
+    "customers": [customer(71, dt.date(1990, 5, 20), "silver_sinner"), customer(72, dt.date(2000, 1, 15), "gold_apostate")],
+    "stores": [store(3, "Harbour", "Quay"), store(4, "Attic", "Hill")],
+    "order_headers": [
+        (9001, 71, 3, dt.date(2021, 2, 3), "completed", at("2021-02-03")),
+        (9002, 72, 4, dt.date(2021, 3, 15), "pending", at("2021-03-15")),
+        (9002, 72, 4, dt.date(2021, 3, 15), "completed", at("2021-03-18")),
+        (9003, 71, 4, dt.date(2022, 7, 1), "completed", at("2022-07-01")),
+        (9003, 71, 4, dt.date(2022, 7, 1), "cancelled", at("2022-07-05")),
+        (9004, 72, 3, dt.date(2022, 7, 20), "completed", at("2022-07-20")),
+    ],
+    "order_lines": [
+        line(1, 9001, 501, "2", "40.00", "0", "0.10", "2021-02-03"),
+        line(2, 9001, 502, "4", "12.50", "10", "0", "2021-02-03"),
+        line(3, 9002, 503, "5", "8.00", "0", "0", "2021-03-15"),
+        line(4, 9003, 502, "9", "12.50", "0", "0", "2022-07-01"),
+        line(5, 9004, 501, "1", "40.00", "25", "0.50", "2022-07-20"),
+    ],
+    "payments": [
+        (601, 9001, dt.date(2021, 2, 3), D("125.00"), "USD", "blik"),
+        (602, 9002, dt.date(2021, 3, 15), D("15.00"), "USD", "blik"),
+        (603, 9002, dt.date(2021, 3, 18), D("25.00"), "USD", "dark_card"),
+        (604, 9003, dt.date(2022, 7, 1), D("112.50"), "USD", "blik"),
+        (605, 9004, dt.date(2022, 7, 20), D("30.00"), "USD", "blik"),
+    ],
+}
+
+
+def write_feeds(spark: SparkSession, folder: str, rows: dict[str, list[tuple]]) -> str:
+    """Append rows to the feeds' Parquet folders under ``folder``."""
     for name, data in rows.items():
-        spark.createDataFrame(data, SOURCES[name].schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        feed = spark.createDataFrame(data, SOURCES[name].schema)
+        feed.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def write_seed(spark: SparkSession, folder: str) -> str:
+    """Write the whole shop under ``folder``."""
+    return write_feeds(spark, folder, FEEDS)

@@ -22,10 +22,13 @@ def test_quality_gate_publishes_clean_rows(spark, data_dir, tmp_path):
         assert bad.where(F.size("broken_rules") == 0).count() == 0
         published[name] = good
     assert sum(r.rows_quarantined for r in report.values()) > 0
-    again = checks.flagged_sources(published)
-    for name, df in again.items():
-        assert df.where(F.size("broken_rules") > 0).count() == 0, name
-    assert quality.check_foreign_keys(published).count() == 0
+    for name, r in report.items():
+        reported = checks.flagged_sources({n: spark.read.parquet(f"{folder}/{n}.parquet") for n in SOURCES})[name]
+        assert r.rows_quarantined == reported.where(F.size("broken_rules") > 0).count()
+    # What is published breaks no rule of its own row; a parent may have been quarantined.
+    for name, df in published.items():
+        own_rules = quality.flag_rows(df, SOURCES[name])
+        assert own_rules.where(F.size("broken_rules") > 0).count() == 0, name
 
 
 def test_year_ranges_prune_and_keep_every_fact(spark, data_dir, tmp_path):
@@ -46,9 +49,9 @@ def test_year_ranges_prune_and_keep_every_fact(spark, data_dir, tmp_path):
     assert q.count() == f.where(F.col("sale_year").between(2021, 2022)).count()
 
 
-def test_two_run_refresh_keeps_early_facts(spark, data_dir):
+def test_two_run_refresh_keeps_early_facts(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.01"
-    early = warehouse.Warehouse(spark, str(__import__("tempfile").mkdtemp(prefix="wh-", dir="/tmp")))
+    early = warehouse.Warehouse(spark, str(tmp_path / "wh"))
     warehouse.refresh(spark, folder, early, as_of="2022-01-01 00:00:00")
     first = {(r.item_id, r.payment_id): r for r in warehouse.facts(early).collect()}
     warehouse.refresh(spark, folder, early, as_of=None)
@@ -56,4 +59,6 @@ def test_two_run_refresh_keeps_early_facts(spark, data_dir):
     assert first and all(after[k] == v for k, v in first.items())
     assert len({k[0] for k in after}) == warehouse.facts(early).select("item_id").distinct().count()
     full = {(r.item_id, r.payment_id) for r in warehouse.fact_sales(spark, folder).collect()}
-    assert len(set(after) ^ full) < 0.02 * len(full)
+    # Only orders cancelled after the early cut differ, and every line loaded late loads in full.
+    assert full - set(after) <= {k for k in full if k[0] in {i for i, _ in first}}
+    assert {k for k in after if k not in first} <= full

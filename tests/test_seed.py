@@ -1,4 +1,4 @@
-"""Golden results on a tiny hand-checked shop (see tests/seed.py)."""
+"""Results worked out by hand on a small shop (see tests/seed.py)."""
 
 from decimal import Decimal as D
 
@@ -25,70 +25,61 @@ def wh(spark, seed_dir, tmp_path_factory):
 
 
 def test_fact_measures(wh):
-    rows = {r.item_id: r for r in facts(wh).collect()}
-    assert len(rows) == 7
-    expected = {
-        1: ("1999.00", "150.00", "1849.00", "66600.00"),
-        2: ("9999.99", "1000.00", "8999.99", "666000.00"),
-        3: ("250000.00", "0.00", "250000.00", "333000.00"),
-        4: ("2469.98", "30.00", "2439.98", "0.00"),
-        5: ("99999.99", "50000.00", "49999.99", "666000.00"),
-        6: ("1799.10", "150.00", "1649.10", "66600.00"),
-        7: ("500000.00", "0.00", "500000.00", "666000.00"),
+    got = {(r.item_id, r.payment_id): (r.revenue, r.cost, r.profit, r.soul_equivalent_usd) for r in facts(wh).collect()}
+    # The cancelled order has no fact; the line paid in two parts has one per payment.
+    assert got == {
+        (1, 601): (D("80.00"), D("50.00"), D("30.00"), D("66600.00")),
+        (2, 601): (D("45.00"), D("20.00"), D("25.00"), D("0.00")),
+        (3, 602): (D("40.00"), D("15.00"), D("25.00"), D("0.00")),
+        (3, 603): (D("40.00"), D("15.00"), D("25.00"), D("0.00")),
+        (5, 605): (D("30.00"), D("25.00"), D("5.00"), D("333000.00")),
     }
-    for item, (rev, cost, profit, soul) in expected.items():
-        r = rows[item]
-        assert (r.revenue, r.cost, r.profit, r.soul_equivalent_usd) == (D(rev), D(cost), D(profit), D(soul))
-    assert sum(r.revenue for r in rows.values()) == D("866268.06")
-    assert sum(r.profit for r in rows.values()) == D("814938.06")
 
 
 def test_sales_by_year(wh):
-    got = [tuple(r) for r in reports.sales_by_year(wh).collect()]
-    assert got == [
-        (2022, 1, D("1.000"), D("1999.00"), D("1849.00"), D("1999.00")),
-        (2023, 3, D("4.000"), D("262469.97"), D("261439.97"), D("87489.99")),
-        (2024, 2, D("2.000"), D("101799.09"), D("51649.09"), D("50899.55")),
-        (2025, 1, D("1.000"), D("500000.00"), D("500000.00"), D("500000.00")),
+    assert [tuple(r) for r in reports.sales_by_year(wh).collect()] == [
+        (2021, 4, D("16.000"), D("205.00"), D("105.00"), D("51.25")),
+        (2022, 1, D("1.000"), D("30.00"), D("5.00"), D("30.00")),
     ]
 
 
 def test_monthly_reports(wh):
     ytd = [(r.year, r.month_num, r.revenue, r.ytd) for r in reports.ytd_revenue(wh).collect()]
-    assert [y[3] for y in ytd] == [D("1999.00"), D("9999.99"), D("262469.97"), D("99999.99"), D("101799.09"), D("500000.00")]
-    growth = [r.mom_pct for r in reports.period_growth(wh).collect()]
-    assert growth == [None, D("400.25"), D("2424.70"), D("-60.39"), D("-98.20"), D("27691.67")]
-    anomalies = {(r.year, r.month_num): r for r in reports.revenue_anomalies(wh).collect()}
-    assert {r.status for r in anomalies.values()} == {"OK"}
-    assert {r.mean for r in anomalies.values()} == {144378.01}
-    assert {r.std for r in anomalies.values()} == {199388.2}
-    z = [anomalies[k].z_score for k in sorted(anomalies)]
-    assert z == [0.71, 0.67, 0.54, 0.22, 0.72, 1.78]
-
-
-def test_report_sizes(wh):
-    sizes = {
-        "rollup_time": 17, "rollup_product": 12, "cube_sales": 39, "cube_revenue": 39, "grouping_sets_sales": 16,
-        "product_ranking": 7, "ytd_revenue": 6, "period_growth": 6, "revenue_share": 6, "revenue_anomalies": 6,
+    assert ytd == [(2021, 2, D("125.00"), D("125.00")), (2021, 3, D("80.00"), D("205.00")), (2022, 7, D("30.00"), D("30.00"))]
+    assert [r.mom_pct for r in reports.period_growth(wh).collect()] == [None, D("-36.00"), D("-62.50")]
+    # Months of 125, 80 and 30: mean 78.33, squared deviations 4516.67, sample deviation 47.52.
+    months = {(r.year, r.month_num): (r.mean, r.std, r.z_score, r.status) for r in reports.revenue_anomalies(wh).collect()}
+    assert months == {
+        (2021, 2): (78.33, 47.52, 0.98, "OK"),
+        (2021, 3): (78.33, 47.52, 0.04, "OK"),
+        (2022, 7): (78.33, 47.52, 1.02, "OK"),
     }
-    for name, n in sizes.items():
-        assert reports.REPORTS[name](wh).count() == n, name
+
+
+def test_subtotals(wh):
+    # Three months, two quarters, two years and the total; three products, two categories and the total.
+    assert reports.rollup_time(wh).count() == 8
+    assert reports.rollup_product(wh).count() == 6
 
 
 def test_ranking_and_shares(wh):
-    ranks = [(r.year, r.product, r.rnk) for r in reports.product_ranking(wh).collect()]
-    assert [p for _, p, _ in ranks] == ["Small Hex", "Old Crown", "Moon Charm", "Blush Drops", "Heart Potion", "Small Hex", "Sky Engine"]
+    ranks = {(r.year, r.product): (r.rnk, r.dense_rnk, r.row_num) for r in reports.product_ranking(wh).collect()}
+    assert ranks == {
+        (2021, "Black Ink"): (1, 1, 1),
+        (2021, "Brass Lamp"): (1, 1, 2),
+        (2021, "Blue Ink"): (3, 2, 3),
+        (2022, "Brass Lamp"): (1, 1, 1),
+    }
     shares = {r.product: (r.global_pct, r.category_pct) for r in reports.revenue_share(wh).collect()}
-    assert [shares[p][0] for p in ["Moon Charm", "Heart Potion", "Blush Drops", "Old Crown", "Small Hex", "Sky Engine"]] == [
-        D("1.15"), D("11.54"), D("0.29"), D("28.86"), D("0.44"), D("57.72")
-    ]
-    assert shares["Heart Potion"][1] == D("97.59") and shares["Blush Drops"][1] == D("2.41")
-    assert shares["Sky Engine"][1] == D("100.00")
+    assert shares == {
+        "Brass Lamp": (D("46.81"), D("100.00")),
+        "Black Ink": (D("34.04"), D("64.00")),
+        "Blue Ink": (D("19.15"), D("36.00")),
+    }
 
 
 def test_age_groups_at_load(wh):
-    dim = {r.customer_id: r.age_group for r in wh.read("dim_customer").collect()}
-    assert [dim[c] for c in (1, 2, 3, 4)] == ["36-50", "51-65", "18-25", "36-50"]
+    assert {r.customer_id: r.age_group for r in wh.read("dim_customer").collect()} == {71: "26-35", 72: "18-25"}
 
 
 def test_without_backdating_no_fact_loads(spark, seed_dir, tmp_path):

@@ -1,10 +1,13 @@
 """Warehouse storage: commits survive a reopen, refreshes resume and reruns change nothing."""
 
+import datetime as dt
+from decimal import Decimal as D
+
 from pyspark.sql import functions as F
 
 from starmart.plans.warehouse import facts, refresh, replay
 from starmart.sources.store import Warehouse
-from tests.seed import write_seed
+from tests.seed import EXTRACT, at, customer, line, write_feeds, write_seed
 
 
 def test_commit_is_read_back_by_a_new_handle(spark, tmp_path):
@@ -22,22 +25,49 @@ def test_refresh_twice_then_rerun_changes_nothing(spark, tmp_path):
     root = str(tmp_path / "wh")
     wh = Warehouse(spark, root)
     first = refresh(spark, seed, wh, as_of="2023-03-01 00:00:00")
-    assert facts(wh).count() == 0  # every extract of the seed is dated 2025-06-30
+    assert facts(wh).count() == 0  # every extract of the shop is dated 2024-01-10
     refresh(spark, seed, wh, as_of=None)
     after = sorted(tuple(r) for r in facts(wh).collect())
     reopened = Warehouse(spark, root)
     third = refresh(spark, seed, reopened, as_of=None)
     assert third.run_id == first.run_id + 1
     assert sorted(tuple(r) for r in facts(reopened).collect()) == after
-    assert len(after) == 7
+    assert len(after) == 5
 
 
 def test_replay_resumes_after_last_published_run(spark, tmp_path):
     seed = write_seed(spark, str(tmp_path / "seed"))
     root = str(tmp_path / "wh")
-    cuts = ["2025-06-01 00:00:00", "2025-07-01 00:00:00", None]
+    cuts = ["2024-01-01 00:00:00", "2024-02-01 00:00:00", None]
     replay(spark, seed, Warehouse(spark, root), cuts[:2])
     done = replay(spark, seed, Warehouse(spark, root), cuts)
     assert done.run_id == 3
-    keys = {r.item_id: r.sale_key for r in facts(Warehouse(spark, root)).collect()}
-    assert len(keys) == 7
+    assert facts(Warehouse(spark, root)).count() == 5
+
+
+def test_full_refresh_loads_what_arrived_since(spark, tmp_path):
+    seed = write_seed(spark, str(tmp_path / "seed"))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    refresh(spark, seed, wh)
+    before = {r.sale_key: r for r in facts(wh).collect()}
+    later = EXTRACT + dt.timedelta(days=30)
+    write_feeds(
+        spark,
+        seed,
+        {
+            "customers": [customer(71, dt.date(1990, 5, 20), "gold_apostate", later)],
+            "order_headers": [(9005, 71, 3, dt.date(2024, 3, 1), "completed", at("2024-03-01"))],
+            "order_lines": [line(6, 9005, 503, "3", "8.00", "0", "0", "2024-03-01")],
+            "payments": [(606, 9005, dt.date(2024, 3, 1), D("24.00"), "USD", "blik")],
+        },
+    )
+    second = refresh(spark, seed, wh)
+    after = {r.sale_key: r for r in facts(wh).collect()}
+    added = [r for key, r in after.items() if key not in before]
+    assert {k: r for k, r in after.items() if k in before} == before
+    assert [(r.item_id, r.payment_id, r.revenue, r.customer_valid_from) for r in added] == [(6, 606, D("24.00"), later)]
+    assert added[0].sale_key > max(before)
+    versions = wh.read("dim_customer").where("customer_id = 71").orderBy("valid_from").collect()
+    assert [r.loyalty_tier for r in versions] == ["silver_sinner", "gold_apostate"]
+    assert refresh(spark, seed, wh).run_id == second.run_id
+    assert {r.sale_key: r for r in facts(wh).collect()} == after
