@@ -161,6 +161,9 @@ class Renderer:
                 flow.write(line)
             flow.gap = True
         elif tag in BLOCKS:
+            if tag == "pre" and flow.inline:
+                flow.write("".join(flow.inline).rstrip())
+                flow.inline.clear()
             flow.end_line(tag in SPACED and len(self.lists) < 2)
             if tag in ("ul", "ol") and self.lists:
                 flow.prefix = self.lists.pop()[1]

@@ -60,14 +60,12 @@ class SuffixAutomaton:
 
     def phrases(self, word: str) -> int:
         """Into how many longest known pieces a word falls; an unknown character is a piece of its own."""
-        edges, count, state = self.next, 1, 0
+        edges, count, state = self.next, 0, 0
         for char in word:
             follow = edges[state].get(char)
-            if follow is None:
-                count += state != 0
-                follow = edges[0].get(char, 0)
-                count += follow == 0
-            state = follow
+            if not state or follow is None:
+                count += 1
+            state = edges[0].get(char, 0) if follow is None else follow
         return count
 
 
