@@ -22,6 +22,7 @@ from starmart.llm.components import keep_on_disk
 
 LEVELS = ("domain", "lang", "source")
 RANGES = 4096  # parts of a leaf's order; a leaf's last range is the only one that is sorted
+FEW_LEAVES = 100_000  # rows of about 150 bytes
 MISSING = "(none)"  # branch of documents whose level value is NULL
 
 
@@ -113,9 +114,11 @@ def mix_sources(
     whole = F.col("_mix_start") + F.col("held") <= F.col("budget")
     last = F.max(F.when(whole, F.struct("epoch", F.col("_mix_part").alias("part"))))
     cut = F.min(F.when(~whole, F.struct("epoch", F.col("_mix_part").alias("part"), "_mix_start", "budget")))
-    limits = starts.groupBy(*leaf).agg(last.alias("_mix_last"), cut.alias("_mix_cut"))
+    limits = keep_on_disk(starts.groupBy(*leaf).agg(last.alias("_mix_last"), cut.alias("_mix_cut")))
 
-    # The limits have one row per leaf, so adaptive execution broadcasts them while they are small.
+    # One row per leaf: sent to every task while they are few, so that no text moves; joined by a shuffle beyond.
+    if limits.count() <= FEW_LEAVES:
+        limits = F.broadcast(limits)
     placed = ranged.join(limits, leaf)
     position = F.struct("epoch", F.col("_mix_part").alias("part"))
     inside = placed.where(position <= F.col("_mix_last"))
