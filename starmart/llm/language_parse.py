@@ -116,9 +116,9 @@ def reference_texts(
     counts = usable.groupBy(lang).count()
     piece = F.substring(text, 1, characters).alias("piece")
     order = F.pmod(F.xxhash64(piece), F.lit(1 << 30)) / float(1 << 30)
-    picked = usable.select(F.col(lang).alias("lang"), piece, order.alias("place")).join(
-        counts.select(F.col(lang).alias("lang"), "count"), "lang"
-    )
+    # One row per language; the references of all languages have to fit in every worker anyway.
+    few = F.broadcast(counts.select(F.col(lang).alias("lang"), "count"))
+    picked = usable.select(F.col(lang).alias("lang"), piece, order.alias("place")).join(few, "lang")
     rows = picked.where(F.col("place") * F.col("count") < 2 * documents).groupBy("lang").agg(
         F.slice(F.sort_array(F.collect_set(F.struct("place", "piece"))), 1, documents).alias("rows")
     )
