@@ -9,13 +9,12 @@ no group is ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import money
 from starmart.functions.dates import key_to_date
 from starmart.operators import olap
-from starmart.operators.latest import latest_rows
 from starmart.plans import reports
 from starmart.plans import warehouse as W
 from starmart.schema import LOYALTY_TIERS, PAYMENT_METHODS, SOUL_STATUSES
@@ -200,13 +199,44 @@ RISK_FEATURES = [
 ]
 
 
+def past_outcomes(orders: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Per ``key`` and day on which it placed or ended orders: what was known of its orders before that day.
+
+    Counts the orders placed earlier, and those of them whose outcome had come
+    in by then (an order's outcome counts from its last update).  Orders are
+    summed per day first, so a busy store costs a row per day, not per order.
+    """
+    placed = F.struct(F.col("order_date").alias("day"), F.lit(1).alias("orders"), F.lit(0).alias("closed"), F.lit(0).alias("cancelled"))
+    ended = F.struct(
+        F.greatest("order_date", F.to_date("updated_at")).alias("day"),
+        F.lit(0).alias("orders"),
+        F.col("label").isNotNull().cast("int").alias("closed"),
+        F.coalesce("label", F.lit(0)).alias("cancelled"),
+    )
+    counts = ["orders", "closed", "cancelled"]
+    daily = orders.select(key, F.inline(F.array(placed, ended))).groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in counts])
+    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return daily.select(
+        key, F.col("day").alias("order_date"), *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{prefix}_{c}") for c in counts]
+    )
+
+
+def customer_states(customers: DataFrame) -> DataFrame:
+    """Ban, tier and soul status of each customer with the time they held; the first state also covers earlier times."""
+    w = Window.partitionBy("customer_id").orderBy("extracted_at")
+    return customers.dropDuplicates(["customer_id", "extracted_at"]).select(
+        F.col("customer_id").alias("state_customer"), "is_banned", "loyalty_tier", "soul_status",
+        F.when(F.lag("extracted_at").over(w).isNotNull(), F.col("extracted_at")).alias("state_from"),
+        F.lead("extracted_at").over(w).alias("state_to"),
+    )
+
+
 def order_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per order (latest header) with its features and ``label`` (1 = ended cancelled).
 
-    Customer and store cancellation rates leave the order itself out, so a
-    label never leaks into its own features.  Everything is a per-key
-    aggregate joined back, so a customer or store with very many orders is
-    aggregated partially before any shuffle.
+    Cancellation rates of the customer and the store come from outcomes known
+    before the order's date, and the customer's state is the one held then, so
+    nothing that happened later, the order's own outcome included, is a feature.
     """
     orders = W.current_orders(read_source(spark, source_dir, "order_headers")).where(F.col("order_date").isNotNull())
     lines = read_source(spark, source_dir, "order_lines").dropDuplicates(["item_id"])
@@ -219,38 +249,38 @@ def order_features(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     closed = F.col("status").isin(CLOSED_STATUSES)
     label = (F.col("status") == "cancelled").cast("int")
-    base = orders.withColumn("label", F.when(closed, label)).withColumn("closed", closed.cast("int"))
-    by_customer = base.groupBy("customer_id").agg(
-        F.sum("closed").alias("_c_closed"), F.coalesce(F.sum("label"), F.lit(0)).alias("_c_cancel"), F.count(F.lit(1)).alias("customer_orders")
-    )
-    by_store = base.groupBy("store_id").agg(F.sum("closed").alias("_s_closed"), F.coalesce(F.sum("label"), F.lit(0)).alias("_s_cancel"))
-    customers = latest_rows(read_source(spark, source_dir, "customers"), "customer_id", "extracted_at").select(
-        "customer_id", "is_banned", "loyalty_tier", "soul_status"
+    base = orders.withColumn("label", F.when(closed, label))
+    by_customer = past_outcomes(base, "customer_id", "customer")
+    by_store = past_outcomes(base, "store_id", "store")
+    states = customer_states(read_source(spark, source_dir, "customers"))
+    ordered_at = F.col("order_date").cast("timestamp_ntz")
+    held = (
+        (F.col("customer_id") == F.col("state_customer"))
+        & (F.col("state_from").isNull() | (ordered_at >= F.col("state_from")))
+        & (F.col("state_to").isNull() | (ordered_at < F.col("state_to")))
     )
-    own = F.coalesce(F.col("label"), F.lit(0))
-    own_closed = F.col("closed")
 
-    def rate(cancel: str, closed_n: str):
-        n = F.col(closed_n) - own_closed
-        return F.when(n > 0, (F.col(cancel) - own) / n).otherwise(F.lit(0.0))
+    def rate(prefix: str) -> Column:
+        closed_before = F.col(f"{prefix}_closed")
+        return F.when(closed_before > 0, F.col(f"{prefix}_cancelled") / closed_before).otherwise(F.lit(0.0))
 
     tier_index = F.coalesce(F.array_position(F.array(*[F.lit(t) for t in LOYALTY_TIERS]), F.col("loyalty_tier")), F.lit(0))
     soul_index = F.coalesce(F.array_position(F.array(*[F.lit(s) for s in SOUL_STATUSES]), F.col("soul_status")), F.lit(0))
     return (
         base.join(line_stats, on="order_id", how="left")
         .join(pays, on="order_id", how="left")
-        .join(by_customer, on="customer_id", how="left")
-        .join(by_store, on="store_id", how="left")
-        .join(customers, on="customer_id", how="left")
+        .join(by_customer, on=["customer_id", "order_date"], how="left")
+        .join(by_store, on=["store_id", "order_date"], how="left")
+        .join(states, held, "left")
         .select(
             "order_id", "customer_id", "store_id", "order_date", "status", "label",
             F.coalesce(F.col("lines"), F.lit(0)).cast("double").alias("lines"),
             F.coalesce(F.col("order_value"), F.lit(0.0)).alias("order_value"),
             F.coalesce(F.col("payments"), F.lit(0)).cast("double").alias("payments"),
             F.coalesce(F.col("usable_payments"), F.lit(0)).cast("double").alias("usable_payments"),
-            rate("_c_cancel", "_c_closed").cast("double").alias("customer_cancel_rate"),
-            F.col("customer_orders").cast("double").alias("customer_orders"),
-            rate("_s_cancel", "_s_closed").cast("double").alias("store_cancel_rate"),
+            rate("customer").alias("customer_cancel_rate"),
+            F.coalesce("customer_orders", F.lit(0)).cast("double").alias("customer_orders"),
+            rate("store").alias("store_cancel_rate"),
             F.dayofweek("order_date").cast("double").alias("weekday"),
             F.month("order_date").cast("double").alias("month"),
             F.coalesce(F.col("is_banned"), F.lit(0)).cast("double").alias("is_banned"),

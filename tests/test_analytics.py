@@ -89,6 +89,44 @@ def test_risk_model_learns_held_out_signal(spark):
     assert auc > 0.8
 
 
+def test_past_outcomes_hold_only_what_was_known_before(spark):
+    # Made-up orders of one store: day placed, last update, 1 = cancelled, 0 = sold, NULL = still open.
+    rows = [
+        (1, "2024-01-01", "2024-01-01 09:00:00", 1),
+        (1, "2024-01-02", "2024-01-05 09:00:00", 1),
+        (1, "2024-01-03", "2024-01-03 09:00:00", 0),
+        (1, "2024-01-03", "2024-01-03 10:00:00", None),
+        (1, "2024-01-06", "2024-01-06 09:00:00", 0),
+    ]
+    orders = spark.createDataFrame(rows, "store_id long, order_date string, updated_at string, label int").withColumns(
+        {"order_date": F.to_date("order_date"), "updated_at": F.col("updated_at").cast("timestamp_ntz")}
+    )
+    got = {str(r.order_date): (r.s_orders, r.s_closed, r.s_cancelled) for r in analytics.past_outcomes(orders, "store_id", "s").collect()}
+    assert got["2024-01-01"] == (0, 0, 0)
+    assert got["2024-01-02"] == (1, 1, 1)
+    assert got["2024-01-03"] == (2, 1, 1)  # the second order was cancelled only on the 5th
+    assert got["2024-01-06"] == (4, 3, 2)
+
+
+def test_risk_model_on_later_orders(spark, data_dir):
+    """Fitted on older orders, the model predicts newer ones no worse than their constant past rate would."""
+    folder = f"{data_dir}/sf0.01"
+    features = analytics.order_features(spark, folder).cache()
+    headers = spark.read.parquet(f"{folder}/order_headers.parquet").where("order_date IS NOT NULL")
+    assert features.count() == headers.select("order_id").distinct().count()
+    closed = features.where("label IS NOT NULL")
+    older, newer = closed.where("order_date < '2024-01-01'"), closed.where("order_date >= '2024-01-01'")
+    constant = older.agg(F.avg("label")).first()[0]
+    scored = analytics.cancel_probability(analytics.fit_cancellation_model(older), newer)
+
+    def loss(p):
+        return F.avg(-F.when(F.col("label") == 1, F.log(p)).otherwise(F.log(1 - p)))
+
+    model_loss, constant_loss = scored.agg(loss(F.col("cancel_probability")), loss(F.lit(constant))).first()
+    print(f"log loss on later orders: model {model_loss:.4f}, constant {constant_loss:.4f}")
+    assert model_loss <= constant_loss + 0.01
+
+
 def test_estimated_profile_against_exact(spark, data_dir):
     from starmart.plans import checks
 
