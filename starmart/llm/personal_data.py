@@ -199,16 +199,24 @@ class SpanScorer:
 
     def all_spans(self, text: str) -> list[Span]:
         """Rule spans and accepted proposals, by start and then kind."""
-        kept = rule_spans(text)
-        scored = []
-        for span in proposals(text):
-            if not any(span[0] < end and start < span[1] for start, end, _ in kept):
-                chance = self.probability(features(text, span))
-                if chance >= self.thresholds[span[2]]:
-                    scored.append((-chance, span))
-        taken = []
+        kept, taken, scored = rule_spans(text), [], []
+        covered = bytearray(len(text))  # 1 at each position inside a span, so overlap checks stay linear in long texts
+
+        def free(span: Span) -> bool:
+            return covered.find(1, span[0], span[1]) < 0
+
+        def cover(span: Span) -> None:
+            covered[span[0] : span[1]] = b"\1" * (span[1] - span[0])
+
+        for span in kept:
+            cover(span)
+        for span in filter(free, proposals(text)):
+            chance = self.probability(features(text, span))
+            if chance >= self.thresholds[span[2]]:
+                scored.append((-chance, span))
         for _, span in sorted(scored):
-            if not any(span[0] < end and start < span[1] for start, end, _ in taken):
+            if free(span):
+                cover(span)
                 taken.append(span)
         return sorted(kept + taken, key=lambda s: (s[0], KINDS.index(s[2])))
 
