@@ -36,12 +36,6 @@ def latest_customers(customers: DataFrame) -> DataFrame:
     return latest_rows(customers, "customer_id", "extracted_at")
 
 
-def latest_orders(order_headers: DataFrame) -> DataFrame:
-    """One current row per order with its latest status and the number of distinct rows it had."""
-    distinct_rows = order_headers.distinct()
-    return latest_rows(distinct_rows, "order_id", "updated_at", extra={"updates": F.count(F.lit(1))})
-
-
 def order_lines_once(order_lines: DataFrame) -> DataFrame:
     """One row per item_id: its values as first delivered, with first_loaded_at and deliveries."""
     out = first_rows(order_lines, "item_id", "loaded_at", extra={"deliveries": F.count(F.lit(1))})

@@ -285,3 +285,36 @@ order_days AS (SELECT DISTINCT order_date AS full_date FROM order_headers WHERE
 SELECT {_DAY_COLUMNS}, {_day_flags(False)} FROM cal
 UNION ALL
 SELECT {_DAY_COLUMNS}, {_day_flags(True)} FROM order_days WHERE full_date NOT IN (SELECT full_date FROM cal)"""
+
+
+ORDER_LIFECYCLE = """
+WITH orders AS (
+    SELECT order_id, arg_max(struct_pack(d := order_date, s := status), updated_at) AS latest,
+           min(updated_at) FILTER (WHERE status = 'completed') AS completed_at,
+           min(updated_at) FILTER (WHERE status = 'cancelled') AS cancelled_at,
+           min(updated_at) FILTER (WHERE status = 'returned') AS returned_at
+    FROM order_headers GROUP BY order_id
+),
+paid AS (SELECT order_id, min(payment_date) AS first_payment_date FROM payments GROUP BY order_id),
+arrived AS (
+    SELECT order_id, max(arrived_at) AS lines_arrived_at
+    FROM (SELECT order_id, item_id, min(loaded_at) AS arrived_at FROM order_lines GROUP BY order_id, item_id)
+    GROUP BY order_id
+)
+SELECT order_id, latest.d AS order_date, latest.s AS status, completed_at, cancelled_at, returned_at,
+       first_payment_date, lines_arrived_at, CAST(first_payment_date - latest.d AS INTEGER) AS days_to_payment
+FROM orders LEFT JOIN paid USING (order_id) LEFT JOIN arrived USING (order_id)"""
+
+CUSTOMERS_WITHOUT_INACTIVE = """
+WITH active AS (SELECT DISTINCT customer_id FROM order_headers WHERE order_date >= DATE '2023-01-01'),
+marked AS (
+    SELECT *, CAST(customer_id NOT IN (SELECT customer_id FROM active) AS INTEGER) AS erased
+    FROM (SELECT DISTINCT * FROM customers)
+)
+SELECT customer_id, CASE WHEN erased = 1 AND first_name <> '' THEN 'erased' ELSE first_name END AS first_name,
+       CASE WHEN erased = 1 AND last_name <> '' THEN 'erased' ELSE last_name END AS last_name,
+       CASE WHEN erased = 1 AND email <> '' THEN 'erased-' || customer_id ELSE email END AS email,
+       CASE WHEN erased = 0 THEN birth_date END AS birth_date,
+       CASE WHEN erased = 1 AND city <> '' THEN 'erased' ELSE city END AS city,
+       region, country, soul_status, loyalty_tier, how_found_us, is_banned, extracted_at, erased
+FROM marked"""

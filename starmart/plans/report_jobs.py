@@ -7,125 +7,55 @@ report over the published tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, reports
+from starmart.plans import analytics, buying, reports
 from starmart.plans.warehouse import shared_warehouse
 from starmart.session import new_work_dir
-
-
-def _wh(spark: SparkSession, source_dir: str):
-    return shared_warehouse(spark, source_dir)
-
-
-def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_year(_wh(spark, source_dir))
-
-
-def rollup_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.rollup_time(_wh(spark, source_dir))
-
-
-def rollup_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.rollup_product(_wh(spark, source_dir))
-
-
-def cube_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cube_sales(_wh(spark, source_dir))
-
-
-def grouping_sets_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.grouping_sets_sales(_wh(spark, source_dir))
-
-
-def product_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_ranking(_wh(spark, source_dir))
-
-
-def ytd_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ytd_revenue(_wh(spark, source_dir))
-
-
-def period_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.period_growth(_wh(spark, source_dir))
-
-
-def revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_share(_wh(spark, source_dir))
-
-
-def revenue_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_anomalies(_wh(spark, source_dir))
-
-
-def cube_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.cube_revenue(_wh(spark, source_dir))
-
-
-def sales_by_age_group(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_age_group(_wh(spark, source_dir))
-
-
-def sales_by_calendar_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_calendar_flags(_wh(spark, source_dir))
-
-
-def category_move_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_move_revenue(_wh(spark, source_dir))
-
-
-def store_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.store_ranking(_wh(spark, source_dir))
-
-
-def revenue_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_by_currency(_wh(spark, source_dir))
-
-
-def customer_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_lifetime_revenue(_wh(spark, source_dir))
-
-
-def store_month_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.store_month_anomalies(_wh(spark, source_dir))
-
-
-def sales_by_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_payment_method(_wh(spark, source_dir))
-
-
-def product_margin_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_margin_ranking(_wh(spark, source_dir))
-
-
-def store_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.store_type_mix(_wh(spark, source_dir))
-
-
-def customer_version_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_version_revenue(_wh(spark, source_dir))
+from starmart.sources.store import Warehouse
+
+
+def _job(report: Callable[[Warehouse], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return report(shared_warehouse(spark, source_dir))
+
+    job.__name__, job.__doc__ = report.__name__, report.__doc__
+    return job
+
+
+sales_by_year = _job(reports.sales_by_year)
+rollup_time = _job(reports.rollup_time)
+rollup_product = _job(reports.rollup_product)
+cube_sales = _job(reports.cube_sales)
+grouping_sets_sales = _job(reports.grouping_sets_sales)
+product_ranking = _job(reports.product_ranking)
+ytd_revenue = _job(reports.ytd_revenue)
+period_growth = _job(reports.period_growth)
+revenue_share = _job(reports.revenue_share)
+revenue_anomalies = _job(reports.revenue_anomalies)
+cube_revenue = _job(reports.cube_revenue)
+sales_by_age_group = _job(reports.sales_by_age_group)
+sales_by_calendar_flags = _job(reports.sales_by_calendar_flags)
+category_move_revenue = _job(reports.category_move_revenue)
+store_ranking = _job(reports.store_ranking)
+revenue_by_currency = _job(reports.revenue_by_currency)
+customer_lifetime_revenue = _job(reports.customer_lifetime_revenue)
+store_month_anomalies = _job(reports.store_month_anomalies)
+sales_by_payment_method = _job(reports.sales_by_payment_method)
+product_margin_ranking = _job(reports.product_margin_ranking)
+store_type_mix = _job(reports.store_type_mix)
+customer_version_revenue = _job(reports.customer_version_revenue)
+approx_monthly_buyers = _job(analytics.approx_monthly_buyers)
+approx_line_revenue_quantiles = _job(analytics.approx_line_revenue_quantiles)
+approx_top_products = _job(analytics.approx_top_products)
+customer_segments = _job(analytics.customer_segments)
+monthly_revenue_forecast = _job(analytics.monthly_revenue_forecast)
+customer_retention = _job(buying.customer_retention)
+product_affinity = _job(buying.product_affinity)
 
 
 def report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """All eleven reports, each written as its own table in a new report folder."""
-    return reports.report_suite(_wh(spark, source_dir), new_work_dir(spark, "reports"))
-
-
-def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_monthly_buyers(_wh(spark, source_dir))
-
-
-def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_line_revenue_quantiles(_wh(spark, source_dir))
-
-
-def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_top_products(_wh(spark, source_dir))
-
-
-def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.customer_segments(_wh(spark, source_dir))
-
-
-def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.monthly_revenue_forecast(_wh(spark, source_dir))
+    return reports.report_suite(shared_warehouse(spark, source_dir), new_work_dir(spark, "reports"))

@@ -529,3 +529,56 @@ SELECT c.category_id, CAST(COALESCE(o.own_revenue, 0) AS DECIMAL(24, 2)) AS own_
        CAST(COALESCE(s.subtree_revenue, 0) AS DECIMAL(24, 2)) AS subtree_revenue
 FROM (SELECT DISTINCT category_id FROM categories) c
 LEFT JOIN own o ON o.category_id = c.category_id LEFT JOIN subtree s ON s.category_id = c.category_id"""
+
+
+CUSTOMER_RETENTION = _with(""",
+purchases AS (
+    SELECT customer_id, order_id, revenue,
+           CAST(date_trunc('month', strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month
+    FROM facts
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM purchases GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS buyers, count(DISTINCT order_id) AS orders,
+       CAST(sum(revenue) AS DECIMAL(24, 2)) AS revenue, count(DISTINCT customer_id) / cohort_size AS retention
+FROM purchases JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size""")
+
+PRODUCT_AFFINITY = _with(""",
+baskets AS (SELECT DISTINCT order_id, product_id FROM facts),
+sold AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both
+    FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+    GROUP BY a.product_id, b.product_id
+)
+SELECT product_a, product_b, orders_both, a.orders AS orders_a, b.orders AS orders_b,
+       orders_both * (SELECT count(DISTINCT order_id) FROM facts) / (a.orders * b.orders) AS lift
+FROM pairs JOIN sold a ON a.product_id = product_a JOIN sold b ON b.product_id = product_b""")
+
+PRICE_TO_PROFIT = _with(""",
+sale_days AS (
+    SELECT DISTINCT product_id, date_key, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day FROM facts
+),
+day_prices AS (
+    SELECT s.product_id, s.date_key, p.unit_price AS list_price, p.unit_cost AS day_cost
+    FROM sale_days s JOIN products p ON p.product_id = s.product_id AND p.unit_cost IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY s.product_id, s.date_key
+        ORDER BY CAST(p.extracted_at AS DATE) > s.day,
+                 CASE WHEN CAST(p.extracted_at AS DATE) > s.day THEN epoch_us(p.extracted_at) ELSE -epoch_us(p.extracted_at) END) = 1
+),
+amounts AS (
+    SELECT f.product_id, CAST(f.date_key // 10000 AS INTEGER) AS year, f.revenue,
+           round(CAST(f.quantity AS DECIMAL(38, 3)) * d.list_price, 2) AS list_value,
+           round(CAST(f.quantity AS DECIMAL(38, 3)) * f.unit_price, 2) AS line_value,
+           round(CAST(f.quantity AS DECIMAL(38, 3)) * d.day_cost, 2) AS sale_day_cost
+    FROM facts f JOIN day_prices d ON d.product_id = f.product_id AND d.date_key = f.date_key
+)
+SELECT product_id, year, CAST(sum(list_value) AS DECIMAL(24, 2)) AS list_value,
+       CAST(sum(line_value - list_value) AS DECIMAL(24, 2)) AS price_effect,
+       CAST(sum(revenue - line_value) AS DECIMAL(24, 2)) AS discount_effect,
+       CAST(sum(revenue) AS DECIMAL(24, 2)) AS revenue, CAST(sum(sale_day_cost) AS DECIMAL(24, 2)) AS sale_day_cost,
+       CAST(sum(revenue - sale_day_cost) AS DECIMAL(24, 2)) AS sale_day_profit
+FROM amounts GROUP BY product_id, year""")

@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from starmart.plans import audits, checks, dimensions, feed_sql, report_jobs, sales_sql, warehouse
+from starmart.plans import audits, buying, checks, dimensions, feed_sql, report_jobs, sales_sql, warehouse
 
 TABLES = ["categories", "stores", "products", "customers", "order_headers", "order_lines", "payments"]
 
@@ -73,6 +73,9 @@ MORE_CASES = {
     "scd2_expire": (dimensions.scd2_expire, sales_sql.SCD2_EXPIRE),
     "product_margin_ranking": (report_jobs.product_margin_ranking, sales_sql.PRODUCT_MARGIN_RANKING),
     "store_type_mix": (report_jobs.store_type_mix, sales_sql.STORE_TYPE_MIX),
+    "customer_retention": (report_jobs.customer_retention, sales_sql.CUSTOMER_RETENTION),
+    "product_affinity": (report_jobs.product_affinity, sales_sql.PRODUCT_AFFINITY),
+    "price_to_profit": (buying.price_to_profit, sales_sql.PRICE_TO_PROFIT),
     "customer_version_revenue": (report_jobs.customer_version_revenue, sales_sql.CUSTOMER_VERSION_REVENUE),
 }
 
