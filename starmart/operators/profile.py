@@ -1,22 +1,25 @@
 """Column profiles: rows, NULLs, distinct values, minimum and maximum per column.
 
-One aggregation pass per table computes every column's statistics; the
-minimum and maximum are taken in the column's own type (numbers numerically,
-dates and times chronologically, text by code point) and only then written as
-text.  Exact distinct counts use ``count_distinct``; the estimated profile uses
-HyperLogLog sketches (``hll_sketch_agg``, one compact sketch object per column,
-merged across tasks) and recounts exactly the columns whose estimate is small,
-where an estimate is cheapest to replace.
+One pass per table counts rows and NULLs and takes each column's minimum and
+maximum in its own type (numbers numerically, dates and times chronologically,
+text by code point), written as text afterwards.
+
+Exact distinct counts come from one scan per column that reads that column
+alone, so the shuffle holds its distinct values and no row is copied per
+column.  The estimated profile instead adds a HyperLogLog sketch per column to
+the one pass.  A sketch holds the hashes of its first values one by one, so
+small counts are exact unless two hashes collide (for 100 values, less than
+once in 10,000 columns).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Estimates at or below this are recounted exactly.
-EXACT_BELOW = 200
 # log2 of the HyperLogLog sketch size: 2**14 buckets, about 0.8% standard error.
 HLL_LG_K = 14
 
@@ -28,74 +31,49 @@ def distinct_sketch(c: Column, dtype: T.DataType) -> Column:
     return F.hll_sketch_agg(c, HLL_LG_K)
 
 
-def as_text(c: Column, dtype: T.DataType) -> Column:
-    """A value as text: decimals at their scale, yyyy-MM-dd dates, times without trailing zeros."""
-    return c.cast("string")
-
-
-def _profile_one(name: str, df: DataFrame, exact: bool) -> DataFrame:
+def _column_stats(name: str, df: DataFrame, estimate: bool) -> DataFrame:
+    """Rows, NULLs, minimum and maximum of every column in one pass, with the estimated distinct count if asked for."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
-        aggs += [
-            F.count(c).alias(f"_n{i}"),
-            (F.count_distinct(c) if exact else F.hll_sketch_estimate(distinct_sketch(c, f.dataType))).alias(f"_d{i}"),
-            F.min(c).alias(f"_lo{i}"),
-            F.max(c).alias(f"_hi{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = F.array(
+        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+        if estimate:
+            aggs.append(F.hll_sketch_estimate(distinct_sketch(c, f.dataType)).alias(f"_d{i}"))
+    per_column = F.array(
         *[
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                F.col(f"_d{i}").cast("bigint").alias("distinct_count"),
-                as_text(F.col(f"_lo{i}"), f.dataType).alias("min_value"),
-                as_text(F.col(f"_hi{i}"), f.dataType).alias("max_value"),
+                F.col(f"_lo{i}").cast("string").alias("min_value"),
+                F.col(f"_hi{i}").cast("string").alias("max_value"),
+                *([F.col(f"_d{i}").cast("double").alias("distinct_estimate")] if estimate else []),
             )
             for i, f in enumerate(fields)
         ]
     )
-    return stats.select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), F.explode(rows).alias("_c")).select(
-        "table_name", "_c.column_name", "row_count", "_c.null_count", "_c.distinct_count", "_c.min_value", "_c.max_value"
-    )
+    return df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(per_column))
 
 
-def _exact_small(name: str, df: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact distinct counts of a few low-cardinality columns, via one unpivot and two small aggregates."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns]))
-    vals = df.select(pairs.alias("_p")).select("_p.column_name", "_p.v").where(F.col("v").isNotNull()).distinct()
-    return vals.groupBy("column_name").agg(F.count(F.lit(1)).alias("exact")).withColumn("table_name", F.lit(name))
+def _distinct_counts(name: str, df: DataFrame) -> list[DataFrame]:
+    return [
+        df.agg(F.count_distinct(c).alias("distinct_count")).select(
+            F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "distinct_count"
+        )
+        for c in df.columns
+    ]
 
 
 def profile_tables(tables: dict[str, DataFrame], exact: bool = True) -> DataFrame:
     """One row per table and column with its statistics.
 
     With ``exact=False`` the distinct count is an estimate named
-    ``distinct_estimate`` (a double) and is exact for columns of few values.
+    ``distinct_estimate`` (a double).
     """
-    out = None
-    for name, df in tables.items():
-        p = _profile_one(name, df, exact)
-        out = p if out is None else out.unionByName(p)
+    stats = reduce(DataFrame.unionByName, [_column_stats(n, df, not exact) for n, df in tables.items()])
+    distinct = "distinct_estimate"
     if exact:
-        return out
-    # The profile has one row per column; keep it so the recount does not redo the scan.
-    out = out.checkpoint()
-    small = out.where(F.col("distinct_count") <= EXACT_BELOW).select("table_name", "column_name").collect()
-    recount = None
-    by_table: dict[str, list[str]] = {}
-    for r in small:
-        by_table.setdefault(r.table_name, []).append(r.column_name)
-    for name, cols in by_table.items():
-        e = _exact_small(name, tables[name], cols)
-        recount = e if recount is None else recount.unionByName(e)
-    if recount is not None:
-        out = out.join(recount, on=["table_name", "column_name"], how="left").withColumn(
-            "distinct_count", F.coalesce(F.col("exact"), F.col("distinct_count"))
-        )
-    return out.select(
-        "table_name", "column_name", "row_count", "null_count",
-        F.col("distinct_count").cast("double").alias("distinct_estimate"), "min_value", "max_value",
-    )
+        distinct = "distinct_count"
+        counts = reduce(DataFrame.unionByName, [c for n, df in tables.items() for c in _distinct_counts(n, df)])
+        stats = stats.join(counts, on=["table_name", "column_name"])
+    return stats.select("table_name", "column_name", "row_count", "null_count", distinct, "min_value", "max_value")
