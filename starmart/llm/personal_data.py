@@ -2,11 +2,12 @@
 
 Four kinds have exact rules (e-mail address, IPv4 address, payment card, phone
 number) and are always reported.  For everything without a fixed form, generous
-generators propose spans: any token that mixes digits with other characters, and
-any longer number.  Gradient-boosted trees score each proposal from its format
-and the words before it, and a threshold calibrated per generator on held-out
-examples decides.  Proposals may overlap; the likeliest wins, and none replaces a
-rule's span.
+generators propose spans: any token that mixes digits with other characters, whole
+and cut at each kind of separator; IPv6 addresses; any value that follows a word
+like "password"; and any longer number.  Gradient-boosted trees score each proposal
+from its format and the words before it, and a threshold calibrated per generator
+on held-out examples decides.  Proposals may overlap; the likeliest wins, and none
+replaces a rule's span.
 
 The trees are trained here with Spark ML on examples that this module makes up,
 so training needs no labelled documents and gives the same model everywhere.
@@ -14,6 +15,7 @@ so training needs no labelled documents and gives the same model everywhere.
 
 from __future__ import annotations
 
+import ipaddress
 import math
 import random
 import re
@@ -28,7 +30,8 @@ from pyspark.sql import functions as F
 from starmart.llm.workers import text_function
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "secret", "number")
+PROPOSED_KINDS = ("secret", "password", "number")
+KINDS = (*BASE_KINDS, *PROPOSED_KINDS)
 
 LOCAL_PART = "".join(map(chr, (*range(48, 58), *range(65, 91), *range(97, 123)))) + "._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -41,9 +44,26 @@ DIGITS = re.compile(r"[0-9]+")
 LONG_NUMBER = re.compile(r"(?<!\w)[0-9(](?:[\x20()./-]{0,2}[0-9]){6,}+(?!\w)")
 EDGES = ".,;:!?()[]{}<>\"'"
 
+# A run without white space that holds a digit.  Matches start only where a run does, so the time stays linear.
+CHUNK = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
+# Pieces of a chunk, cut at more and more kinds of separators; "=" at the end of a piece pads it and belongs to it.
+OUTER = r"\s\"'`\\,;&?#|<>(){}\[\]"
+PIECES = (
+    re.compile(rf"[^{OUTER}]+"),
+    re.compile(rf"[^{OUTER}=]+(?:=++(?![^{OUTER}]))?"),
+    re.compile(rf"[^{OUTER}=:@]+(?:=++(?![^{OUTER}]))?"),
+)
+URL_PATH = re.compile(r"(?<=://)[^\s?#\"'<>]+")
+PATH_PART = re.compile(r"[^/]+")
+IPV6 = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f:][0-9A-Fa-f:.]{5,44}+(?!\w)")
+
 # Words before a value that tell what it is.
-SECRET_WORDS = ("password", "passwd", "pwd", "secret", "token", "key", "credential")
+PASSWORD_WORDS = ("password", "passwd", "passwort", "passphrase", "pwd", "kennwort", "contraseña", "mot de passe")
+SECRET_WORDS = (*PASSWORD_WORDS, "secret", "token", "key", "credential")
 CONTACT_WORDS = ("tel", "phone", "call", "mobile", "fax", "ssn", "account", "passport", "iban", "id")
+JOINT = r"[\"'\])]{0,2}\s{0,3}(?:[:=]>?|\b(?:is|ist|est|es)\b)\s{0,3}"
+NAMED_VALUE = re.compile(rf"(?i)(?:{'|'.join(SECRET_WORDS)})s?{JOINT}(?:\"([^\"\n]{{4,400}})\"|'([^'\n]{{4,400}})'|([^{OUTER}]\S*))")
+NAMED = re.compile(rf"({'|'.join(SECRET_WORDS)})s?{JOINT}[\"']?$")
 
 Span = tuple[int, int, str]  # start, end, kind
 
@@ -88,28 +108,70 @@ def rule_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], BASE_KINDS.index(s[2])))
 
 
+def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without punctuation at its ends."""
+    while start < end and text[start] in EDGES:
+        start += 1
+    while end > start and text[end - 1] in EDGES:
+        end -= 1
+    return start, end
+
+
+def is_ipv6(value: str) -> bool:
+    if value.count(":") < 2:
+        return False
+    try:
+        return bool(ipaddress.IPv6Address(value))
+    except ValueError:
+        return False
+
+
+def mixed_values(text: str) -> set[tuple[int, int]]:
+    """Spans of letters and digits in each chunk: the whole chunk, its pieces, path parts of URLs, IPv6 addresses."""
+    found, addresses = set(), set()
+    for chunk in CHUNK.finditer(text):
+        begin, end = chunk.span()
+        spans = {(begin, end)}
+        for pieces in PIECES:
+            spans.update(m.span() for m in pieces.finditer(text, begin, end))
+        for path in URL_PATH.finditer(text, begin, end):
+            spans.update(m.span() for m in PATH_PART.finditer(text, *path.span()))
+        for span in spans:
+            start, stop = trimmed(text, *span)
+            if stop - start >= 10 and DIGITS.search(text, start, stop) and any(map(str.isalpha, text[start:stop])):
+                found.add((start, stop))
+        if text.count(":", begin, end) > 1:
+            for m in IPV6.finditer(text, begin, end):
+                # A single colon at either end is punctuation, a double one belongs to the address.
+                start = m.start() + (m[0][0] == ":" != m[0][1])
+                stop = start + len(text[start : m.end()].rstrip("."))
+                stop -= text[stop - 1] == ":" != text[stop - 2]
+                if is_ipv6(text[start:stop]) and DIGITS.search(text, start, stop):
+                    addresses.add((start, stop))
+    return found | addresses
+
+
+def named_values(text: str) -> set[tuple[int, int]]:
+    """Spans that follow a word for a secret, with or without digits: up to the closing quote, a separator or white space."""
+    lowered, found = text.lower(), set()
+    if not any(word in lowered for word in SECRET_WORDS):
+        return found
+    for m in NAMED_VALUE.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(text[start:end].rstrip(".,;:"))
+            if piece := PIECES[0].match(text, start, end):
+                found.add(piece.span())
+        found.add((start, end))
+    return {(start, end) for start, end in found if end - start >= 4}
+
+
 def proposals(text: str) -> list[Span]:
     """Generous, possibly overlapping spans that may hold other personal data."""
-    found, done = [], 0
-    for m in DIGITS.finditer(text):
-        if m.start() < done:
-            continue
-        start, end = m.span()
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        done = end
-        while start < end and text[start] in EDGES:
-            start += 1
-        while end > start and text[end - 1] in EDGES:
-            end -= 1
-        start = max(start, text.rfind("=", start, end) + 1, text.rfind(":", start, end) + 1)
-        token = text[start:end]
-        if len(token) >= 10 and any(map(str.isalpha, token)):
-            found.append((start, end, "secret"))
-    found += [(*m.span(), "number") for m in LONG_NUMBER.finditer(text)]
-    return found
+    mixed = mixed_values(text)
+    found = [(*span, "secret") for span in sorted(mixed)]
+    found += [(*span, "password") for span in sorted(named_values(text) - mixed)]
+    return found + [(*m.span(), "number") for m in LONG_NUMBER.finditer(text)]
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -119,8 +181,9 @@ def features(text: str, span: Span) -> list[float]:
     n = len(value)
     counts = Counter(value)
     classes = [0 if c.isdigit() else 1 if c.isupper() else 2 if c.isalpha() else 3 for c in value]
+    name = NAMED.search(before)
     return [
-        float(kind == "number"),
+        float(PROPOSED_KINDS.index(kind)),
         float(min(n, 200)),
         classes.count(0) / n,
         classes.count(1) / n,
@@ -131,12 +194,17 @@ def features(text: str, span: Span) -> list[float]:
         float(set(value) <= set("0123456789abcdef")),
         float(any(w in before for w in SECRET_WORDS)),
         float(any(re.search(rf"\b{w}\b", before) for w in CONTACT_WORDS)),
-        float(before.endswith("=")),
+        float(before.rstrip("\"' ").endswith(("=", ":"))),
+        0.0 if not name else 2.0 if name[1] in PASSWORD_WORDS else 1.0,
+        float(sum(c in "\"'`,;&?{}<>=" for c in value.rstrip("="))),
+        float(":" in value or "/" in value),
+        float(is_ipv6(value)),
+        float(text[end : end + 1] in ("=", ":", "@")),
     ]
 
 
-def made_up_examples(count: int, seed: int = 7) -> list[tuple[str, bool]]:
-    """Invented lines with a value at the end, and whether the value is personal or secret."""
+def made_up_examples(count: int, seed: int = 7) -> list[tuple[str, int, int]]:
+    """Invented lines with the span of their personal or secret value, an empty one in harmless lines."""
     rng = random.Random(seed)
 
     def some(chars: str, low: int, high: int) -> str:
@@ -144,15 +212,48 @@ def made_up_examples(count: int, seed: int = 7) -> list[tuple[str, bool]]:
 
     digits, hexes, letters = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
     upper = letters.upper()
+    mark = "\0"  # stands on both sides of the value
+
+    def secret() -> str:
+        return rng.choice(
+            [
+                lambda: some(hexes, 12, 40),
+                lambda: some(letters + upper + digits, 16, 40),
+                lambda: some(letters + upper + digits + "+/", 20, 60) + rng.choice(["", "=", "=="]),
+            ]
+        )()
+
+    def name() -> str:
+        return rng.choice([*SECRET_WORDS, "api_key", "access_token", "client_secret", "db_password"])
+
+    def field() -> str:
+        return rng.choice([f'"{some(letters, 2, 8)}":{some(digits, 1, 6)}', f'"{some(letters, 2, 8)}":"{some(letters, 3, 12)}"'])
+
+    def address() -> str:
+        groups = [some(hexes, 1, 4) for _ in range(8)]
+        cut = rng.randint(1, 6)
+        return rng.choice([":".join(groups), ":".join(groups[:cut]) + "::" + ":".join(groups[cut + 1 :][: rng.randint(1, 3)])])
+
+    def chosen_word() -> str:
+        return rng.choice([some(letters, 5, 14), some(letters + upper, 6, 16), some(letters + upper + "!$%*-_.", 8, 16) + "x"])
+
     personal = [
-        lambda: "AKIA" + some(upper + digits, 16, 16),
-        lambda: "password=" + some(hexes, 12, 24),
-        lambda: rng.choice(["token: ", "secret=", "api_key="]) + some(letters + upper + digits, 16, 40),
-        lambda: rng.choice(["sk-", "ghp_", ""]) + some(letters + upper + digits, 30, 40),
-        lambda: f"call {some(digits, 3, 3)}-{some(digits, 3, 3)}-{some(digits, 4, 4)}",
-        lambda: f"tel 0{some(digits, 2, 4)} {some(digits, 6, 8)}",
-        lambda: f"ssn {some(digits, 3, 3)}-{some(digits, 2, 2)}-{some(digits, 4, 4)}",
-        lambda: "iban DE" + some(digits, 20, 20),
+        lambda: f"{mark}AKIA{some(upper + digits, 16, 16)}{mark}",
+        lambda: f"{name()}{rng.choice(['=', ': ', ' = '])}{mark}{secret()}{mark}",
+        lambda: f'{name()}{rng.choice(["=", ": ", " = "])}"{mark}{secret()}{mark}"',
+        lambda: f'{{{field()},"{name()}":"{mark}{secret()}{mark}",{field()}}}',
+        lambda: f'{{"{name()}":"{mark}{secret()}{mark}",{field()}}}',
+        lambda: f"https://{some(letters, 5, 12)}.example/{some(letters, 3, 9)}?{name()}={mark}{secret()}{mark}&{some(letters, 1, 5)}={some(digits, 1, 4)}",
+        lambda: f"{mark}{rng.choice(['sk-', 'ghp_', ''])}{some(letters + upper + digits, 30, 40)}{mark}",
+        lambda: f"{rng.choice(['', 'ip=', 'from ', '['])}{mark}{address()}{mark}",
+        lambda: f"{rng.choice(PASSWORD_WORDS)}{rng.choice(['=', ': ', ':', ' = '])}{mark}{chosen_word()}{mark}",
+        lambda: f'"{rng.choice(PASSWORD_WORDS)}":"{mark}{chosen_word()}{mark}",{field()}',
+        lambda: f"{name()}{rng.choice(['=', ': ', ' is '])}{mark}{some(letters + upper, 14, 30)}{mark}",
+        lambda: f"{rng.choice(PASSWORD_WORDS)}{rng.choice(['=', ': ', ' is '])}{mark}{some(letters, 3, 10)}{some(digits, 1, 4)}{mark}",
+        lambda: f"call {mark}{some(digits, 3, 3)}-{some(digits, 3, 3)}-{some(digits, 4, 4)}{mark}",
+        lambda: f"tel {mark}0{some(digits, 2, 4)} {some(digits, 6, 8)}{mark}",
+        lambda: f"ssn {mark}{some(digits, 3, 3)}-{some(digits, 2, 2)}-{some(digits, 4, 4)}{mark}",
+        lambda: f"iban {mark}DE{some(digits, 20, 20)}{mark}",
     ]
     harmless = [
         lambda: f"20{some(digits, 2, 2)}-0{some('123456789', 1, 1)}-1{some(digits, 1, 1)} 12:{some('12345', 1, 1)}0",
@@ -162,15 +263,20 @@ def made_up_examples(count: int, seed: int = 7) -> list[tuple[str, bool]]:
         lambda: f"{some(letters, 4, 12)}-{some(letters, 3, 10)}-{some(digits, 1, 4)}",
         lambda: f"{some(letters, 9, 16)}{some(digits, 1, 4)}",
         lambda: f"https://{some(letters, 5, 12)}.example/{some(letters, 3, 9)}/{some(digits, 1, 6)}",
+        lambda: f"https://{some(letters, 5, 12)}.example/{some(letters, 6, 12)}-{some(digits, 1, 4)}?page={some(digits, 1, 3)}&q={some(letters, 8, 14)}{some(digits, 1, 2)}",
+        lambda: f"{{{field()},{field()},{field()}}}",
         lambda: f"v{some(digits, 1, 2)}.{some(digits, 1, 2)}.{some(digits, 1, 2)}-release.{some(digits, 1, 2)}",
         lambda: f"{some(digits, 1, 3)},{some(digits, 3, 3)},{some(digits, 3, 3)}.{some(digits, 2, 2)}",
         lambda: f"{some(digits, 1, 2)}x{some(letters, 8, 14)}",
+        lambda: f"{rng.choice(['key', 'token', 'secret'])}{rng.choice([': ', ' is '])}{some(letters, 2, 10)} {some(letters, 2, 10)}",
+        lambda: f"{rng.choice(PASSWORD_WORDS)} is {some(letters, 2, 10)} {some(letters, 2, 10)}",
     ]
     lines = []
     for i in range(count):
-        filler = " ".join(some(letters, 1, 10) for _ in range(rng.randint(0, 5)))
-        value = rng.choice(personal if i % 2 else harmless)()
-        lines.append((f"{filler} {value}".strip(), bool(i % 2)))
+        filler = "".join(some(letters, 1, 10) + " " for _ in range(rng.randint(0, 5)))
+        before, *value = (filler + rng.choice(personal if i % 2 else harmless)()).split(mark)
+        line = before + "".join(value)
+        lines.append((line, len(before), len(before) + len(value[0]) if value else len(before)))
     return lines
 
 
@@ -225,15 +331,15 @@ class SpanScorer:
 def _trained(_application: str, count: int, precision: float) -> SpanScorer:
     spark = SparkSession.active()
     rows = []
-    for line, personal in made_up_examples(count):
-        last = [s for s in proposals(line) if s[1] == len(line)]
-        rows += [(float(personal), features(line, span), span[2]) for span in last]
+    for line, start, end in made_up_examples(count):
+        # Only the exact value is right, so that the trees prefer it to the proposals that overlap it.
+        rows += [(float(span[:2] == (start, end)), features(line, span), span[2]) for span in proposals(line)]
     train = [r for i, r in enumerate(rows) if i % 3]
     table = spark.createDataFrame([(y, Vectors.dense(x)) for y, x, _ in train], ["label", "features"])
     model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(table.coalesce(1))
     trees = [(w, _nested(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees)]
     scorer = SpanScorer(trees, {})
-    for kind in ("secret", "number"):
+    for kind in PROPOSED_KINDS:
         held_out = sorted(((scorer.probability(x), y) for y, x, k in rows[::3] if k == kind), reverse=True)
         scorer.thresholds[kind] = calibrated_threshold(held_out, precision)
     return scorer
