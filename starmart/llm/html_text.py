@@ -22,7 +22,8 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>",
     re.DOTALL,
 )
-HIDDEN = re.compile(r"(?i)(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
+HIDING_STYLE = re.compile(r"(?i)(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)")
 PRE_LINES = re.compile(r"\r\n?|\n")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,6 +51,16 @@ ENDS = {
 WIDEST_CELL = 40  # characters; longer cells are written in full but don't widen their column
 
 
+def hides_content(tag: str, attributes: str) -> bool:
+    """Whether an element is invisible by its tag, its attribute ``hidden`` or its style."""
+    if tag in INVISIBLE:
+        return True
+    values: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(attributes):
+        values.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")  # of repeated attributes the first counts
+    return "hidden" in values or bool(HIDING_STYLE.search(unescape(values.get("style", "")))) or (tag == "dialog" and "open" not in values)
+
+
 class Flow:
     """Lines of one block context: the page, or a table cell."""
 
@@ -94,7 +105,7 @@ class Renderer:
             if tag == "hr" and not self.hidden:
                 self.flows[-1].end_line(True)
             return
-        hides = tag in INVISIBLE or bool(attributes and HIDDEN.search(attributes)) or (tag == "dialog" and "open" not in attributes)
+        hides = hides_content(tag, attributes)
         self.path.append((tag, hides))
         self.open[tag] += 1
         self.hidden += hides
