@@ -29,6 +29,8 @@ PRE_LINES = re.compile(r"\r\n?|\n")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())  # content up to the end tag isn't markup
 INVISIBLE = frozenset("head title script style template iframe noembed noframes datalist audio video object".split())
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes script style template".split())
+HTML_SPACE = " \t\n\f\r"
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 BLOCKS = SPACED | frozenset(
     "html body address article aside dd details dialog div dt fieldset figcaption footer form header hgroup "
@@ -96,7 +98,14 @@ class Renderer:
         self.tables: list[list[list[list[str]]]] = []  # per open table, rows of cells of lines
         self.lists: list[tuple[int, str]] = []  # number of the next item (0: bullets), prefix around the list
 
+    def end_head(self) -> None:
+        """Close a head that content of the body follows directly: both of its tags and the body's may be left out."""
+        if self.path and self.path[-1][0] == "head":
+            self.close()
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in ENDS:
             self.imply_ends(*ENDS[tag])
         if tag == "br" and not self.hidden:
@@ -182,6 +191,8 @@ class Renderer:
                 flow.prefix = self.lists[-1][1] if self.lists else ""
 
     def text(self, value: str) -> None:
+        if value.strip(HTML_SPACE):
+            self.end_head()
         if self.hidden or not value:
             return
         value = unescape(value) if "&" in value else value
