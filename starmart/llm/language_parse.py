@@ -109,17 +109,20 @@ def reference_texts(
 ) -> tuple[tuple[str, str], ...]:
     """Lower-cased reference text per language from a bounded sample of labelled documents.
 
-    About ``documents`` documents per language, picked by a hash of their text,
-    give up to ``characters`` characters each.  Rows without a label or text don't take part.
+    Up to ``documents`` distinct texts per language, picked by a hash of their text,
+    give up to ``characters`` characters each.  Copies count once, and every language
+    with a text keeps at least one.  Rows without a label or letters don't take part.
     """
-    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = usable.groupBy(lang).count()
     piece = F.substring(text, 1, characters).alias("piece")
+    usable = labelled.where(F.col(lang).isNotNull() & piece.rlike(r"\p{L}"))
     order = F.pmod(F.xxhash64(piece), F.lit(1 << 30)) / float(1 << 30)
+    # An estimate is enough: twice as many texts as needed are drawn.
+    counts = usable.groupBy(lang).agg(F.approx_count_distinct(order).alias("count"), F.min(order).alias("first"))
     # One row per language; the references of all languages have to fit in every worker anyway.
-    few = F.broadcast(counts.select(F.col(lang).alias("lang"), "count"))
+    few = F.broadcast(counts.select(F.col(lang).alias("lang"), "count", "first"))
     picked = usable.select(F.col(lang).alias("lang"), piece, order.alias("place")).join(few, "lang")
-    rows = picked.where(F.col("place") * F.col("count") < 2 * documents).groupBy("lang").agg(
+    drawn = (F.col("place") * F.col("count") < 2 * documents) | (F.col("place") == F.col("first"))
+    rows = picked.where(drawn).groupBy("lang").agg(
         F.slice(F.sort_array(F.collect_set(F.struct("place", "piece"))), 1, documents).alias("rows")
     )
     found = [(r["lang"], " ".join(WORD.findall(" ".join(x["piece"] for x in r["rows"]).lower()))) for r in rows.collect()]

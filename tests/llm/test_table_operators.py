@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import components, impact_search, quality_votes, simhash, source_mix, url_cascade
+from starmart.llm import components, impact_search, language_parse, quality_votes, simhash, source_mix, url_cascade
 
 
 def test_components_equal_union_find(spark):
@@ -129,3 +129,11 @@ def test_shortage_goes_to_siblings_first(spark):
     assert counts[("x", "small")] == 10
     assert counts[("x", "large")] in (92, 93) and counts[("y", None)] in (102, 103)
     assert source_mix.mix_sources(docs.limit(0), F.lit(1), {}, levels=("lang", "source")).count() == 0
+
+
+def test_languages_made_of_copies_keep_their_references(spark):
+    # Invented texts: each language has one text, a thousand times.
+    rows = [(f"l{i}", f"only text {chr(97 + i) * 5}") for i in range(8)]
+    docs = spark.createDataFrame(rows, "lang string, text string").crossJoin(spark.range(1000)).drop("id")
+    docs = docs.unionByName(spark.createDataFrame([("none", "12 34"), (None, "abc")], docs.schema))
+    assert language_parse.reference_texts(docs) == tuple((lang, f" {text} ") for lang, text in rows)
