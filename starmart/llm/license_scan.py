@@ -6,7 +6,8 @@ ends there and occurs in a template.  Phrases are read off directly: a phrase
 ends at a word exactly if it is an end of that run.  Long runs are chained: runs
 that follow each other in the text and in one template, with small gaps, form a
 span, and the share of the template that it covers decides whether the licence
-is reported.
+is reported.  The words that name the licence and its version must be among them,
+and a span inside another one that matches more words is not reported.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import lru_cache
 
 from pyspark.sql import Column
 
-from starmart.llm.license_texts import PHRASES, TEMPLATES
+from starmart.llm.license_texts import NAMES, PHRASES, TEMPLATES
 from starmart.llm.workers import text_function
 
 SHORTEST_RUN = 3  # words; shorter runs don't take part in chains
@@ -44,11 +45,14 @@ class TemplateAutomaton:
     def __init__(self, templates: tuple[tuple[str, str], ...], phrases: tuple[tuple[str, str], ...]):
         self.labels = [label for label, _ in (*templates, *phrases)]
         self.sizes = []
+        self.naming: list[list[int]] = []  # places of the words that a text must share
         self.next, self.link, self.length, self.ends = [{}], [-1], [0], [[]]
         last = 0
-        for number, (_, wording) in enumerate((*templates, *phrases)):
+        for number, (label, wording) in enumerate((*templates, *phrases)):
             words = text_words(wording)
             self.sizes.append(len(words))
+            names = {*text_words(label), *text_words(NAMES)}
+            self.naming.append([place for place, word in enumerate(words) if word in names])
             for place, word in enumerate((*words, number)):
                 last = self._extend(last, word)
                 self.ends[last].append((number, place))
@@ -118,9 +122,12 @@ class TemplateAutomaton:
             runs.append((len(words), size, state))
         return places, runs
 
-    def chains(self, runs: list[tuple[int, int, int]]) -> list[tuple[float, str, int, int]]:
-        """Spans (cover, label, first word, end) of templates, from runs chained in text and template order."""
-        open_chains: dict[int, list[int]] = {}  # template: text start, text end, template end, words covered
+    def chains(self, runs: list[tuple[int, int, int]]) -> list[tuple[float, str, int, int, int, bool]]:
+        """Spans of templates, from runs chained in text and template order.
+
+        Each is (cover, label, first word, end, words covered, whether all naming words are covered).
+        """
+        open_chains: dict[int, list[int]] = {}  # template: text start, text end, template end, words and names covered
         done = []
         for end, size, state in runs:
             nearest: dict[int, list[int]] = defaultdict(list)
@@ -129,20 +136,35 @@ class TemplateAutomaton:
             for template, ends in nearest.items():
                 chain = open_chains.get(template)
                 if chain and end - size - chain[1] <= WIDEST_GAP and (later := [e for e in ends if e > chain[2]]):
-                    chain[3] += min(size, min(later) - chain[2])
-                    chain[1:3] = end, min(later)
+                    covered = min(size, min(later) - chain[2])
+                    chain[1:] = end, min(later), chain[3] + covered, chain[4] + self._names(template, min(later), covered)
                 else:
                     if chain:
                         done.append((template, chain))
-                    open_chains[template] = [end - size, end, min(ends), size]
+                    open_chains[template] = [end - size, end, min(ends), size, self._names(template, min(ends), size)]
         done += open_chains.items()
-        return [(c[3] / self.sizes[t], self.labels[t], c[0], c[1]) for t, c in done]
+        return [(c[3] / self.sizes[t], self.labels[t], c[0], c[1], c[3], c[4] == len(self.naming[t])) for t, c in done]
+
+    def _names(self, template: int, end: int, size: int) -> int:
+        return sum(end - size <= place < end for place in self.naming[template])
+
+    @staticmethod
+    def held(spans: list[tuple[float, str, int, int, int, bool]]) -> list[tuple[str, int, int]]:
+        """Label, first word and end of the spans to report."""
+        kept, widest, most = set(), -1, 0
+        for cover, label, start, end, covered, named in sorted(spans, key=lambda s: (s[2], -s[3], -s[4])):
+            if cover < REPORTED_COVER or not named or (end <= widest and covered < most):
+                continue
+            kept.add((label, start, end))
+            if end >= widest:
+                widest, most = end, covered
+        return sorted(kept, key=lambda s: (s[1], s[0]))
 
     def report(self, text: str) -> tuple:
         words = text_words(text)
         places, runs = self.scan(words)
         spans = self.chains(runs)
-        held = sorted({s for s in spans if s[0] >= REPORTED_COVER}, key=lambda s: (s[2], s[1]))
+        held = self.held(spans)
         base = {label for _, label in places}
         starts = [start for start, _ in places]
         return (
@@ -151,9 +173,9 @@ class TemplateAutomaton:
             min(starts, default=None),
             max(starts, default=None),
             ",".join(sorted(base)),
-            ",".join(sorted(base | {s[1] for s in held})),
+            ",".join(sorted(base | {s[0] for s in held})),
             1.0 if places else min(1.0, max((s[0] for s in spans), default=0.0)),
-            ",".join(f"{label}:{start}:{end}" for _, label, start, end in held),
+            ",".join(f"{label}:{start}:{end}" for label, start, end in held),
         )
 
 
@@ -168,7 +190,7 @@ def license_column(text: Column, templates=TEMPLATES, phrases=PHRASES) -> Column
 
     ``n_base`` counts the places of phrases, ``first_word`` and ``last_word`` are
     their smallest and largest start (NULL without any).  ``labels`` adds the
-    licences whose template is covered; ``spans`` tells where, in words.  ``score``
+    licences whose template is covered, its naming words included; ``spans`` tells where, in words.  ``score``
     is the best cover of a template, 1 for a phrase.  NULL and empty texts have no words and no labels.
     """
     return text_function(lambda value: automaton(templates, phrases).report(value or ""), RESULT)(text)
