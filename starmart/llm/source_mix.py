@@ -53,7 +53,9 @@ def leaf_budgets(
 ) -> DataFrame:
     """``budget`` in tokens for each leaf, a row of ``levels`` and ``tokens``.
 
-    ``weights`` holds a weight per value for each level; a value without one weighs 1.
+    ``weights`` holds a weight per value for each level.  A value that a level's weights
+    leave out weighs 0, so that the listed shares hold: it gets only what the listed
+    values can't supply.  ``MISSING`` names the NULL values.  Without weights all weigh 1.
     """
     capacity = (F.col("tokens") * max_epochs).cast("double")
     budgets = None
@@ -63,7 +65,7 @@ def leaf_budgets(
         weight = F.lit(1.0)
         if given:
             table = F.create_map(*[F.lit(x) for pair in given.items() for x in (pair[0], float(pair[1]))])
-            weight = F.coalesce(F.try_element_at(table, F.col(level)), F.lit(1.0))
+            weight = F.coalesce(F.try_element_at(table, F.col(level)), F.lit(0.0))
         nodes = leaves.groupBy(*parent, level).agg(F.sum(capacity).alias("capacity"))
         nodes = nodes.withColumns({"weight": weight, "child": F.col(level)})
         nodes = nodes.join(budgets, parent) if parent else nodes.withColumn("budget", F.lit(float(total)))

@@ -137,3 +137,16 @@ def test_languages_made_of_copies_keep_their_references(spark):
     docs = spark.createDataFrame(rows, "lang string, text string").crossJoin(spark.range(1000)).drop("id")
     docs = docs.unionByName(spark.createDataFrame([("none", "12 34"), (None, "abc")], docs.schema))
     assert language_parse.reference_texts(docs) == tuple((lang, f" {text} ") for lang, text in rows)
+
+
+def test_listed_shares_hold_beside_unlisted_values(spark):
+    # A third of the documents has no language; the listed ones can fill the budget in two epochs.
+    rows = [(i, ("en", "de", None)[i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string")
+    for weights, expected in (
+        ({"en": 0.55, "de": 0.45}, {"en": 165, "de": 135}),
+        ({"en": 0.5, "de": 0.4, source_mix.MISSING: 0.1}, {"en": 150, "de": 120, None: 30}),
+    ):
+        got = source_mix.mix_sources(docs, F.lit(1), {"lang": weights}, levels=("lang",)).groupBy("lang").count()
+        counts = {r.lang: r["count"] for r in got.collect()}
+        assert counts.keys() == expected.keys() and all(abs(counts[k] - n) <= 1 for k, n in expected.items())
