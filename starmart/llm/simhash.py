@@ -152,10 +152,12 @@ def near_duplicates(
 def one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
     """The documents that stay when each group of near-duplicates keeps its smallest id.
 
-    Rows without an id can't be matched and stay.  Of rows that repeat an id one stays.
+    Rows without an id can't be matched and stay.  Where an id stands on several texts,
+    only those that repeat a smaller id's text go, and one of the others stays.
     """
     groups = near_duplicates(docs, shingle_words, distance)
-    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id", F.col("fingerprint").alias("_print"))
     alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    kept = docs.withColumn("_alone", alone).join(extra, "doc_id", "left_anti")
+    marked = docs.withColumns({"_alone": alone, "_print": fingerprint_column(F.col("text"), shingle_words)})
+    kept = marked.join(extra.distinct(), ["doc_id", "_print"], "left_anti")
     return kept.dropDuplicates(["doc_id", "_alone"]).select(*docs.columns)

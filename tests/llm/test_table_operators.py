@@ -150,3 +150,9 @@ def test_listed_shares_hold_beside_unlisted_values(spark):
         got = source_mix.mix_sources(docs, F.lit(1), {"lang": weights}, levels=("lang",)).groupBy("lang").count()
         counts = {r.lang: r["count"] for r in got.collect()}
         assert counts.keys() == expected.keys() and all(abs(counts[k] - n) <= 1 for k, n in expected.items())
+
+
+def test_a_clashing_id_loses_only_its_copied_text(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("copied", "unique")]
+    docs = spark.createDataFrame([(3, texts[0]), (5, texts[0]), (5, texts[1]), (7, texts[1])], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.one_per_group(docs).collect())) == [(3, texts[0]), (5, texts[1])]
