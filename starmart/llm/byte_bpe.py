@@ -89,6 +89,10 @@ class Codec:
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
+    def encode_and_decode(self, text: str) -> tuple[bytes, bytes]:
+        packed = self.encode(text)
+        return packed, self.decode(packed)
+
 
 @lru_cache(maxsize=2)
 def codec(model: bytes) -> Codec:
@@ -103,6 +107,9 @@ class BpeColumns:
         model = spark.sparkContext.broadcast(build_model(read_ranks(ranks_path)))
         self._encode = text_function(lambda text: codec(model.value).encode(text or ""), "binary")
         self._decode = text_function(lambda ids: codec(model.value).decode(ids or b""), "binary")
+        self._both = text_function(
+            lambda text: codec(model.value).encode_and_decode(text or ""), "token_ids binary, decoded binary"
+        )
 
     def encode(self, text: Column) -> Column:
         """Packed token ids of each whole text."""
@@ -112,6 +119,10 @@ class BpeColumns:
         """The bytes that packed token ids stand for."""
         return self._decode(ids)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """Packed token ids of each whole text and the bytes they decode to; encodes every text once."""
+        return self._both(text)
+
 
 def token_count(ids: Column) -> Column:
     """How many ids a packed column value holds."""
@@ -123,6 +134,7 @@ def encode_and_check(docs: DataFrame, ranks_path: str, text: str = "text") -> Da
 
     Columns of these names in the input are replaced; all others are kept.
     """
-    bpe = BpeColumns(docs.sparkSession, ranks_path)
-    encoded = docs.withColumn("token_ids", bpe.encode(F.col(text)))
-    return encoded.withColumns({"n_tokens": token_count(F.col("token_ids")), "decoded": bpe.decode(F.col("token_ids"))})
+    others = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "decoded")]
+    both = BpeColumns(docs.sparkSession, ranks_path).encode_and_decode(F.col(text)).alias("_coded")
+    coded = docs.select(F.struct(*others).alias("_row"), both).select("_row.*", "_coded.*")
+    return coded.withColumn("n_tokens", token_count(F.col("token_ids")))

@@ -13,11 +13,14 @@ from starmart.llm import (
     impact_search,
     language_parse,
     license_scan,
+    parity_join,
     personal_data,
+    phrases,
     quality_votes,
     simhash,
     source_mix,
     url_cascade,
+    vector_codes,
 )
 from starmart.llm.components import keep_on_disk
 
@@ -126,3 +129,24 @@ def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(read(spark, source_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def phrase_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of each language."""
+    return phrases.collocations(read(spark, source_dir, "documents"))
+
+
+def coded_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight-byte code of every vector, with its error and that of all vectors with its label."""
+    vectors = read(spark, source_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = vector_codes.compress_vectors(vectors, "vec_id", "embedding")
+    coded = keep_on_disk(coded.select("key.*", F.lower(F.hex("code")).alias("code"), "error"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def similar_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return parity_join.similar_documents(read(spark, source_dir, "documents"), shingle_words=3, percent=90)
