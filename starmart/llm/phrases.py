@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -42,45 +43,84 @@ def _words() -> Column:
 
 
 class PhraseTrie:
-    """Counts of phrases, given as tuples of word ids, by prefix."""
-
-    def __init__(self, burst: int = BURST):
-        self.root: dict[int, dict] = {}
-        self.sizes: dict[int, int] = defaultdict(int)  # entries below each first word
-        self.burst = burst
-
-    def add(self, phrase: tuple[int, ...], n: int) -> None:
-        node, rest = self.root.setdefault(phrase[0], {}), phrase[1:]
-        while None in node:
-            node, rest = node[None].setdefault(rest[0], {}), rest[1:]
-        if rest not in node:
-            self.sizes[phrase[0]] += 1
-        node[rest] = node.get(rest, 0) + n
-        if len(node) > self.burst and len(rest) > 1:
-            containers: dict[int, dict] = {}
-            for entry, count in node.items():
-                containers.setdefault(entry[0], {})[entry[1:]] = count
-            node.clear()
-            node[None] = containers
-
-    def __len__(self) -> int:
-        return sum(self.sizes.values())
-
-    def spill(self, keep: int) -> Iterator[tuple[tuple[int, ...], int]]:
-        """Takes out the largest subtrees until at most ``keep`` entries are left."""
-        held = len(self)
-        for word in sorted(self.sizes, key=self.sizes.get, reverse=True):
-            if held <= keep:
-                return
-            held -= self.sizes.pop(word)
-            yield from self._entries(self.root.pop(word), (word,))
+    """Counts of phrases, given as rows of word ids, by prefix.
+
+    A container is a hash table from the packed rest of a phrase to its count.  A
+    branch maps a word to the container or branch of what follows it.
+    """
 
-    def _entries(self, node: dict, prefix: tuple[int, ...]) -> Iterator[tuple[tuple[int, ...], int]]:
-        if None not in node:
-            yield from ((prefix + rest, n) for rest, n in node.items())
+    def __init__(self, words: int, burst: int = BURST):
+        self.words, self.burst = words, burst
+        self.root: Container | Branch = Container()
+        self.held = 0
+
+    def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
+        """Adds distinct phrases."""
+        order = np.lexsort(phrases.T[::-1])
+        self.root = self._add(self.root, phrases[order], counts[order])
+
+    def _add(self, node: Container | Branch, phrases: np.ndarray, counts: np.ndarray) -> Container | Branch:
+        if isinstance(node, Branch):
+            starts = np.flatnonzero(np.diff(phrases[:, 0], prepend=-1))
+            for word, start, end in zip(phrases[starts, 0].tolist(), starts.tolist(), [*starts[1:].tolist(), len(phrases)]):
+                node[word] = self._add(node.get(word) or Container(), phrases[start:end, 1:], counts[start:end])
+            return node
+        before, keys = len(node), _pack(phrases)
+        if node:
+            counts = [n + node.get(key, 0) for key, n in zip(keys, counts.tolist())]
+        else:
+            counts = counts.tolist()
+        node.update(zip(keys, counts))
+        self.held += len(node) - before
+        if len(node) <= self.burst or phrases.shape[1] == 1:
+            return node
+        self.held -= len(node)
+        phrases, counts = _unpack(node, phrases.shape[1])
+        order = np.lexsort(phrases.T[::-1])
+        return self._add(Branch(), phrases[order], counts[order])
+
+    def spill(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Takes out the largest subtrees until at most ``keep`` entries are left; yields phrases and counts."""
+        if isinstance(self.root, Container):
+            if self.held > keep:
+                yield from self._entries(self.root, [])
+                self.root, self.held = Container(), 0
             return
-        for word, below in node[None].items():
-            yield from self._entries(below, (*prefix, word))
+        sizes = {word: _size(below) for word, below in self.root.items()}
+        for word in sorted(sizes, key=sizes.get, reverse=True):
+            if self.held <= keep:
+                return
+            self.held -= sizes[word]
+            yield from self._entries(self.root.pop(word), [word])
+
+    def _entries(self, node: Container | Branch, prefix: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if isinstance(node, Branch):
+            for word, below in node.items():
+                yield from self._entries(below, [*prefix, word])
+        elif node:
+            rest, counts = _unpack(node, self.words - len(prefix))
+            yield np.concatenate([np.tile(np.array(prefix, np.int64), (len(rest), 1)), rest], axis=1), counts
+
+
+class Container(dict):
+    pass
+
+
+class Branch(dict):
+    pass
+
+
+def _size(node: Container | Branch) -> int:
+    return len(node) if isinstance(node, Container) else sum(map(_size, node.values()))
+
+
+def _pack(phrases: np.ndarray) -> list[bytes]:
+    return np.ascontiguousarray(phrases, "<u4").view(f"V{4 * phrases.shape[1]}").ravel().tolist()
+
+
+def _unpack(container: Container, words: int) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(b"".join(container), "<u4").reshape(-1, words).astype(np.int64)
+    return ids, np.fromiter(container.values(), np.int64, len(container))
 
 
 class Vocabulary(dict):
@@ -143,15 +183,17 @@ def _windows(ids: np.ndarray, hashes: np.ndarray, lang: str, words: int, frequen
 
 def _count(words: int, frequent: Broadcast | None, held: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, tries = Vocabulary(), defaultdict(PhraseTrie)
+        vocabulary, tries = Vocabulary(), defaultdict(lambda: PhraseTrie(words))
 
         def spilled(keep: int) -> Iterator[pa.RecordBatch]:
+            spelled = pa.array(vocabulary.words, pa.binary())
             for lang, trie in tries.items():
-                run = sorted((b" ".join([vocabulary.words[i] for i in phrase]), n) for phrase, n in trie.spill(keep))
-                for start in range(0, len(run), 50_000):
-                    phrases, counts = zip(*run[start : start + 50_000])
-                    columns = [pa.array([lang] * len(phrases)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+                runs = list(trie.spill(keep))
+                if runs:
+                    phrases, counts = map(np.concatenate, zip(*runs))
+                    joined = pc.binary_join_element_wise(*[spelled.take(pa.array(ids)) for ids in phrases.T], b" ")
+                    run = pa.table({"lang": pa.repeat(lang, len(counts)), "phrase": joined.cast(pa.string()), "n": counts})
+                    yield from run.sort_by("phrase").to_batches(max_chunksize=50_000)
 
         for batch in batches:
             tokens: dict[str, list[int]] = defaultdict(list)
@@ -164,12 +206,11 @@ def _count(words: int, frequent: Broadcast | None, held: int):
                 starts, codes = _windows(ids, hashes, lang, words, frequent.value if frequent else None)
                 _, first, counts = np.unique(codes, return_index=True, return_counts=True)
                 phrases = np.stack([ids[starts[first] + i] for i in range(words)], axis=1)
-                for phrase, n in zip(map(tuple, phrases.tolist()), counts.tolist()):
-                    tries[lang].add(phrase, n)
+                tries[lang].add(phrases, counts)
             if len(vocabulary) > held:
                 yield from spilled(0)
                 vocabulary = Vocabulary()
-            elif sum(map(len, tries.values())) > held:
+            elif sum(trie.held for trie in tries.values()) > held:
                 yield from spilled(held // (2 * len(tries)))
         yield from spilled(0)
 

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from starmart.llm import phrases
 
 TO_LOWER = {c: c + 32 for c in range(65, 91)}
@@ -55,10 +57,13 @@ def test_counts_survive_spills(spark):
 
 
 def test_trie_bursts_and_spills_whole_subtrees():
-    trie = phrases.PhraseTrie(burst=3)
-    entries = [(a, b, c) for a in (1, 2) for b in range(4) for c in range(a)]
-    for entry in entries + entries:
-        trie.add(entry, 1)
-    assert len(trie) == len(entries) and None in trie.root[1]
-    assert {p[0] for p, _ in trie.spill(keep=4)} == {2}
-    assert sorted(trie.spill(keep=0)) == [((1, b, 0), 2) for b in range(4)]
+    trie = phrases.PhraseTrie(words=3, burst=3)
+    entries = np.array([(a, b, c) for a in (1, 2) for b in range(4) for c in range(a * a)])
+    for part in (entries[:5], entries[5:], entries):
+        trie.add(part, np.ones(len(part), np.int64))
+    assert trie.held == len(entries) == 20
+    assert isinstance(trie.root, phrases.Branch) and isinstance(trie.root[2], phrases.Branch)
+    large = np.concatenate([part for part, _ in trie.spill(keep=4)])
+    assert sorted(map(tuple, large.tolist())) == [(2, b, c) for b in range(4) for c in range(4)]
+    small = [(tuple(phrase), n) for part, counts in trie.spill(keep=0) for phrase, n in zip(part.tolist(), counts.tolist())]
+    assert sorted(small) == [((1, b, 0), 2) for b in range(4)] and trie.held == 0
