@@ -34,7 +34,8 @@ from starmart.llm.workers import share_package, text_function
 
 UPPER_TO_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BLOCK = 256  # sketches compared at once on either side
-PARTNERS_PER_TASK_KEY = 1000  # a text with more partners is copied to several tasks
+PARTNERS_PER_COPY = 1000  # a set with more partners is copied, so that several tasks compare it
+SENT_IDS = 1_000_000  # ids sent to all tasks at most, 8 MB
 
 SKETCH = "size long, same binary, bands array<struct<band: int, words: array<long>>>"
 
@@ -89,34 +90,37 @@ def sketch_column(text: Column, shingle_words: int, percent: int) -> Column:
     return text_function(sketch, SKETCH)(text)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose sets are similar, by counting their common shingles."""
+def _rows_of(table: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose ``doc_id`` is in ``nodes``, named ``node``.
+
+    A list of at most a few MB is sent to all tasks, so that only the rows found are shuffled later.
+    """
+    wanted = keep_on_disk(nodes.select(F.col("node").alias("doc_id")).distinct())
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
+    return table.join(wanted, "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Those of the distinct pairs (a, b) of documents whose sets are similar, by counting their common shingles."""
     pairs = keep_on_disk(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
     hashes = text_function(lambda value: shingle_hashes(value, shingle_words).tobytes(), "binary")
-    digest = text_function(xxhash.xxh3_128_digest, "binary")
-    sets = docs.join(wanted, docs["doc_id"] == wanted["node"]).select("node", "same", hashes("text").alias("hashes"))
-    # An id that stands on several texts has several sets; the digest tells the right one.
-    sets = keep_on_disk(sets.where(digest("hashes") == F.col("same")).select("node", "hashes").dropDuplicates(["node"]))
+    texts = _rows_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    sets = keep_on_disk(texts.select("node", hashes("text").alias("hashes")).distinct())
 
     def similar(a: bytes, b: bytes) -> bool:
         a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
         both = len(a) + len(b) - len(np.union1d(a, b))
         return 100 * both >= percent * (len(a) + len(b) - both)
 
-    copies = pairs.groupBy("a").agg(F.ceil(F.count("*") / F.lit(PARTNERS_PER_TASK_KEY)).cast("int").alias("copies"))
+    copies = pairs.groupBy("a").agg(F.ceil(F.count("*") / F.lit(PARTNERS_PER_COPY)).cast("int").alias("copies"))
     dealt = pairs.join(copies, "a").withColumn("copy", F.pmod(F.xxhash64("b"), F.col("copies")).cast("int"))
     left = sets.join(copies, sets["node"] == copies["a"]).select(
         "a", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("hashes").alias("of_a")
     )
     right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b"))
-    return dealt.join(right, "b").join(left, ["a", "copy"]).where(text_function(similar, "boolean")("of_a", "of_b")).select("a", "b")
-
-
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members with the component of their node as ``label``."""
-    roots = connected_components(links)
-    return members.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
+    both = dealt.join(right, "b").join(left, ["a", "copy"])
+    return both.where(text_function(similar, "boolean")("of_a", "of_b")).select("a", "b")
 
 
 def _close_sketches(percent: int):
@@ -138,40 +142,43 @@ def _close_sketches(percent: int):
     return run
 
 
-def similar_links(docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _similar_links(docs: DataFrame, found: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all nodes with similar sets.
 
-    ``nodes`` has distinct sets as ``node`` (an id of ``docs``), ``same``, ``size`` and ``bands``.
+    ``found`` has the sketches of all ``docs``, ``nodes`` the ``node`` and ``size`` of each ``doc_id``.
     """
     share_package(docs.sparkSession)
-    words = nodes.select("node", "size", F.explode("bands").alias("b")).select("node", "size", "b.band", F.posexplode("b.words"))
-    met = words.select("node", "size", "band", F.xxhash64("band", "pos", "col").alias("place"))
+    words = found.select("doc_id", F.inline("bands")).select("doc_id", "band", F.posexplode("words"))
+    placed = words.select("doc_id", "band", F.xxhash64("band", "pos", "col").alias("place"))
+    visited = placed.groupBy("place").agg(F.count("*").alias("visits")).where("visits > 1").select("place")
+    met = placed.join(visited, "place").join(nodes, "doc_id").select("place", "band", "node", "size").distinct()
+    met = keep_on_disk(met)
     crowd = met.groupBy("place").agg(F.count("*").alias("crowd")).where("crowd > 1")
     met = keep_on_disk(met.join(crowd, "place"))
 
     known = met.groupBy("node").agg(F.sum("crowd").alias("known"))
     hub = F.max(F.struct("known", "node", "size")).alias("hub")
-    hubs = keep_on_disk(met.join(known, "node").groupBy("place").agg(hub).select("place", "hub.*").drop("known"))
+    hubs = keep_on_disk(met.join(known, "node").groupBy("place").agg(hub).select("place", "hub.node", "hub.size"))
     alike = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
     around = met.join(hubs.toDF("place", "hub", "hub_size"), "place").where(alike & (F.col("node") != F.col("hub")))
     pairs = around.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    ids = nodes.select("node", "same")
-    links = keep_on_disk(_verified(pairs, docs, ids, shingle_words, percent))
+    links = keep_on_disk(_verified(pairs, docs, shingle_words, percent))
 
     # Left to compare: members other than the hub whose place still holds several components.
-    rest = _labelled(met.where("crowd > 2").join(hubs.select("place", "node"), ["place", "node"], "left_anti"), links)
-    rest = keep_on_disk(rest.select("place", "band", "node", "label", "size"))
+    rest = met.where("crowd > 2").join(hubs.select("place", "node"), ["place", "node"], "left_anti")
+    rest = rest.join(connected_components(links), "node", "left").withColumn("label", F.coalesce("root", "node"))
+    rest = keep_on_disk(rest.select("place", "band", "node", "size", "label"))
     mixed = rest.groupBy("place").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("members"))
     mixed = mixed.where("low < high").select("place", F.ceil(F.col("members") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    sketches = nodes.select("node", F.explode("bands").alias("b")).select("node", "b.*")
-    dealt = rest.join(mixed, "place").join(sketches, ["node", "band"])
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    rest = keep_on_disk(rest.join(mixed, "place"))
+    sketches = _rows_of(found.select("doc_id", "bands"), rest).select("node", F.inline("bands"))
+    dealt = rest.join(sketches, ["node", "band"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     members = F.collect_list(F.struct("node", "label", "size", "words")).alias("members")
-    blocks = keep_on_disk(dealt.groupBy("place", "blocks", "block").agg(members))
+    blocks = keep_on_disk(dealt.groupBy("place", "block").agg(members))
     others = blocks.select("place", F.col("block").alias("other"), F.col("members").alias("others"))
     both = blocks.join(others, "place").where("block <= other").select("members", "others")
     close = both.mapInArrow(_close_sketches(percent), "a long, b long").distinct()
-    return links.unionByName(_verified(close, docs, ids, shingle_words, percent))
+    return links.unionByName(_verified(close, docs, shingle_words, percent))
 
 
 def similar_documents(
@@ -182,18 +189,21 @@ def similar_documents(
     Two documents are linked when their sets of word shingles have at least
     ``percent`` percent of their union in common; the component id is the smallest
     document id reachable over links.  Texts that are NULL or have no word are
-    linked with nothing.  Rows that repeat an id are all returned, and the id links
-    their texts if it is the smallest of both; a row without an id links nothing
-    and gets a NULL component.
+    linked with nothing.  Rows that repeat an id are all returned, and an id that
+    stands on several texts links them.  A row without an id links nothing and gets
+    a NULL component.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = docs.select("doc_id", sketch_column(F.col("text"), shingle_words, percent).alias("s"))
     found = keep_on_disk(found.select("doc_id", "s.*"))
-    sets = found.where("size > 0 AND doc_id IS NOT NULL")
+    sets = found.where("size > 0 AND doc_id IS NOT NULL").select("doc_id", "same", "size")
     smallest = sets.groupBy("same").agg(F.min("doc_id").alias("node"))
-    nodes = sets.join(smallest.withColumnRenamed("node", "doc_id"), ["same", "doc_id"]).dropDuplicates(["same"])
-    nodes = keep_on_disk(nodes.withColumnRenamed("doc_id", "node"))
-    roots = connected_components(similar_links(docs, nodes, shingle_words, percent))
-    of_set = smallest.join(roots, "node", "left").select("same", F.coalesce("root", "node").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("doc_id")))
-    return found.join(of_set, "same", "left").select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))
+    nodes = keep_on_disk(sets.join(smallest, "same").select("doc_id", "node", "size").distinct())
+    several = nodes.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1")
+    own = nodes.join(several, "doc_id").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    links = _similar_links(docs, found.where("size > 0"), nodes, shingle_words, percent).unionByName(own)
+    roots = connected_components(links)
+    of_document = nodes.join(roots, "node", "left").groupBy("doc_id").agg(F.min(F.coalesce("root", "node")).alias("component"))
+    return found.join(of_document, "doc_id", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+    )

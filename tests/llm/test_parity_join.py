@@ -70,10 +70,10 @@ def test_blocks_give_close_pairs_of_different_components():
 
 
 def test_rows_without_or_with_repeated_ids(spark):
-    rows = [(1, "a b c d"), (1, "e f g h"), (2, "e f g h"), (None, "a b c d"), (3, "x"), (3, "x")]
+    rows = [(1, "a b c d"), (2, "e f g h"), (5, "a b c d"), (5, "e f g h"), (None, "a b c d"), (3, "x"), (3, "x"), (3, "")]
     found = parity_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
     assert sorted(map(tuple, found.collect()), key=str) == sorted(
-        [(1, 2, 1), (1, 2, 1), (2, 2, 1), (None, 2, None), (3, 1, 3), (3, 1, 3)], key=str
+        [(1, 2, 1), (2, 2, 1), (5, 2, 1), (5, 2, 1), (None, 2, None), (3, 1, 3), (3, 1, 3), (3, 0, 3)], key=str
     )
     assert parity_join.similar_documents(found.selectExpr("doc_id", "'' AS text").limit(0)).count() == 0
 
