@@ -11,10 +11,11 @@ words by hash, so that similar texts have at least one word in common.  Texts
 meet where a word is equal; the number of words is fixed per size band, and a
 text also takes part in the band below if a smaller partner may stand there.
 
-Texts that meet are compared in two steps, so that large groups of near copies
-don't give all their pairs.  First each text meets only the most connected text
-of its group.  Where texts of different components are left, whole sketches
-are compared in blocks, and the pairs that may still be similar are verified.
+Texts that meet are compared by their whole sketches, and those still close by
+their sets.  This takes two steps, so that large groups of near copies don't give
+all their pairs.  First each text is compared only with the most connected text it
+meets.  Then, where texts of different components are left, all sketches are
+compared in blocks.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def band_starts(percent: int) -> list[int]:
     """Smallest set size of each band; smaller sets than the first are only similar if equal."""
     starts = [-(-percent // (100 - percent))]
     while starts[-1] < 2**40:
-        starts.append(max(starts[-1] + 1, starts[-1] * 3 // 2, (starts[-1] - 1) * 100 // percent + 1))
+        starts.append(max(starts[-1] + 1, starts[-1] * 5 // 4, (starts[-1] - 1) * 100 // percent + 1))
     return starts
 
 
@@ -101,26 +102,42 @@ def _rows_of(table: DataFrame, nodes: DataFrame) -> DataFrame:
     return table.join(wanted, "doc_id", "left_semi").withColumnRenamed("doc_id", "node")
 
 
+def _with_both(pairs: DataFrame, table: DataFrame, also: list[str]) -> DataFrame:
+    """Pairs (a, b) with ``of_a`` and ``of_b``, the ``value`` of either node; ``also`` must be equal too.
+
+    A node with many partners is copied, so that several tasks take its pairs.
+    """
+    copies = pairs.groupBy("a").agg(F.ceil(F.count("*") / F.lit(PARTNERS_PER_COPY)).cast("int").alias("copies"))
+    dealt = pairs.join(copies, "a").withColumn("copy", F.pmod(F.xxhash64("b"), F.col("copies")).cast("int"))
+    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+    left = table.withColumnRenamed("node", "a").join(copies, "a").select("a", *also, copy, F.col("value").alias("of_a"))
+    right = table.select(F.col("node").alias("b"), *also, F.col("value").alias("of_b"))
+    return dealt.join(right, ["b", *also]).join(left, ["a", "copy", *also])
+
+
+def _close_pairs(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b, band, smaller) whose sketches differ in no more bits than similar sets may."""
+    pairs = keep_on_disk(pairs)
+    table = _rows_of(found.select("doc_id", "bands"), pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    both = _with_both(pairs, table.select("node", F.inline("bands")).withColumnRenamed("words", "value"), ["band"])
+    flipped = F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
+    return both.where(apart * percent <= F.col("smaller") * (100 - percent)).select("a", "b").distinct()
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) of documents whose sets are similar, by counting their common shingles."""
     pairs = keep_on_disk(pairs)
     hashes = text_function(lambda value: shingle_hashes(value, shingle_words).tobytes(), "binary")
     texts = _rows_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")))
-    sets = keep_on_disk(texts.select("node", hashes("text").alias("hashes")).distinct())
+    sets = keep_on_disk(texts.select("node", hashes("text").alias("value")).distinct())
 
     def similar(a: bytes, b: bytes) -> bool:
         a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
         both = len(a) + len(b) - len(np.union1d(a, b))
         return 100 * both >= percent * (len(a) + len(b) - both)
 
-    copies = pairs.groupBy("a").agg(F.ceil(F.count("*") / F.lit(PARTNERS_PER_COPY)).cast("int").alias("copies"))
-    dealt = pairs.join(copies, "a").withColumn("copy", F.pmod(F.xxhash64("b"), F.col("copies")).cast("int"))
-    left = sets.join(copies, sets["node"] == copies["a"]).select(
-        "a", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.col("hashes").alias("of_a")
-    )
-    right = sets.select(F.col("node").alias("b"), F.col("hashes").alias("of_b"))
-    both = dealt.join(right, "b").join(left, ["a", "copy"])
-    return both.where(text_function(similar, "boolean")("of_a", "of_b")).select("a", "b")
+    return _with_both(pairs, sets, []).where(text_function(similar, "boolean")("of_a", "of_b")).select("a", "b")
 
 
 def _close_sketches(percent: int):
@@ -159,10 +176,11 @@ def _similar_links(docs: DataFrame, found: DataFrame, nodes: DataFrame, shingle_
     known = met.groupBy("node").agg(F.sum("crowd").alias("known"))
     hub = F.max(F.struct("known", "node", "size")).alias("hub")
     hubs = keep_on_disk(met.join(known, "node").groupBy("place").agg(hub).select("place", "hub.node", "hub.size"))
-    alike = F.least("size", "hub_size") * 100 >= F.greatest("size", "hub_size") * percent
+    smaller = F.least("size", "hub_size")
+    alike = smaller * 100 >= F.greatest("size", "hub_size") * percent
     around = met.join(hubs.toDF("place", "hub", "hub_size"), "place").where(alike & (F.col("node") != F.col("hub")))
-    pairs = around.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = keep_on_disk(_verified(pairs, docs, shingle_words, percent))
+    pairs = around.select(F.col("hub").alias("a"), F.col("node").alias("b"), "band", smaller.alias("smaller")).distinct()
+    links = keep_on_disk(_verified(_close_pairs(pairs, found, percent), docs, shingle_words, percent))
 
     # Left to compare: members other than the hub whose place still holds several components.
     rest = met.where("crowd > 2").join(hubs.select("place", "node"), ["place", "node"], "left_anti")
