@@ -12,6 +12,7 @@ nothing visible, so a restart simply runs it again, and a refresh whose
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -27,7 +28,7 @@ from starmart.operators.latest import latest_rows, order_lines_once
 from starmart.operators.scd import insert_missing, lookup_version, scd1, scd2, scd3
 from starmart.schema import CUSTOMER_VERSION_DEFAULTS, PAYMENT_METHOD_DICTIONARY, SOURCES
 from starmart.session import new_work_dir
-from starmart.sources.raw import read_source, seen_before
+from starmart.sources.raw import read_source, table_path
 from starmart.sources.store import Commit, Warehouse
 
 STORE_ATTRIBUTES = ["name", "dimension", "access_method", "store_type", "danger_rating", "manager_name", "manager_species"]
@@ -117,6 +118,26 @@ def load_customers(target: DataFrame | None, customers: DataFrame, base: int, in
     )
 
 
+def with_known_keys(new: DataFrame, old: DataFrame | None, entity: str, key_column: str) -> DataFrame:
+    """A dimension built anew, with the surrogate keys that its rows had before.
+
+    A version of a customer takes the key of the old version that began within
+    it, so that facts find their version again when a late extract moves its start.
+    """
+    if old is None:
+        return new
+    known = old.select(entity, F.col(key_column).alias("_old_key"), *(["valid_from"] if "valid_from" in old.columns else []))
+    if "valid_from" not in old.columns:
+        both = new.join(known, entity, "left")
+    else:
+        ends = F.col("valid_to") + F.make_dt_interval(F.lit(1))
+        spans = new.select(entity, F.col("valid_from").alias("_from"), ends.alias("_end")).join(known, entity)
+        inside = spans.where((F.col("valid_from") >= F.col("_from")) & (F.col("valid_from") < F.col("_end")))
+        first = inside.groupBy(entity, "_from").agg(F.min_by("_old_key", "valid_from").alias("_old_key"))
+        both = new.join(first.withColumnRenamed("_from", "valid_from"), [entity, "valid_from"], "left")
+    return both.withColumn(key_column, F.coalesce("_old_key", key_column)).select(*new.columns)
+
+
 # -- facts -------------------------------------------------------------------
 
 def current_orders(order_headers: DataFrame) -> DataFrame:
@@ -249,27 +270,43 @@ def _stamp(name: str) -> Column:
     return F.col(column) if column else F.lit(None).cast("timestamp_ntz")
 
 
-def _arrived(seen: DataFrame, name: str, last: Commit | None) -> DataFrame:
-    """Rows that the last refresh did not see: stamped at or after its cut, or later than anything it saw.
+def feed_files(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the names, sizes and times of all feed files; lists folders but reads no file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(source_dir, n) for n in SOURCES])
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return str(files.agg(F.count("*"), digest).first())
+
+
+@dataclass
+class Arrivals:
+    """What a refresh sees of the feeds, and which part of it is new."""
+
+    seen: dict[str, DataFrame]
+    new: dict[str, DataFrame]  # rows stamped later than all seen before
+    late: set[str]  # feeds that also brought rows stamped earlier
+    extent: dict[str, list]  # rows seen and newest stamp per feed
 
-    Categories carry no stamp: the first refresh sees them all as new, later
-    ones see none as new (dimension loads read the whole category table).
+
+def arrivals(feeds: dict[str, DataFrame], as_of, last: Commit | None) -> Arrivals:
+    """Compares the feeds with what the last refresh saw, in one job.
+
+    What was seen once stays seen, whatever ``as_of`` says later.  A feed has late
+    rows if it now holds more rows up to the newest stamp seen than it did then.
     """
-    if last is None:
-        return seen
-    if last.as_of is not None:
-        return seen.where(_stamp(name) >= F.lit(last.as_of).cast("timestamp_ntz"))
-    newest = last.seen.get(name, [0, None])[1]
-    return seen if newest is None and name != "categories" else seen.where(_stamp(name) > F.lit(newest).cast("timestamp_ntz"))
-
-
-def feed_extent(feeds: dict[str, DataFrame]) -> dict[str, list]:
-    """Rows and newest stamp of every feed, in one job: tells whether anything arrived since."""
-    parts = [
-        df.agg(F.count("*").alias("rows"), F.max(_stamp(name)).cast("string").alias("newest")).select(F.lit(name).alias("feed"), "*")
-        for name, df in feeds.items()
-    ]
-    return {r.feed: [r.rows, r.newest] for r in reduce(DataFrame.unionByName, parts).collect()}
+    seen, new, extents = {}, {}, []
+    for name, df in feeds.items():
+        rows, newest = last.seen.get(name, (0, None)) if last else (0, None)
+        before = F.coalesce(_stamp(name) <= F.lit(newest).cast("timestamp_ntz"), F.lit(newest is None and rows > 0))
+        timeless = as_of is None or name == "categories"
+        cut = F.lit(True) if timeless else _stamp(name) < F.lit(as_of).cast("timestamp_ntz")
+        seen[name] = df.where(cut | before)
+        new[name] = seen[name].where(~before)
+        extents.append(seen[name].agg(
+            F.lit(name).alias("feed"), F.count("*").alias("rows"), F.max(_stamp(name)).cast("string").alias("newest"),
+            (F.count_if(before) != rows).alias("late"),
+        ))
+    found = reduce(DataFrame.unionByName, extents).collect()
+    return Arrivals(seen, new, {r.feed for r in found if r.late}, {r.feed: [r.rows, r.newest] for r in found})
 
 
 def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -347,31 +384,31 @@ def refresh(
 ) -> Commit:
     """Run one warehouse refresh as of ``as_of`` (``None`` sees every row) and publish it.
 
-    ``sources`` may hold the typed feeds already read (see :func:`read_feeds`),
-    so a series of refreshes plans the reads once.  ``validate_sources=False``
-    skips the report of source rule violations (fact rules still quarantine).
+    ``sources`` may hold the typed feeds already read (see :func:`read_feeds`).
+    ``validate_sources=False`` skips the report of source rule violations (fact
+    rules still quarantine).
+
+    Steps: compare the feeds with what was seen before; check the new extracts;
+    load the dimensions that have new rows and write them as new snapshots (in
+    parallel); record source rule violations while loading the facts of lines
+    not loaded yet (facts and quarantined lines in one pass); check the facts'
+    keys against every dimension; commit.  Nothing is visible before the commit.
 
-    Steps: check the new extracts; load the dimensions that have new rows and
-    write them as new snapshots (in parallel); check their keys; record source
-    rule violations while loading the facts of lines not loaded yet (facts and
-    quarantined lines in one pass); check the facts' keys against every
-    dimension; commit.  Nothing is visible before the commit.
+    Rows may arrive in any order.  New extract rows are merged into a dimension
+    if all are later than those seen before; otherwise it is built anew from all
+    extracts seen, keeping its keys.  Without new rows or files nothing happens.
     """
     last = warehouse.last_commit()
     as_of_text = None if as_of is None else str(as_of)
-    if last is not None and last.as_of == as_of_text and as_of is not None:
+    files = feed_files(spark, source_dir)
+    if last is not None and last.seen.get("files") == files and last.as_of in (None, as_of_text):
         return last
     src = sources or read_feeds(spark, source_dir)
-    extent = feed_extent(src) if as_of is None else {}
-    if last is not None and last.as_of is None and (extent == last.seen or as_of is not None):
-        # Everything there was has been seen; an earlier cut has nothing to add.
-        return last
+    arrived = arrivals(src, as_of, last)
+    seen, new, late = arrived.seen, arrived.new, arrived.late
     run_id = (last.run_id + 1) if last else 1
     base = warehouse.last_key()
-
-    seen = {n: seen_before(df, n, as_of) for n, df in src.items()}
-    new = {n: _arrived(df, n, last) for n, df in seen.items()}
-    changed = extract_changes(new)
+    changed = extract_changes({n: seen[n] if n in late else new[n] for n in src})
 
     tables: dict[str, list[str]] = {}
     schemas: dict[str, T.StructType] = {}
@@ -387,17 +424,26 @@ def refresh(
         tables[name] = warehouse.paths(name)
         return warehouse.read(name)
 
+    def merged(name: str, feed: str, load: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+        old = warehouse.read(name)
+        if feed in late or "categories" in late:
+            return with_known_keys(load(None, seen[feed]), old, f"{feed[:-1]}_id", f"{feed[:-1]}_key")
+        return load(old, new[feed])
+
     builders = {
         "dim_date": (first, lambda: load_calendar(spark, None, calendar_start, calendar_end)),
         "dim_payment_method": (first, lambda: load_payment_methods(spark, None, base)),
-        "dim_store": (first or changed["stores"] > 0, lambda: load_stores(warehouse.read("dim_store"), new["stores"], base)),
+        "dim_store": (
+            first or changed["stores"] > 0,
+            lambda: merged("dim_store", "stores", lambda old, rows: load_stores(old, rows, base)),
+        ),
         "dim_product": (
-            first or changed["products"] > 0,
-            lambda: load_products(warehouse.read("dim_product"), new["products"], src["categories"], base),
+            first or changed["products"] > 0 or "categories" in late,
+            lambda: merged("dim_product", "products", lambda old, rows: load_products(old, rows, src["categories"], base)),
         ),
         "dim_customer": (
             first or changed["customers"] > 0,
-            lambda: load_customers(warehouse.read("dim_customer"), new["customers"], base, initial_valid_from),
+            lambda: merged("dim_customer", "customers", lambda old, rows: load_customers(old, rows, base, initial_valid_from)),
         ),
     }
     dim_keys = {
@@ -431,7 +477,7 @@ def refresh(
     tables["fact_sales"] = warehouse.paths("fact_sales") + ([f"{piece}/outcome=fact"] if outcomes.get("fact") else [])
     # Every run judges all lines not loaded yet, so its own quarantine is the complete one.
     tables["fact_quarantine"] = [f"{piece}/outcome=quarantine"] if outcomes.get("quarantine") else []
-    return warehouse.commit(run_id, as_of_text, tables, schemas, extent, outcomes["last_key"])
+    return warehouse.commit(run_id, as_of_text, tables, schemas, {**arrived.extent, "files": files}, outcomes["last_key"])
 
 
 def load_outcomes(candidates: DataFrame, base: int) -> DataFrame:
@@ -481,7 +527,7 @@ _BUILT: dict[tuple[str, str], Warehouse] = {}
 def shared_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A warehouse built once per application and source folder, for reports that share it.
 
-    Later calls load what arrived meanwhile, which is nothing but a row count when nothing did.
+    Later calls load what arrived meanwhile, which is nothing but a file listing when nothing did.
     """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     if key not in _BUILT:

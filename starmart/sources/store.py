@@ -41,7 +41,7 @@ class Commit:
     as_of: str | None
     tables: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
-    seen: dict[str, list] = field(default_factory=dict)  # per feed, rows and newest stamp of a load that saw every row
+    seen: dict = field(default_factory=dict)  # per feed, rows seen and their newest stamp; the digest of all files
     last_key: int = 0  # largest surrogate key given so far
 
 

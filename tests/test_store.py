@@ -5,9 +5,9 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from starmart.plans.warehouse import facts, refresh, replay
+from starmart.plans.warehouse import FACT_COLUMNS, facts, refresh, replay
 from starmart.sources.store import Warehouse
-from tests.seed import EXTRACT, at, customer, line, write_feeds, write_seed
+from tests.seed import AS_OF, EXTRACT, FEEDS, at, customer, line, write_feeds, write_seed
 
 
 def test_commit_is_read_back_by_a_new_handle(spark, tmp_path):
@@ -71,3 +71,35 @@ def test_full_refresh_loads_what_arrived_since(spark, tmp_path):
     assert [r.loyalty_tier for r in versions] == ["silver_sinner", "gold_apostate"]
     assert refresh(spark, seed, wh).run_id == second.run_id
     assert {r.sale_key: r for r in facts(wh).collect()} == after
+
+
+def measured_facts(wh: Warehouse) -> list[tuple]:
+    return sorted(tuple(r) for r in facts(wh).select(*[c for c in FACT_COLUMNS if c != "sale_key"]).collect())
+
+
+def test_files_in_any_order_give_the_facts_of_a_build_from_empty(spark, tmp_path):
+    """The feeds come in parts that share stamps or are older than what was loaded, by refreshes with and without a cut."""
+    late_extract = EXTRACT - dt.timedelta(days=400)
+    rows = {**FEEDS, "customers": [*FEEDS["customers"], customer(71, dt.date(1990, 5, 20), "gold_apostate", late_extract)]}
+    parts = [
+        {"categories": rows["categories"], "stores": rows["stores"], "customers": rows["customers"][:1],
+         "products": rows["products"][1:], "order_headers": rows["order_headers"], "order_lines": rows["order_lines"][1:3],
+         "payments": rows["payments"][1:]},
+        {"customers": rows["customers"][1:2], "order_lines": rows["order_lines"][3:]},
+        {"products": rows["products"][:1], "payments": rows["payments"][:1]},
+        {"order_lines": rows["order_lines"][:1]},
+    ]
+    folder = str(tmp_path / "parts")
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for part, as_of in zip(parts, (None, AS_OF, None, AS_OF)):
+        refresh(spark, write_feeds(spark, folder, part), wh, as_of=as_of)
+    whole = Warehouse(spark, str(tmp_path / "whole"))
+    refresh(spark, write_feeds(spark, str(tmp_path / "all"), FEEDS), whole)
+    assert measured_facts(wh) == measured_facts(whole)
+
+    keys = {(r.customer_id, r.loyalty_tier): r.customer_key for r in wh.read("dim_customer").collect()}
+    refresh(spark, write_feeds(spark, folder, {"customers": rows["customers"][2:]}), wh)
+    versions = wh.read("dim_customer").where("customer_id = 71").orderBy("valid_from").collect()
+    assert [r.loyalty_tier for r in versions] == ["gold_apostate", "silver_sinner"]
+    assert keys[71, "silver_sinner"] in {r.customer_key for r in versions}
+    assert facts(wh).join(wh.read("dim_customer"), "customer_key", "left_anti").count() == 0
