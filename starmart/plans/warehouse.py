@@ -44,7 +44,10 @@ FACT_COLUMNS = [
 ]
 FACT_KEYS = ["customer_key", "product_key", "store_key", "payment_method_key"]
 
-DIMENSIONS = ["dim_date", "dim_payment_method", "dim_store", "dim_product", "dim_customer"]
+DIMENSION_KEYS = {
+    "dim_date": ["date_key"], "dim_payment_method": ["method_code"], "dim_store": ["store_id"],
+    "dim_product": ["product_id"], "dim_customer": ["customer_id", "valid_from"],
+}
 
 
 # -- dimensions --------------------------------------------------------------
@@ -150,12 +153,12 @@ def sellable(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status").isNotNull() & (F.col("status") != "cancelled"))
 
 
-def usable_payments(payments: DataFrame, dim_payment_method: DataFrame) -> DataFrame:
+def usable_payments(payments: DataFrame, dim_payment_method: DataFrame, also: list[str] | None = None) -> DataFrame:
     """Payments whose method is exactly a dictionary code, with the method's key."""
     # The payment-method dictionary is a fixed list of seven codes.
     methods = F.broadcast(dim_payment_method.select("payment_method_key", F.col("method_code")))
     return payments.join(methods, payments["method"] == methods["method_code"], "inner").select(
-        "payment_id", "order_id", "method_code", "payment_method_key"
+        "payment_id", "order_id", "method_code", "payment_method_key", *(also or [])
     )
 
 
@@ -212,16 +215,22 @@ def fact_candidates(inputs: FactInputs, loaded_items: DataFrame | None = None) -
     joined = lines.join(resolved_orders(inputs), on="order_id", how="inner").join(
         product_costs(inputs.products, inputs.dim_product), on="product_id", how="inner"
     )
+    return with_measures(joined, ["payment_id", "method_code", *FACT_KEYS], inputs.calendar_start, inputs.calendar_end)
+
+
+def with_measures(
+    lines: DataFrame, also: list[str], calendar_start=dates.CALENDAR_START, calendar_end=dates.CALENDAR_END
+) -> DataFrame:
+    """Resolved order lines with their measures, the columns in ``also`` and the fact rules they break."""
     d = money.discount_or_zero(F.col("discount_pct"))
     s = money.fraction_or_zero(F.col("soul_fraction"))
     rev = money.gross_revenue(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))
     cost = money.gross_cost(F.col("quantity"), F.col("unit_cost"))
-    start_key = int(inputs.calendar_start.strftime("%Y%m%d"))
-    end_key = int(inputs.calendar_end.strftime("%Y%m%d"))
-    out = joined.select(
-        "item_id", "payment_id", "order_id",
+    start_key, end_key = (int(dates._as_date(day).strftime("%Y%m%d")) for day in (calendar_start, calendar_end))
+    out = lines.select(
+        "item_id", "order_id",
         dates.date_key(F.col("order_date")).alias("date_key"),
-        "customer_id", "customer_valid_from", "product_id", "store_id", "method_code",
+        "customer_id", "customer_valid_from", "product_id", "store_id",
         "quantity", "unit_price",
         d.alias("discount_pct"),
         s.alias("soul_fraction"),
@@ -229,7 +238,7 @@ def fact_candidates(inputs: FactInputs, loaded_items: DataFrame | None = None) -
         money.to_money(cost).alias("cost"),
         money.to_money(rev - cost).alias("profit"),
         money.soul_equivalent(F.col("soul_fraction")).alias("soul_equivalent_usd"),
-        *FACT_KEYS,
+        *also,
     )
     broken = F.filter(
         F.array(
@@ -262,7 +271,7 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def _stamp(name: str) -> Column:
+def stamp(name: str) -> Column:
     """When a row of a feed arrived; NULL for categories, which carry no time."""
     if name == "payments":
         return F.col("payment_date").cast("timestamp_ntz")
@@ -296,13 +305,13 @@ def arrivals(feeds: dict[str, DataFrame], as_of, last: Commit | None) -> Arrival
     seen, new, extents = {}, {}, []
     for name, df in feeds.items():
         rows, newest = last.seen.get(name, (0, None)) if last else (0, None)
-        before = F.coalesce(_stamp(name) <= F.lit(newest).cast("timestamp_ntz"), F.lit(newest is None and rows > 0))
+        before = F.coalesce(stamp(name) <= F.lit(newest).cast("timestamp_ntz"), F.lit(newest is None and rows > 0))
         timeless = as_of is None or name == "categories"
-        cut = F.lit(True) if timeless else _stamp(name) < F.lit(as_of).cast("timestamp_ntz")
+        cut = F.lit(True) if timeless else stamp(name) < F.lit(as_of).cast("timestamp_ntz")
         seen[name] = df.where(cut | before)
         new[name] = seen[name].where(~before)
         extents.append(seen[name].agg(
-            F.lit(name).alias("feed"), F.count("*").alias("rows"), F.max(_stamp(name)).cast("string").alias("newest"),
+            F.lit(name).alias("feed"), F.count("*").alias("rows"), F.max(stamp(name)).cast("string").alias("newest"),
             (F.count_if(before) != rows).alias("late"),
         ))
     found = reduce(DataFrame.unionByName, extents).collect()
@@ -371,6 +380,37 @@ def check_fact_piece(
     return {r.name: int(r.n) for r in result if r.kind in ("rows", "keys")}
 
 
+def built_dimensions(
+    wh: Warehouse, seen: dict[str, DataFrame], base: int, run_id: int
+) -> tuple[dict[str, DataFrame], dict[str, str], dict[str, list[str]]]:
+    """Writes all dimensions anew from the rows seen, keeping the keys of the last commit; returns them, their schemas and paths."""
+    spark = wh.spark
+    builders = {
+        "dim_date": lambda: wh.read("dim_date") or load_calendar(spark, None, dates.CALENDAR_START, dates.CALENDAR_END),
+        "dim_payment_method": lambda: wh.read("dim_payment_method") or load_payment_methods(spark, None, base),
+        "dim_store": lambda: with_known_keys(load_stores(None, seen["stores"], base), wh.read("dim_store"), "store_id", "store_key"),
+        "dim_product": lambda: with_known_keys(
+            load_products(None, seen["products"], seen["categories"], base), wh.read("dim_product"), "product_id", "product_key"
+        ),
+        "dim_customer": lambda: with_known_keys(
+            load_customers(None, seen["customers"], base), wh.read("dim_customer"), "customer_id", "customer_key"
+        ),
+    }
+
+    def write(name: str) -> tuple[DataFrame, str]:
+        df = builders[name]()
+        path = wh.write_piece(name, run_id, df)
+        return spark.read.schema(df.schema).parquet(path), path
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        written = dict(zip(builders, pool.map(write, builders)))
+    return (
+        {name: df for name, (df, _) in written.items()},
+        {name: df.schema.json() for name, (df, _) in written.items()},
+        {name: [path] for name, (_, path) in written.items()},
+    )
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -446,10 +486,6 @@ def refresh(
             lambda: merged("dim_customer", "customers", lambda old, rows: load_customers(old, rows, base, initial_valid_from)),
         ),
     }
-    dim_keys = {
-        "dim_date": ["date_key"], "dim_payment_method": ["method_code"], "dim_store": ["store_id"],
-        "dim_product": ["product_id"], "dim_customer": ["customer_id", "valid_from"],
-    }
     dims: dict[str, DataFrame] = {}
     # Plans are built and written in worker threads: Spark runs the small jobs
     # side by side, and source validation overlaps the dimension and fact loads.
@@ -471,7 +507,7 @@ def refresh(
         piece = warehouse.write_piece(
             "fact_load", run_id, load_outcomes(fact_candidates(inputs, loaded), base), partition_by=["outcome"]
         )
-        rebuilt = {n: (dims[n], dim_keys[n]) for n in futures}
+        rebuilt = {n: (dims[n], DIMENSION_KEYS[n]) for n in futures}
         outcomes = check_fact_piece(spark, piece, dims, rebuilt)
         tables["source_violations"] = warehouse.paths("source_violations") + ([violations.result()] if violations else [])
     tables["fact_sales"] = warehouse.paths("fact_sales") + ([f"{piece}/outcome=fact"] if outcomes.get("fact") else [])
@@ -563,41 +599,6 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, first_as_of="2022-01
     return facts(wh).select(*FACT_COLUMNS)
 
 
-def month_starts(first: str, last: str) -> list[str]:
-    """First days of each month from ``first`` to ``last`` (yyyy-mm-dd), as timestamps."""
-    y, m = int(first[:4]), int(first[5:7])
-    ly, lm = int(last[:4]), int(last[5:7])
-    out = []
-    while (y, m) <= (ly, lm):
-        out.append(f"{y:04d}-{m:02d}-01 00:00:00")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
-def replay(spark: SparkSession, source_dir: str, warehouse: Warehouse, as_ofs: list, **kw) -> Commit:
-    """Run refreshes in order, resuming after the last one the warehouse already published."""
-    done = warehouse.last_commit()
-    start = 0
-    if done is not None and done.as_of in as_ofs:
-        # A run over everything is tried again: it loads what arrived since, if anything.
-        start = as_ofs.index(done.as_of) + (done.as_of is not None)
-    commit = done
-    feeds = read_feeds(spark, source_dir)
-    for as_of in as_ofs[start:]:
-        commit = refresh(spark, source_dir, warehouse, as_of=as_of, sources=feeds, **kw)
-    return commit
-
-
-def monthly_incremental_refresh(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Monthly refreshes from 2018-02 to 2027-07, then one over everything; the final facts."""
-    wh = Warehouse(spark, root or new_work_dir(spark, "warehouse"))
-    replay(spark, source_dir, wh, [*month_starts("2018-02-01", "2027-07-01"), None], validate_sources=False)
-    return facts(wh).select(
-        "item_id", "payment_id", "order_id", "date_key", "customer_id", "customer_valid_from", "product_id",
-        "store_id", "method_code", "quantity", "revenue", "cost", "profit", "soul_equivalent_usd", "sale_key",
-    )
-
-
 def partitioned_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facts written split into yearly ranges by sale year, read back."""
     from starmart.sources.partitioned import SALE_YEAR_BOUNDS, with_range_label, write_range_partitioned

@@ -88,13 +88,17 @@ class Warehouse:
         known = dict(self._last.schemas) if self._last else {}
         known.update({k: v.json() for k, v in (schemas or {}).items()})
         known = {k: v for k, v in known.items() if k in tables}
-        record = self.spark.createDataFrame(
-            [(run_id, as_of, json.dumps(tables, sort_keys=True), json.dumps(known, sort_keys=True), json.dumps(seen or {}), last_key)],
-            _COMMIT_SCHEMA,
-        )
-        record.coalesce(1).write.json(f"{self._commit_dir()}/run-{run_id:06d}-{uuid.uuid4().hex[:8]}")
-        self._last = Commit(run_id, as_of, dict(tables), known, seen or {}, last_key)
-        self._loaded = True
+        return self.commit_all([Commit(run_id, as_of, dict(tables), known, seen or {}, last_key)])
+
+    def commit_all(self, records: list[Commit]) -> Commit:
+        """Publish several loads in order, by one file; readers see all of them or none."""
+        rows = [
+            (c.run_id, c.as_of, json.dumps(c.tables, sort_keys=True), json.dumps(c.schemas, sort_keys=True), json.dumps(c.seen), c.last_key)
+            for c in records
+        ]
+        log = self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
+        log.coalesce(1).write.json(f"{self._commit_dir()}/run-{records[-1].run_id:06d}-{uuid.uuid4().hex[:8]}")
+        self._last, self._loaded = records[-1], True
         return self._last
 
     def last_key(self) -> int:

@@ -195,7 +195,7 @@ def append_facts(spark: SparkSession, lines: DataFrame, source_dir: str, dims: W
         new = first_arrivals(store, batch)
         piece = store.write_piece("fact_load", run, W.load_outcomes(W.fact_candidates(inputs(new)), store.last_key()),
                                   partition_by=["outcome"])
-        outcomes = W.check_fact_piece(spark, piece, {n: dims.read(n) for n in W.DIMENSIONS})
+        outcomes = W.check_fact_piece(spark, piece, {n: dims.read(n) for n in W.DIMENSION_KEYS})
         tables["fact_sales"] = store.paths("fact_sales") + ([f"{piece}/outcome=fact"] if outcomes.get("fact") else [])
         tables["fact_quarantine"] = store.paths("fact_quarantine") + (
             [f"{piece}/outcome=quarantine"] if outcomes.get("quarantine") else []

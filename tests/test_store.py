@@ -5,7 +5,8 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from starmart.plans.warehouse import FACT_COLUMNS, facts, refresh, replay
+from starmart.plans.replay import replay
+from starmart.plans.warehouse import FACT_COLUMNS, facts, refresh
 from starmart.sources.store import Warehouse
 from tests.seed import AS_OF, EXTRACT, FEEDS, at, customer, line, write_feeds, write_seed
 
