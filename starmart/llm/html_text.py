@@ -11,7 +11,7 @@ columns.  Nothing visible is dropped, navigation and footers included.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 
 from pyspark.sql import Column
@@ -50,6 +50,9 @@ ENDS = {
     **{tag: (("td", "th", "tr", "thead", "tbody", "tfoot", "caption"), ("table",)) for tag in ("thead", "tbody", "tfoot")},
     "body": (("head",), ()),
 }
+# An end tag closes nothing beyond the innermost of these; parts of a table are only held back by a table in them.
+BORDERS = ("table", "td", "th", "caption", "button")
+TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
 WIDEST_CELL = 40  # characters; longer cells are written in full but don't widen their column
 
 
@@ -93,6 +96,7 @@ class Renderer:
     def __init__(self):
         self.path: list[tuple[str, bool]] = []  # tag, and whether it hides its content
         self.open: Counter[str] = Counter()
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where each tag stands in the path
         self.hidden = 0
         self.flows = [Flow()]
         self.tables: list[list[list[list[str]]]] = []  # per open table, rows of cells of lines
@@ -108,13 +112,12 @@ class Renderer:
             self.end_head()
         if tag in ENDS:
             self.imply_ends(*ENDS[tag])
-        if tag == "br" and not self.hidden:
-            self.flows[-1].end_line()
-        elif tag == "img" or tag in VOID:
-            if tag == "hr" and not self.hidden:
-                self.flows[-1].end_line(True)
+        if tag in VOID:
+            if tag in ("br", "hr") and not self.hidden:
+                self.flows[-1].end_line(tag == "hr")
             return
         hides = hides_content(tag, attributes)
+        self.depths[tag].append(len(self.path))
         self.path.append((tag, hides))
         self.open[tag] += 1
         self.hidden += hides
@@ -158,7 +161,8 @@ class Renderer:
     def end(self, tag: str) -> None:
         if tag == "p" and not self.open["p"] and not self.hidden:
             self.flows[-1].end_line(True)
-        if self.open[tag]:
+        borders = () if tag in ("table", "body", "html") else ("table",) if tag in TABLE_PARTS else BORDERS
+        if self.open[tag] and all(self.depths[tag][-1] >= self.depths[b][-1] for b in borders if self.depths[b]):
             while self.path[-1][0] != tag:
                 self.close()
             self.close()
@@ -166,6 +170,7 @@ class Renderer:
     def close(self) -> None:
         tag, hides = self.path.pop()
         self.open[tag] -= 1
+        self.depths[tag].pop()
         if self.hidden:
             self.hidden -= hides
             return
@@ -231,9 +236,12 @@ def aligned(rows: list[list[list[str]]]) -> list[str]:
 def visible_text(html: str) -> str:
     """The text that a page shows.  Broken markup never fails; what can't be a tag is text."""
     page, at = Renderer(), 0
-    while token := TOKEN.search(html, at):
+    last = html.rfind(">") + 1  # no tag ends later, so none is looked for there
+    while at < last and (token := TOKEN.search(html, at, last)):
         page.text(html[at : token.start()])
         at = token.end()
+        if token[0].startswith("<!--") and not token[0].endswith("-->"):
+            at = len(html)
         name = token[2] or token[5]
         if not name:
             continue
@@ -247,7 +255,7 @@ def visible_text(html: str) -> str:
             end = finish.start() if finish else len(html)
             page.text(html[at:end])
             at = end
-    page.text(html[at:])
+    page.text(html[at:].partition("<!--")[0])
     return page.finish()
 
 

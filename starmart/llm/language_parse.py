@@ -80,7 +80,8 @@ class LanguageParser:
 
     def predict(self, text: str) -> tuple[str, float]:
         words = WORD.findall(text.lower())
-        if not words or not self.languages:
+        # Signs like ½ and Ⅷ count as word characters but are no letters.
+        if not self.languages or not any(char.isalpha() for word in words for char in word):
             return UNKNOWN, 0.0
         seen = self.seen
         if len(seen) > CACHED_WORDS:
