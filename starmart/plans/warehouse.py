@@ -53,7 +53,7 @@ DIMENSION_KEYS = {
 # -- dimensions --------------------------------------------------------------
 
 def payment_method_rows(spark: SparkSession) -> DataFrame:
-    schema = "method_code string, method_name string, currency string, is_soul_based int, risk_level string"
+    schema = "method_code string, currency string, is_soul_based int, risk_level string"
     return spark.createDataFrame(PAYMENT_METHOD_DICTIONARY, schema)
 
 

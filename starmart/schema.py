@@ -303,16 +303,16 @@ FOREIGN_KEYS = [
     ("order_lines", "product_id", "products", "product_id"),
 ]
 
-# The payment method dictionary loaded into dim_payment_method: code, display name,
-# currency, soul-based flag and risk level.
+# The payment method dictionary loaded into dim_payment_method: code, currency,
+# soul-based flag and risk level.
 PAYMENT_METHOD_DICTIONARY = [
-    ("soul_transfer", "Przelew Smoczymi Monetami", "SMOCZE", 1, "eternal"),
-    ("golden_coins", "Zlote Monety", "GOLD", 0, "medium"),
-    ("karma_points", "Punkty Karmiczne", "KARMA", 0, "high"),
-    ("blood_oath", "Przysiega Krwi", "SMOCZE", 1, "eternal"),
-    ("blik", "BLIK", "USD", 0, "low"),
-    ("dark_card", "Ciemna Karta", "USD", 0, "high"),
-    ("wish_token", "Talary Wyspy Wielkanocnej", "TALARY", 0, "eternal"),
+    ("soul_transfer", "SMOCZE", 1, "eternal"),
+    ("golden_coins", "GOLD", 0, "medium"),
+    ("karma_points", "KARMA", 0, "high"),
+    ("blood_oath", "SMOCZE", 1, "eternal"),
+    ("blik", "USD", 0, "low"),
+    ("dark_card", "USD", 0, "high"),
+    ("wish_token", "TALARY", 0, "eternal"),
 ]
 
 # Defaults the type-2 customer load puts in place of NULL attributes.
