@@ -32,7 +32,8 @@ from starmart.llm.workers import share_package
 BREAK = b"\xff"  # ends a piece of text; UTF-8 has no such byte
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 0xFF if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 BURST = 4096  # entries of a container before it bursts
-HELD = 1_000_000  # entries, and words, that a task holds before it spills
+HELD = 500_000  # entries, and words, that a task holds before it spills
+TEXT_AT_ONCE = 4_000_000  # bytes of text counted between looks at what is held
 BITS_PER_PHRASE = 16
 MOST_BITS = 1 << 28  # 32 MB; beyond that more rare phrases pass
 HASH_SEED = 42
@@ -181,6 +182,14 @@ def _windows(ids: np.ndarray, hashes: np.ndarray, lang: str, words: int, frequen
     return starts, code[starts]
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds few bytes of text, or one long text."""
+    for batch in batches:
+        portion = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).cumsum() // TEXT_AT_ONCE
+        starts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(starts, starts[1:]) if start < end)
+
+
 def _count(words: int, frequent: Broadcast | None, held: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, tries = Vocabulary(), defaultdict(lambda: PhraseTrie(words))
@@ -195,7 +204,7 @@ def _count(words: int, frequent: Broadcast | None, held: int):
                     run = pa.table({"lang": pa.repeat(lang, len(counts)), "phrase": joined.cast(pa.string()), "n": counts})
                     yield from run.sort_by("phrase").to_batches(max_chunksize=50_000)
 
-        for batch in batches:
+        for batch in _portions(batches):
             tokens: dict[str, list[int]] = defaultdict(list)
             for text, lang in zip(batch.column("text"), batch.column("lang")):
                 pieces = text.as_py().encode().translate(FOLD).replace(BREAK, b" \xff ")

@@ -93,8 +93,11 @@ def rule_votes(signals: str) -> dict[str, Column]:
         "repetition": _vote(10 * s["n_repeat_words"] < s["n_words"], 10 * s["n_repeat_words"] > 3 * s["n_words"]),
         "symbols": _vote(100 * s["n_symbols"] < s["n_words"], 10 * s["n_symbols"] > s["n_words"]),
         "word_length": _vote((mean >= 3.5) & (mean <= 8), (mean < 2.5) | (mean > 12)),
-        # Texts without known function words may be in a language that the list doesn't cover.
-        "function_words": _vote(10 * s["n_function_words"] > s["n_words"], F.lit(False)),
+        # Clean text without known function words may be in a language that the list doesn't cover.
+        "function_words": _vote(
+            10 * s["n_function_words"] > s["n_words"],
+            (50 * s["n_function_words"] < s["n_words"]) & (50 * s["n_symbols"] > s["n_words"]),
+        ),
         "capitals": _vote(20 * s["n_upper_words"] < s["n_words"], 10 * s["n_upper_words"] > 3 * s["n_words"]),
         "duplicate_lines": _vote(20 * s["n_dup_lines"] < s["n_lines"], 10 * s["n_dup_lines"] > 3 * s["n_lines"]),
     }
