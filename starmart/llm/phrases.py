@@ -3,8 +3,8 @@
 Phrases are counted level by level, first single words, then pairs, then triples.
 Each task counts in a trie over word ids: a few shallow levels of prefixes with
 hash containers below, where a container that grows too large bursts into one
-per next word.  When the tries of a task are full, their largest subtrees are
-spilled whole, as runs sorted by phrase, and Spark merges the runs of all tasks.
+per next word.  When the tries of a task are full, their subtrees are spilled
+whole, as runs sorted by phrase, and Spark merges the runs of all tasks.
 
 A phrase can only be frequent if its parts one word shorter are.  After each
 level a bit set of the frequent phrases goes to all tasks, which skip longer
@@ -31,9 +31,9 @@ from starmart.llm.workers import share_package
 
 BREAK = b"\xff"  # ends a piece of text; UTF-8 has no such byte
 FOLD = bytes(b + 32 if 65 <= b <= 90 else 0xFF if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
-BURST = 4096  # entries of a container before it bursts
-HELD = 500_000  # entries, and words, that a task holds before it spills
-TEXT_AT_ONCE = 4_000_000  # bytes of text counted between looks at what is held
+BURST = 400_000  # entries of a container before it bursts
+HELD = 400_000  # entries, and words, that a task holds before it spills
+TEXT_AT_ONCE = 2_000_000  # bytes of text counted between looks at what is held
 BITS_PER_PHRASE = 16
 MOST_BITS = 1 << 28  # 32 MB; beyond that more rare phrases pass
 HASH_SEED = 42
@@ -80,7 +80,7 @@ class PhraseTrie:
         order = np.lexsort(phrases.T[::-1])
         return self._add(Branch(), phrases[order], counts[order])
 
-    def spill(self, keep: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def spill(self, keep: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Takes out the largest subtrees until at most ``keep`` entries are left; yields phrases and counts."""
         if isinstance(self.root, Container):
             if self.held > keep:
@@ -93,6 +93,7 @@ class PhraseTrie:
                 return
             self.held -= sizes[word]
             yield from self._entries(self.root.pop(word), [word])
+        self.root = Container()
 
     def _entries(self, node: Container | Branch, prefix: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if isinstance(node, Branch):
@@ -194,10 +195,10 @@ def _count(words: int, frequent: Broadcast | None, held: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, tries = Vocabulary(), defaultdict(lambda: PhraseTrie(words))
 
-        def spilled(keep: int) -> Iterator[pa.RecordBatch]:
+        def spilled() -> Iterator[pa.RecordBatch]:
             spelled = pa.array(vocabulary.words, pa.binary())
             for lang, trie in tries.items():
-                runs = list(trie.spill(keep))
+                runs = list(trie.spill())
                 if runs:
                     phrases, counts = map(np.concatenate, zip(*runs))
                     joined = pc.binary_join_element_wise(*[spelled.take(pa.array(ids)) for ids in phrases.T], b" ")
@@ -216,12 +217,10 @@ def _count(words: int, frequent: Broadcast | None, held: int):
                 _, first, counts = np.unique(codes, return_index=True, return_counts=True)
                 phrases = np.stack([ids[starts[first] + i] for i in range(words)], axis=1)
                 tries[lang].add(phrases, counts)
-            if len(vocabulary) > held:
-                yield from spilled(0)
+            if max(len(vocabulary), sum(trie.held for trie in tries.values())) > held:
+                yield from spilled()
                 vocabulary = Vocabulary()
-            elif sum(trie.held for trie in tries.values()) > held:
-                yield from spilled(held // (2 * len(tries)))
-        yield from spilled(0)
+        yield from spilled()
 
     return run
 
