@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import key_to_date
+from starmart.functions.dates import CALENDAR_END, CALENDAR_START, key_to_date
 from starmart.plans.warehouse import facts, shared_warehouse
 from starmart.sources.raw import read_source
 from starmart.sources.store import Warehouse
@@ -109,3 +109,56 @@ def price_effects(wh: Warehouse, products: DataFrame) -> DataFrame:
 def price_to_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profit per product and year explained at the prices and costs valid on the day of sale."""
     return price_effects(shared_warehouse(spark, source_dir), read_source(spark, source_dir, "products"))
+
+
+def price_periods(products: DataFrame, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
+    """The days (``valid_from`` to ``valid_to``) of every list price a product has had, within the calendar.
+
+    The first price reaches back to the calendar's start.  A price replaced on the day it came has no period.
+    """
+    rows = products.select("product_id", "extracted_at", "unit_price").distinct()
+    history = Window.partitionBy("product_id").orderBy("extracted_at")
+    changes = rows.withColumns({
+        "first": F.row_number().over(history) == 1, "before": F.lag("unit_price").over(history),
+    }).where(F.col("first") | ~F.col("unit_price").eqNullSafe(F.col("before")))
+    day = F.to_date("extracted_at")
+    low, high = (F.lit(d).cast("date") for d in (start, end))
+    periods = changes.select(
+        "product_id", "unit_price",
+        F.when(F.col("first"), low).otherwise(F.greatest(day, low)).alias("valid_from"),
+        F.least(F.coalesce(F.date_sub(F.lead(day).over(history), 1), high), high).alias("valid_to"),
+    )
+    return periods.where("valid_from <= valid_to")
+
+
+def price_changes(wh: Warehouse, products: DataFrame) -> DataFrame:
+    """Units sold at each list price of a product and their share of all units sold in the same days, beside the price before."""
+    lines = facts(wh).select("item_id", "product_id", "date_key", "quantity").dropDuplicates(["item_id"])
+    daily = lines.groupBy("product_id", key_to_date(F.col("date_key")).alias("day")).agg(F.sum("quantity").alias("units"))
+    periods = price_periods(products)
+    # At most one row per day of the calendar on each side of a product.
+    sold = periods.join(daily, "product_id").where("day BETWEEN valid_from AND valid_to")
+    sold = sold.groupBy("product_id", "valid_from").agg(F.sum("units").cast("decimal(22,3)").alias("units"))
+
+    # Units of all products up to each day, so that two look-ups give those of any period.  The calendar bounds their number.
+    days = wh.read("dim_date").select(key_to_date(F.col("date_key")).alias("day")).join(
+        daily.groupBy("day").agg(F.sum("units").alias("units")), "day", "left"
+    )
+    so_far = F.sum(F.coalesce("units", F.lit(0).cast("decimal(22,3)"))).over(Window.orderBy("day"))
+    totals = days.select("day", so_far.alias("so_far"), (so_far - F.coalesce("units", F.lit(0).cast("decimal(22,3)"))).alias("before_day"))
+    first = F.broadcast(totals.select(F.col("day").alias("valid_from"), "before_day"))
+    last = F.broadcast(totals.select(F.col("day").alias("valid_to"), "so_far"))
+
+    shares = periods.join(sold, ["product_id", "valid_from"], "left").join(first, "valid_from").join(last, "valid_to")
+    units = F.coalesce("units", F.lit(0).cast("decimal(22,3)"))
+    everything = (F.col("so_far") - F.col("before_day")).cast("double")
+    share = F.when(everything != 0, F.try_divide(units.cast("double"), everything))
+    earlier = Window.partitionBy("product_id").orderBy("valid_from")
+    return shares.select(
+        "product_id", "valid_from", "valid_to", "unit_price", units.alias("units"), share.alias("units_share")
+    ).withColumns({"previous_price": F.lag("unit_price").over(earlier), "previous_share": F.lag("units_share").over(earlier)})
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each product sold at each of its list prices."""
+    return price_changes(shared_warehouse(spark, source_dir), read_source(spark, source_dir, "products"))

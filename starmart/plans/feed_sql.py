@@ -318,3 +318,27 @@ SELECT customer_id, CASE WHEN erased = 1 AND first_name <> '' THEN 'erased' ELSE
        CASE WHEN erased = 1 AND city <> '' THEN 'erased' ELSE city END AS city,
        region, country, soul_status, loyalty_tier, how_found_us, is_banned, extracted_at, erased
 FROM marked"""
+
+ORDER_DOCUMENTS = """
+WITH orders AS (SELECT * FROM order_headers QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1),
+buyers AS (SELECT * FROM customers QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC) = 1),
+shops AS (SELECT * FROM stores QUALIFY row_number() OVER (PARTITION BY store_id ORDER BY extracted_at DESC) = 1),
+goods AS (SELECT * FROM products QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY extracted_at DESC) = 1),
+current_lines AS (SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY loaded_at DESC) = 1),
+line_lists AS (
+    SELECT l.order_id, list({'item_id': l.item_id, 'product_id': l.product_id, 'product_name': g.name, 'quantity': l.quantity,
+                             'unit_price': l.unit_price, 'discount_pct': l.discount_pct} ORDER BY l.item_id) AS lines
+    FROM current_lines l LEFT JOIN goods g USING (product_id) GROUP BY l.order_id
+),
+payment_lists AS (
+    SELECT order_id, list({'payment_id': payment_id, 'payment_date': payment_date, 'amount': amount, 'currency': currency,
+                           'method': method} ORDER BY payment_id) AS payments
+    FROM (SELECT DISTINCT * FROM payments) GROUP BY order_id
+)
+SELECT o.order_id, o.order_date, o.status, o.updated_at,
+       {'customer_id': o.customer_id, 'first_name': b.first_name, 'last_name': b.last_name, 'email': b.email, 'city': b.city,
+        'country': b.country} AS customer,
+       {'store_id': o.store_id, 'name': s.name, 'dimension': s.dimension} AS store,
+       COALESCE(l.lines, []) AS lines, COALESCE(p.payments, []) AS payments
+FROM orders o LEFT JOIN buyers b USING (customer_id) LEFT JOIN shops s USING (store_id)
+LEFT JOIN line_lists l USING (order_id) LEFT JOIN payment_lists p USING (order_id)"""

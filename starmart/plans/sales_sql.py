@@ -582,3 +582,76 @@ SELECT product_id, year, CAST(sum(list_value) AS DECIMAL(24, 2)) AS list_value,
        CAST(sum(revenue) AS DECIMAL(24, 2)) AS revenue, CAST(sum(sale_day_cost) AS DECIMAL(24, 2)) AS sale_day_cost,
        CAST(sum(revenue - sale_day_cost) AS DECIMAL(24, 2)) AS sale_day_profit
 FROM amounts GROUP BY product_id, year""")
+
+_SHARE_OF = """
+    SELECT item_id, payment_id, {amount}_cents * weight // total - CAST({amount}_cents * weight % total < 0 AS INTEGER) AS share,
+           (({amount}_cents * weight % total) + total) % total AS lost, {amount}_cents AS cents
+    FROM weighted"""
+
+_WHOLE_CENTS = """
+    SELECT item_id, payment_id,
+           share + CAST(row_number() OVER (PARTITION BY item_id ORDER BY lost DESC, payment_id)
+                        <= cents - sum(share) OVER (PARTITION BY item_id) AS INTEGER) AS cents
+    FROM {shares}"""
+
+PAYMENT_ALLOCATION = _with(f""",
+paid AS (
+    SELECT f.*, CAST(p.amount * 100 AS HUGEINT) AS paid_cents,
+           min(CAST(COALESCE(p.amount > 0, FALSE) AS INTEGER)) OVER (PARTITION BY f.item_id) AS all_positive
+    FROM facts f JOIN (SELECT payment_id, max(amount) AS amount FROM payments GROUP BY payment_id) p USING (payment_id)
+),
+weighted AS (
+    SELECT item_id, payment_id, CAST(revenue * 100 AS HUGEINT) AS revenue_cents, CAST(profit * 100 AS HUGEINT) AS profit_cents,
+           CASE WHEN all_positive = 1 THEN paid_cents ELSE 1 END AS weight,
+           CAST(sum(CASE WHEN all_positive = 1 THEN paid_cents ELSE 1 END) OVER (PARTITION BY item_id) AS HUGEINT) AS total
+    FROM paid
+),
+revenue_shares AS ({_SHARE_OF.format(amount="revenue")}),
+profit_shares AS ({_SHARE_OF.format(amount="profit")}),
+revenue_parts AS ({_WHOLE_CENTS.format(shares="revenue_shares")}),
+profit_parts AS ({_WHOLE_CENTS.format(shares="profit_shares")})
+SELECT f.item_id, f.payment_id, f.order_id, f.method_code,
+       CAST(CAST(r.cents AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(14, 2)) AS allocated_revenue,
+       CAST(CAST(p.cents AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(14, 2)) AS allocated_profit
+FROM facts f JOIN revenue_parts r USING (item_id, payment_id) JOIN profit_parts p USING (item_id, payment_id)""")
+
+PRICE_CHANGE_EFFECT = _with(""",
+price_rows AS (
+    SELECT product_id, unit_price, CAST(extracted_at AS DATE) AS day, extracted_at,
+           row_number() OVER w AS rn, lag(unit_price) OVER w AS before
+    FROM (SELECT DISTINCT product_id, extracted_at, unit_price FROM products)
+    WINDOW w AS (PARTITION BY product_id ORDER BY extracted_at)
+),
+price_starts AS (
+    SELECT product_id, unit_price, rn, day, lead(day) OVER (PARTITION BY product_id ORDER BY extracted_at) AS next_day
+    FROM price_rows WHERE rn = 1 OR unit_price IS DISTINCT FROM before
+),
+periods AS (
+    SELECT * FROM (
+        SELECT product_id, unit_price,
+               CASE WHEN rn = 1 THEN DATE '2018-01-01' ELSE greatest(day, DATE '2018-01-01') END AS valid_from,
+               least(COALESCE(next_day - 1, DATE '2025-12-31'), DATE '2025-12-31') AS valid_to
+        FROM price_starts)
+    WHERE valid_from <= valid_to
+),
+sold AS (
+    SELECT DISTINCT item_id, product_id, quantity, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day FROM facts
+),
+daily AS (SELECT product_id, day, sum(quantity) AS units FROM sold GROUP BY ALL),
+all_daily AS (SELECT day, sum(quantity) AS units FROM sold GROUP BY day),
+spans AS (SELECT DISTINCT valid_from, valid_to FROM periods),
+span_totals AS (
+    SELECT valid_from, valid_to, sum(units) AS total FROM spans JOIN all_daily ON day BETWEEN valid_from AND valid_to GROUP BY ALL
+),
+own AS (
+    SELECT p.product_id, p.valid_from, sum(units) AS units
+    FROM periods p JOIN daily d ON d.product_id = p.product_id AND day BETWEEN valid_from AND valid_to GROUP BY ALL
+),
+shares AS (
+    SELECT p.*, CAST(COALESCE(o.units, 0) AS DECIMAL(22, 3)) AS units,
+           CAST(COALESCE(o.units, 0) AS DOUBLE) / CAST(t.total AS DOUBLE) AS units_share
+    FROM periods p LEFT JOIN own o USING (product_id, valid_from) LEFT JOIN span_totals t USING (valid_from, valid_to)
+)
+SELECT product_id, valid_from, valid_to, unit_price, units, units_share,
+       lag(unit_price) OVER w AS previous_price, lag(units_share) OVER w AS previous_share
+FROM shares WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)""")

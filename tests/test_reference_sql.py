@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from starmart.plans import audits, buying, checks, dimensions, feed_sql, report_jobs, sales_sql, warehouse
+from starmart.plans import allocation, audits, buying, checks, dimensions, feed_sql, report_jobs, sales_sql, warehouse
 
 TABLES = ["categories", "stores", "products", "customers", "order_headers", "order_lines", "payments"]
 
@@ -76,6 +76,8 @@ MORE_CASES = {
     "customer_retention": (report_jobs.customer_retention, sales_sql.CUSTOMER_RETENTION),
     "product_affinity": (report_jobs.product_affinity, sales_sql.PRODUCT_AFFINITY),
     "price_to_profit": (buying.price_to_profit, sales_sql.PRICE_TO_PROFIT),
+    "price_change_effect": (buying.price_change_effect, sales_sql.PRICE_CHANGE_EFFECT),
+    "payment_allocation": (allocation.payment_allocation, sales_sql.PAYMENT_ALLOCATION),
     "customer_version_revenue": (report_jobs.customer_version_revenue, sales_sql.CUSTOMER_VERSION_REVENUE),
 }
 
