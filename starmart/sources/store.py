@@ -74,6 +74,13 @@ class Warehouse:
             self._loaded = True
         return self._last
 
+    def commits(self) -> list[Commit]:
+        """All published loads, oldest first."""
+        if self.last_commit() is None:
+            return []
+        log = self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self._commit_dir())
+        return [_commit_of(r) for r in log.orderBy("run_id").collect()]
+
     def commit(
         self,
         run_id: int,
