@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+POSITION_BITS = 33  # of monotonically_increasing_id; the partition's number stands above them
+
 
 def largest_key(df: DataFrame, key_column: str) -> int:
     """The largest key of a table, the base of its next load; 0 for an empty one."""
@@ -37,3 +39,22 @@ def unique_keys(df: DataFrame, key_column: str, base: int) -> DataFrame:
     partition with ids of its own.  Use it where keys need no order.
     """
     return df.withColumn(key_column, F.lit(base).cast("bigint") + F.monotonically_increasing_id() + F.lit(1))
+
+
+def dense_ids(df: DataFrame, column: str, id_column: str, path: str) -> DataFrame:
+    """The distinct values of ``column`` numbered from 0 without gaps, for libraries that need small integers.
+
+    Every task numbers its own values; the counts of the tasks before give its offset.
+    The values are written to the new folder ``path``, so that a retried task can't number them differently.
+    """
+    df.select(column).distinct().withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path).select(
+        column, F.shiftright("_place", POSITION_BITS).alias("_task"), F.col("_place").bitwiseAND((1 << POSITION_BITS) - 1).alias("_place")
+    )
+    offsets, total = [], 0
+    for task, count in sorted(map(tuple, placed.groupBy("_task").count().collect())):
+        offsets.append((task, total))
+        total += count
+    # One row per task.
+    starts = F.broadcast(df.sparkSession.createDataFrame(offsets, "_task long, _start long"))
+    return placed.join(starts, "_task").select(column, (F.col("_start") + F.col("_place")).alias(id_column))
