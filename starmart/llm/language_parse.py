@@ -106,25 +106,27 @@ def parser(references: tuple) -> LanguageParser:
 
 
 def reference_texts(
-    labelled: DataFrame, text: str = "text", lang: str = "lang", documents: int = 60, characters: int = 500
+    labelled: DataFrame, text: str = "text", lang: str = "lang", pieces: int = 60, characters: int = 500
 ) -> tuple[tuple[str, str], ...]:
-    """Lower-cased reference text per language from a bounded sample of labelled documents.
+    """Lower-cased reference text per language from a bounded sample of labelled texts.
 
-    Up to ``documents`` distinct texts per language, picked by a hash of their text,
-    give up to ``characters`` characters each.  Copies count once, and every language
-    with a text keeps at least one.  Rows without a label or letters don't take part.
+    Whole texts are cut into pieces of up to ``characters`` characters, and up to
+    ``pieces`` distinct ones per language are picked by a hash, from any place in a
+    text.  Copies count once, and every language with a text keeps at least one piece.
+    Rows without a label and pieces without letters don't take part.
     """
-    piece = F.substring(text, 1, characters).alias("piece")
-    usable = labelled.where(F.col(lang).isNotNull() & piece.rlike(r"\p{L}"))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{characters}}}"), F.lit(0))
+    usable = labelled.where(F.col(lang).isNotNull()).select(lang, F.explode(cut).alias("piece")).where(F.col("piece").rlike(r"\p{L}"))
+    piece = F.col("piece")
     order = F.pmod(F.xxhash64(piece), F.lit(1 << 30)) / float(1 << 30)
-    # An estimate is enough: twice as many texts as needed are drawn.
+    # An estimate is enough: twice as many pieces as needed are drawn.
     counts = usable.groupBy(lang).agg(F.approx_count_distinct(order).alias("count"), F.min(order).alias("first"))
     # One row per language; the references of all languages have to fit in every worker anyway.
     few = F.broadcast(counts.select(F.col(lang).alias("lang"), "count", "first"))
     picked = usable.select(F.col(lang).alias("lang"), piece, order.alias("place")).join(few, "lang")
-    drawn = (F.col("place") * F.col("count") < 2 * documents) | (F.col("place") == F.col("first"))
+    drawn = (F.col("place") * F.col("count") < 2 * pieces) | (F.col("place") == F.col("first"))
     rows = picked.where(drawn).groupBy("lang").agg(
-        F.slice(F.sort_array(F.collect_set(F.struct("place", "piece"))), 1, documents).alias("rows")
+        F.slice(F.sort_array(F.collect_set(F.struct("place", "piece"))), 1, pieces).alias("rows")
     )
     found = [(r["lang"], " ".join(WORD.findall(" ".join(x["piece"] for x in r["rows"]).lower()))) for r in rows.collect()]
     return tuple(sorted((language, f" {words} ") for language, words in found if words))

@@ -53,6 +53,7 @@ PIECES = (
     re.compile(rf"[^{OUTER}=]+(?:=++(?![^{OUTER}]))?"),
     re.compile(rf"[^{OUTER}=:@]+(?:=++(?![^{OUTER}]))?"),
 )
+LOWER_RUN = re.compile("[a-z]{3,}")  # few and long in names made of words
 URL_PATH = re.compile(r"(?<=://)[^\s?#\"'<>]+")
 PATH_PART = re.compile(r"[^/]+")
 IPV6 = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f:][0-9A-Fa-f:.]{5,44}+(?!\w)")
@@ -63,6 +64,7 @@ SECRET_WORDS = (*PASSWORD_WORDS, "secret", "token", "key", "credential")
 CONTACT_WORDS = ("tel", "phone", "call", "mobile", "fax", "ssn", "account", "passport", "iban", "id")
 JOINT = r"[\"'\])]{0,2}\s{0,3}(?:[:=]>?|\b(?:is|ist|est|es)\b)\s{0,3}"
 NAMED_VALUE = re.compile(rf"(?i)(?:{'|'.join(SECRET_WORDS)})s?{JOINT}(?:\"([^\"\n]{{4,400}})\"|'([^'\n]{{4,400}})'|([^{OUTER}]\S*))")
+UUID = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 NAMED = re.compile(rf"({'|'.join(SECRET_WORDS)})s?{JOINT}[\"']?$")
 
 Span = tuple[int, int, str]  # start, end, kind
@@ -199,6 +201,8 @@ def features(text: str, span: Span) -> list[float]:
         float(sum(c in "\"'`,;&?{}<>=" for c in value.rstrip("="))),
         float(":" in value or "/" in value),
         float(is_ipv6(value)),
+        float(UUID.fullmatch(value) is not None),
+        len(LOWER_RUN.findall(value)) / n,
         float(text[end : end + 1] in ("=", ":", "@")),
     ]
 
@@ -262,6 +266,8 @@ def made_up_examples(count: int, seed: int = 7) -> list[tuple[str, int, int]]:
         lambda: " ".join(some(digits, 1, 4) for _ in range(rng.randint(4, 12))),
         lambda: f"{some(letters, 4, 12)}-{some(letters, 3, 10)}-{some(digits, 1, 4)}",
         lambda: f"{some(letters, 9, 16)}{some(digits, 1, 4)}",
+        lambda: "-".join(some(hexes, n, n) for n in (8, 4, 4, 4, 12)),
+        lambda: "".join(some(letters, 3, 10).capitalize() + rng.choice(["", "", some(digits, 1, 1)]) for _ in range(rng.randint(2, 5))) + "2",
         lambda: f"https://{some(letters, 5, 12)}.example/{some(letters, 3, 9)}/{some(digits, 1, 6)}",
         lambda: f"https://{some(letters, 5, 12)}.example/{some(letters, 6, 12)}-{some(digits, 1, 4)}?page={some(digits, 1, 3)}&q={some(letters, 8, 14)}{some(digits, 1, 2)}",
         lambda: f"{{{field()},{field()},{field()}}}",
@@ -331,16 +337,17 @@ class SpanScorer:
 def _trained(_application: str, count: int, precision: float) -> SpanScorer:
     spark = SparkSession.active()
     rows = []
-    for line, start, end in made_up_examples(count):
+    for i, (line, start, end) in enumerate(made_up_examples(count)):
         # Only the exact value is right, so that the trees prefer it to the proposals that overlap it.
-        rows += [(float(span[:2] == (start, end)), features(line, span), span[2]) for span in proposals(line)]
-    train = [r for i, r in enumerate(rows) if i % 3]
+        # All proposals of a line are either learned from or held out.
+        rows += [(float(span[:2] == (start, end)), features(line, span), span[2], i % 3 == 0) for span in proposals(line)]
+    train = [row[:3] for row in rows if not row[3]]
     table = spark.createDataFrame([(y, Vectors.dense(x)) for y, x, _ in train], ["label", "features"])
     model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(table.coalesce(1))
     trees = [(w, _nested(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees)]
     scorer = SpanScorer(trees, {})
     for kind in PROPOSED_KINDS:
-        held_out = sorted(((scorer.probability(x), y) for y, x, k in rows[::3] if k == kind), reverse=True)
+        held_out = sorted(((scorer.probability(x), y) for y, x, k, held in rows if held and k == kind), reverse=True)
         scorer.thresholds[kind] = calibrated_threshold(held_out, precision)
     return scorer
 

@@ -139,6 +139,12 @@ def test_languages_made_of_copies_keep_their_references(spark):
     assert language_parse.reference_texts(docs) == tuple((lang, f" {text} ") for lang, text in rows)
 
 
+def test_references_come_from_whole_texts(spark):
+    # Invented text whose letters all stand behind a long run of digits.
+    docs = spark.createDataFrame([("xx", "1 " * 2000 + "letters at the end")], "lang string, text string")
+    assert language_parse.reference_texts(docs) == (("xx", " letters at the end "),)
+
+
 def test_listed_shares_hold_beside_unlisted_values(spark):
     # A third of the documents has no language; the listed ones can fill the budget in two epochs.
     rows = [(i, ("en", "de", None)[i % 3]) for i in range(300)]
