@@ -1,6 +1,7 @@
 """Recommendations are the best by score, leave out what a customer has and follow a customer's taste."""
 
 import numpy as np
+import pandas as pd
 
 from starmart.operators.keys import dense_ids
 from starmart.plans import recommendations as R
@@ -47,3 +48,15 @@ def test_every_customer_gets_ten_new_products(spark, data_dir, tmp_path):
 def test_dense_ids_have_no_gaps(spark, tmp_path):
     ids = dense_ids(spark.range(1000).selectExpr("id * 7 % 500 AS code"), "code", "number", str(tmp_path / "ids")).collect()
     assert sorted(r.number for r in ids) == list(range(500)) and len({r.code for r in ids}) == 500
+
+
+def test_a_block_is_scored_in_groups(monkeypatch):
+    monkeypatch.setattr(R, "AT_ONCE", 10)
+    monkeypatch.setattr(R, "CHUNK", 8, raising=False)
+    rng = np.random.default_rng(5)
+    people, goods = rng.integers(-2, 3, (25, 3)).astype(float), rng.integers(-9, 10, (50, 3)).astype(float)
+    has = [np.flatnonzero(rng.random(50) < c / 24) for c in range(25)]  # from none to all
+    customers = pd.DataFrame({"customer_id": range(25), "vector": list(people), "bought": has})
+    parts = list(R._best_of_block(customers, pd.DataFrame({"product_id": range(50), "vector": list(goods)}), 4))
+    want = {(c, p) for c in range(25) for _, p in sorted((-people[c] @ goods[p], p) for p in range(50) if p not in has[c])[:4]}
+    assert len(parts) == 3 and {(r.customer_id, r.product_id) for r in pd.concat(parts).itertuples()} == want
