@@ -124,7 +124,8 @@ class Warehouse:
         if not paths:
             if schema is None:
                 return None
-            return self.spark.createDataFrame([], schema)
+            # Unlike an empty Python list, this starts no Python workers.
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         reader = self.spark.read
         stored = self.last_commit().schemas.get(table)
         if schema is None and stored:
