@@ -103,7 +103,8 @@ class Warehouse:
             (c.run_id, c.as_of, json.dumps(c.tables, sort_keys=True), json.dumps(c.schemas, sort_keys=True), json.dumps(c.seen), c.last_key)
             for c in records
         ]
-        log = self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
+        values = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, _COMMIT_SCHEMA)]) for row in rows]
+        log = self.spark.range(1).select(F.inline(F.array(*values)))
         log.coalesce(1).write.json(f"{self._commit_dir()}/run-{records[-1].run_id:06d}-{uuid.uuid4().hex[:8]}")
         self._last, self._loaded = records[-1], True
         return self._last
