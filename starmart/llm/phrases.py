@@ -4,7 +4,9 @@ Phrases are counted level by level, first single words, then pairs, then triples
 Each task counts in a trie over word ids: a few shallow levels of prefixes with
 hash containers below, where a container that grows too large bursts into one
 per next word.  When the tries of a task are full, their subtrees are spilled
-whole, as runs sorted by phrase, and Spark merges the runs of all tasks.
+whole, as runs sorted by phrase, and Spark merges the runs of all tasks.  A run is
+dealt to buckets by the phrases' hashes and travels as one block of text per bucket,
+which takes far less room than a row per phrase.
 
 A phrase can only be frequent if its parts one word shorter are.  After each
 level a bit set of the frequent phrases goes to all tasks, which skip longer
@@ -37,6 +39,7 @@ TEXT_AT_ONCE = 2_000_000  # bytes of text counted between looks at what is held
 BITS_PER_PHRASE = 16
 MOST_BITS = 1 << 28  # 32 MB; beyond that more rare phrases pass
 HASH_SEED = 42
+BUCKET_BITS = 12  # many more buckets than tasks, so that all tasks get about as much
 
 
 def _words() -> Column:
@@ -144,6 +147,29 @@ def _next_code(code: np.ndarray, word_hash: np.ndarray) -> np.ndarray:
     return (code << np.uint64(21) | code >> np.uint64(43)) ^ word_hash
 
 
+def _buckets(phrases: np.ndarray, hashes: np.ndarray, lang: str) -> np.ndarray:
+    """The bucket of each phrase, the same in all tasks."""
+    code = np.full(len(phrases), xxhash.xxh64_intdigest(lang.encode(), HASH_SEED), np.uint64)
+    for ids in phrases.T:
+        code = _next_code(code, hashes[ids])
+    return (code >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16)
+
+
+def _blocks(lang: str, phrases: pa.Array, counts: np.ndarray, buckets: np.ndarray) -> pa.Table:
+    """A run as one row per bucket: its phrases in order, a line each, and their counts."""
+    order = pc.sort_indices(phrases).to_numpy()
+    order = order[np.argsort(buckets[order], kind="stable")]
+    buckets = buckets[order]
+    starts = np.flatnonzero(np.diff(buckets.astype(np.int32), prepend=-1))
+    ends = pa.array(np.append(starts, len(order)), pa.int32())
+    return pa.table({
+        "lang": pa.repeat(lang, len(starts)),
+        "bucket": pa.array(buckets[starts], pa.int32()),
+        "phrases": pc.binary_join(pa.ListArray.from_arrays(ends, phrases.take(pa.array(order))), "\n"),
+        "counts": pa.ListArray.from_arrays(ends, pa.array(counts[order])),
+    })
+
+
 def phrase_code() -> Column:
     """The code of ``phrase`` in its ``lang``, as tasks compute it from word hashes."""
 
@@ -196,14 +222,13 @@ def _count(words: int, frequent: Broadcast | None, held: int):
         vocabulary, tries = Vocabulary(), defaultdict(lambda: PhraseTrie(words))
 
         def spilled() -> Iterator[pa.RecordBatch]:
-            spelled = pa.array(vocabulary.words, pa.binary())
+            spelled, hashes = pa.array(vocabulary.words, pa.binary()), np.array(vocabulary.hashes, np.uint64)
             for lang, trie in tries.items():
                 runs = list(trie.spill())
                 if runs:
                     phrases, counts = map(np.concatenate, zip(*runs))
                     joined = pc.binary_join_element_wise(*[spelled.take(pa.array(ids)) for ids in phrases.T], b" ")
-                    run = pa.table({"lang": pa.repeat(lang, len(counts)), "phrase": joined.cast(pa.string()), "n": counts})
-                    yield from run.sort_by("phrase").to_batches(max_chunksize=50_000)
+                    yield from _blocks(lang, joined.cast(pa.string()), counts, _buckets(phrases, hashes, lang)).to_batches()
 
         for batch in _portions(batches):
             tokens: dict[str, list[int]] = defaultdict(list)
@@ -225,6 +250,9 @@ def _count(words: int, frequent: Broadcast | None, held: int):
     return run
 
 
+RUN_SCHEMA = "lang string, bucket int, phrases string, counts array<long>"
+
+
 def phrase_counts(docs: DataFrame, max_words: int, min_count: int, held: int = HELD) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of every phrase of up to ``max_words`` words found ``min_count`` times or more.
 
@@ -233,8 +261,11 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int, held: int = H
     share_package(docs.sparkSession)
     levels, frequent = [], None
     for words in range(1, max_words + 1):
-        runs = docs.select("text", "lang").mapInArrow(_count(words, frequent, held), "lang string, phrase string, n long")
-        merged = runs.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        runs = docs.select("text", "lang").mapInArrow(_count(words, frequent, held), RUN_SCHEMA)
+        # Phrases hold no line end.  A phrase is always in the same bucket, so grouping needs no second shuffle.
+        entries = F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("n"))
+        merged = runs.repartition("lang", "bucket").select("lang", "bucket", F.inline(entries).alias("phrase", "n"))
+        merged = merged.groupBy("lang", "bucket", "phrase").agg(F.sum("n").alias("n")).drop("bucket")
         if words == 1:
             merged = keep_on_disk(merged)
             levels.append(merged.groupBy("lang").agg(F.lit("").alias("phrase"), F.sum("n").alias("n")))

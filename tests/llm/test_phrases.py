@@ -67,3 +67,12 @@ def test_trie_bursts_and_spills_whole_subtrees():
     assert sorted(map(tuple, large.tolist())) == [(2, b, c) for b in range(4) for c in range(4)]
     small = [(tuple(phrase), n) for part, counts in trie.spill(keep=0) for phrase, n in zip(part.tolist(), counts.tolist())]
     assert sorted(small) == [((1, b, 0), 2) for b in range(4)] and trie.held == 0
+
+
+def test_a_run_takes_one_row_per_bucket(spark):
+    rows = [(" ".join(f"{i}x{j}" for j in range(300)), "en") for i in range(30)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    run = docs.mapInArrow(phrases._count(1, None, phrases.HELD), phrases.RUN_SCHEMA).collect()
+    assert len({row.bucket for row in run}) == len(run) <= 1 << phrases.BUCKET_BITS
+    found = [(phrase, n) for row in run for phrase, n in zip(row.phrases.split("\n"), row.counts, strict=True)]
+    assert sorted(found) == sorted((word, 1) for text, _ in rows for word in text.split())
