@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
-from starmart.operators import olap
+from starmart.operators import olap, quality
 from starmart.operators.keys import assign_keys
 from starmart.operators.scd import lookup_version
 from starmart.plans import warehouse as W
@@ -239,3 +239,10 @@ def test_scd2_prefilter_changes_nothing(spark, monkeypatch):
     with_filter = load()
     monkeypatch.setattr(scd, "_change_rows", lambda rows, key, tracked: rows)
     assert load() == with_filter
+
+
+def test_rule_lists_are_built_for_broken_rows_only(spark):
+    rows = [(1, "regular_damned", "intact", 0, "A", T0), (None, "regular_damned", "intact", 0, "A", T0)]
+    flagged = quality.flag_rows(customers(spark, rows), CUSTOMERS)
+    assert [r.broken_rules for r in flagged.orderBy(F.col("customer_id").desc()).collect()] == [[], ["not_null_customer_id"]]
+    assert "THEN filter(" in flagged._jdf.queryExecution().analyzed().toString()
