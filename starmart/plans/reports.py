@@ -226,14 +226,18 @@ def category_move_revenue(wh: Warehouse) -> DataFrame:
     moved = _dim(wh, "dim_product").where(F.col("prev_category_name").isNotNull()).select(
         "product_id", "category_name", "prev_category_name", "category_changed_at"
     )
-    per_day = facts(wh).groupBy("product_id", "date_key").agg(F.sum("revenue").alias("revenue"))
-    day = key_to_date(F.col("date_key"))
-    before = day < F.to_date(F.col("category_changed_at"))
-    joined = moved.join(per_day, on="product_id", how="left")
+    # Sums per product and day would be nearly as many as the facts, so each fact is dated against the change
+    # first and a product has one row of sums.
+    changes = moved.select("product_id", F.to_date("category_changed_at").alias("_changed_on"))
+    before = key_to_date(F.col("date_key")) < F.col("_changed_on")
+    sums = facts(wh).select("product_id", "date_key", "revenue").join(changes, on="product_id", how="inner").groupBy("product_id").agg(
+        F.sum(F.when(before, F.col("revenue"))).alias("_before"), F.sum(F.when(~before, F.col("revenue"))).alias("_after")
+    )
     zero = F.lit(0).cast(REVENUE)
-    out = joined.groupBy("product_id", "category_name", "prev_category_name", "category_changed_at").agg(
-        F.coalesce(F.sum(F.when(before, F.col("revenue"))), zero).cast(REVENUE).alias("revenue_before"),
-        F.coalesce(F.sum(F.when(~before, F.col("revenue"))), zero).cast(REVENUE).alias("revenue_after"),
+    out = moved.join(sums, on="product_id", how="left").select(
+        *moved.columns,
+        F.coalesce("_before", zero).cast(REVENUE).alias("revenue_before"),
+        F.coalesce("_after", zero).cast(REVENUE).alias("revenue_after"),
     )
     return out.orderBy("product_id")
 

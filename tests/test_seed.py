@@ -97,3 +97,8 @@ def test_calendar_counts(spark):
     first = cal.where("date_key = 20180101").first()
     assert first.is_full_moon == 1 and first.day_of_week == 2 and first.day_name == "PONIEDZIAŁEK"
     assert cal.where("date_key = 20230101").first().week_of_year == 52
+
+
+def test_category_moves_shuffle_no_sums_per_day(wh):
+    plan = reports.category_move_revenue(wh)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "date_key" in line]
